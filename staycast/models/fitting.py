@@ -1,9 +1,11 @@
 """Fitting a classifier of a named family. Forests, boosted trees and logistic regression are fitted by MLlib."""
 
-from collections.abc import Mapping, Sequence
-from typing import Any
+from collections.abc import Callable, Mapping
+from functools import partial
+from typing import Any, TypeVar
 
 import numpy as np
+import pandas as pd
 from pyspark.ml.classification import (
     GBTClassificationModel,
     GBTClassifier,
@@ -17,8 +19,13 @@ from staycast.models.classifier import Classifier, LinearModel
 from staycast.models.ensemble import TreeEnsemble, collect_nodes
 from staycast.models.settings import Settings, resolve
 from staycast.models.training_set import TrainingSet
+from staycast.session import concurrently
 from staycast.sources.storage import scratch_folder
 
+T = TypeVar("T")
+
+MIN_TREES_PER_PART = 25
+
 
 def fit(family: str, train: TrainingSet, settings: Mapping[str, Any] | None = None) -> Classifier:
     """Fit to all training rows. Where there is nothing to learn, the model gives their share of cancellations."""
@@ -30,22 +37,49 @@ def fit(family: str, train: TrainingSet, settings: Mapping[str, Any] | None = No
     return Classifier(family, used, train.input_types, model)
 
 
-def forest_estimator(settings: Settings) -> RandomForestClassifier:
-    return RandomForestClassifier(
-        numTrees=settings["n_estimators"],
-        maxDepth=settings["max_depth"],
-        featureSubsetStrategy=settings["max_features"],
-        minInstancesPerNode=settings["min_samples_leaf"],
-        impurity=settings["criterion"],
-        bootstrap=settings["bootstrap"],
-        seed=settings["random_state"],
-    )
+def forest_importances(train: TrainingSet, settings: Mapping[str, Any] | None = None) -> dict[str, float]:
+    """Each feature's share of the impurity decrease in a new random forest; all 0 if no tree can split."""
+    shares = np.zeros(len(train.features))
+    if train.can_be_learned:
+        used = resolve("random_forest", settings)
+        shares = sum(_grow_forest(train, used, lambda part, trees: part.featureImportances.toArray() * len(trees)))
+    return dict(zip(train.features, (shares / (shares.sum() or 1)).tolist(), strict=True))
+
+
+def _grow_forest(
+    train: TrainingSet, settings: Settings, read: Callable[[RandomForestClassificationModel, np.ndarray], T]
+) -> list[T]:
+    """Fit a forest in parts and ``read`` each with its tree ids.
+
+    Trees are independent, so when the partitions of the rows cannot keep all cores busy, parts of the forest grow
+    side by side. Each part learns from all rows. Large data makes a single part.
+    """
+    spark, vectors, tree_count = train.rows.sparkSession, train.vectors(), settings["n_estimators"]
+    room = 2 * spark.sparkContext.defaultParallelism // train.partitions
+    parts = np.array_split(np.arange(tree_count), max(1, min(room, tree_count // MIN_TREES_PER_PART)))
+
+    def grow(trees: np.ndarray) -> T:
+        estimator = RandomForestClassifier(
+            numTrees=len(trees),
+            maxDepth=settings["max_depth"],
+            featureSubsetStrategy=settings["max_features"],
+            minInstancesPerNode=settings["min_samples_leaf"],
+            impurity=settings["criterion"],
+            bootstrap=settings["bootstrap"],
+            # MLlib adds the partition number to the seed, so the parts' seeds must lie that far apart.
+            seed=settings["random_state"] + int(trees[0]) * train.partitions,
+        )
+        return read(estimator.fit(vectors), trees)
+
+    return concurrently(spark, [partial(grow, trees) for trees in parts])
 
 
 def _fit_forest(train: TrainingSet, settings: Settings) -> TreeEnsemble:
-    fitted = forest_estimator(settings).fit(train.vectors())
-    share = "impurityStats[1] / (impurityStats[0] + impurityStats[1])"
-    forest = _as_ensemble(fitted, train, share, [1.0] * settings["n_estimators"], boosted=False)
+    def read_nodes(part: RandomForestClassificationModel, trees: np.ndarray) -> pd.DataFrame:
+        nodes = _nodes_of(part, train, "impurityStats[1] / (impurityStats[0] + impurityStats[1])")
+        return nodes.assign(tree_id=trees[nodes.tree_id])
+
+    forest = TreeEnsemble.of(train.features, pd.concat(_grow_forest(train, settings, read_nodes)))
     # MLlib has no lower limit on the rows of a split; undoing the small splits afterwards comes to the same.
     return forest.pruned(settings["n_estimators"], settings["min_samples_split"])
 
@@ -60,8 +94,10 @@ def _fit_boosted_trees(train: TrainingSet, settings: Settings) -> TreeEnsemble:
         minInstancesPerNode=settings["min_samples_leaf"],
         seed=settings["random_state"],
     ).fit(train.vectors())
+    nodes = _nodes_of(fitted, train, "prediction")
     # MLlib's margin is half of the log-odds.
-    return _as_ensemble(fitted, train, "prediction", [2 * weight for weight in fitted.treeWeights], boosted=True)
+    log_odds = 2 * nodes.value * np.array(fitted.treeWeights)[nodes.tree_id]
+    return TreeEnsemble.of(train.features, nodes.assign(value=log_odds), boosted=True)
 
 
 def _fit_logistic(train: TrainingSet, settings: Settings) -> LinearModel:
@@ -79,13 +115,9 @@ def _fit_adaboost(train: TrainingSet, settings: Settings) -> TreeEnsemble:
     return adaboost.as_ensemble(adaboost.fit_stumps(train, settings["n_estimators"]), train.features)
 
 
-def _as_ensemble(
-    fitted: RandomForestClassificationModel | GBTClassificationModel,
-    train: TrainingSet,
-    node_value: str,
-    tree_weights: Sequence[float],
-    boosted: bool,
-) -> TreeEnsemble:
+def _nodes_of(
+    fitted: RandomForestClassificationModel | GBTClassificationModel, train: TrainingSet, node_value: str
+) -> pd.DataFrame:
     """Python sees the nodes of an MLlib model only in its saved form, where each tree's ids count from 0."""
     spark = train.rows.sparkSession
     path = f"{scratch_folder(spark)}/model"
@@ -111,12 +143,7 @@ def _as_ensemble(
     while len(splits := level[left[level] >= 0]):
         level = np.concatenate([root_of[splits] + left[splits], root_of[splits] + right[splits]])
         node_no[level] = np.concatenate([2 * node_no[splits], 2 * node_no[splits] + 1])
-    nodes = nodes.assign(
-        node_no=node_no,
-        feature=np.array([*train.features, None], dtype=object)[nodes.feature],
-        value=nodes.value * np.array(tree_weights)[nodes.tree_id],
-    )
-    return TreeEnsemble.of(train.features, nodes, boosted)
+    return nodes.assign(node_no=node_no, feature=np.array([*train.features, None], dtype=object)[nodes.feature])
 
 
 _FITTERS = {

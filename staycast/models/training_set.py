@@ -15,18 +15,19 @@ from staycast.schemas import LABEL
 from staycast.session import cached
 
 # Every partition sends statistics for every open tree node, so tiny partitions cost more than they bring.
-MIN_PARTITION_ROWS = 4_000
+MIN_PARTITION_ROWS = 25_000
 MAX_PARTITION_ROWS = 500_000
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``size`` cached rows, ``positives`` of them canceled, of which a model sees ``features``."""
+    """``size`` rows cached in ``partitions``, ``positives`` of them canceled, of which a model sees ``features``."""
 
     rows: DataFrame
     features: Sequence[str]
     size: int
     positives: int
+    partitions: int
 
     @property
     def can_be_learned(self) -> bool:
@@ -60,7 +61,7 @@ def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingS
     require_columns(rows, ["row_pos", LABEL, *features])
     size, positives = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(1, min(cores, size // MIN_PARTITION_ROWS), math.ceil(size / MAX_PARTITION_ROWS))
+    partitions = max(2, min(cores, size // MIN_PARTITION_ROWS), math.ceil(size / MAX_PARTITION_ROWS))
     laid_out = rows.repartition(partitions, "row_pos").sortWithinPartitions("row_pos")
     with cached(laid_out.selectExpr("row_pos", LABEL, *map(quoted, features))) as kept:
-        yield TrainingSet(kept, tuple(features), size, positives)
+        yield TrainingSet(kept, tuple(features), size, positives, partitions)

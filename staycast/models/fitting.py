@@ -76,8 +76,9 @@ def _grow_forest(
 
 def _fit_forest(train: TrainingSet, settings: Settings) -> TreeEnsemble:
     def read_nodes(part: RandomForestClassificationModel, trees: np.ndarray) -> pd.DataFrame:
-        nodes = _nodes_of(part, train, "impurityStats[1] / (impurityStats[0] + impurityStats[1])")
-        return nodes.assign(tree_id=trees[nodes.tree_id])
+        nodes = _nodes_of(part, train, "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])")
+        # With very few rows, a tree's bootstrap sample can be empty.
+        return nodes.assign(tree_id=trees[nodes.tree_id]).fillna({"value": train.positives / train.size})
 
     forest = TreeEnsemble.of(train.features, pd.concat(_grow_forest(train, settings, read_nodes)))
     # MLlib has no lower limit on the rows of a split; undoing the small splits afterwards comes to the same.

@@ -5,8 +5,8 @@ import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from staycast.functions.times import month_start, week_start
-from staycast.jobs.inputs import booking_split, model_input, prepared_bookings
+from staycast.functions.times import week_start
+from staycast.jobs.inputs import arrival_months, booking_split, model_input, prepared_bookings
 from staycast.operators import drift
 from staycast.operators.drift import BASELINE_MONTH
 from staycast.operators.intervals import sums_per_window
@@ -20,11 +20,6 @@ _MONTHLY_NAMES = {"period": "month_start", "period_count": "month_count"}
 _CALENDAR_MONTHS = 9999 * 12
 
 
-def arrival_months(spark: SparkSession, data_dir: str, baseline: datetime.date = BASELINE_MONTH) -> DataFrame:
-    """The prepared bookings with their arrival month as ``period``, ready to be compared with the baseline."""
-    return drift.against_month(prepared_bookings(spark, data_dir), month_start(EVENT_TIME), baseline)
-
-
 def numeric_drift(spark: SparkSession, data_dir: str, baseline: datetime.date = BASELINE_MONTH) -> DataFrame:
     """Test each numeric feature's monthly distribution against the baseline month (Kolmogorov-Smirnov, 5% level)."""
     return drift.ks_distances(arrival_months(spark, data_dir, baseline)).withColumnsRenamed(_MONTHLY_NAMES)

@@ -1,15 +1,18 @@
 """The derived inputs that many jobs start from."""
 
+import datetime
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from staycast.functions.times import month_start
 from staycast.models.ensemble import TreeEnsemble
+from staycast.operators.drift import against_month
 from staycast.operators.features import model_rows, prepare
 from staycast.operators.rules import Rule, load_rules
 from staycast.operators.split import ArrivalSplit
-from staycast.schemas import BOOKING_SCHEMA, LABEL, MODEL_FEATURES, PREPARED_SCHEMA
+from staycast.schemas import BOOKING_SCHEMA, EVENT_TIME, LABEL, MODEL_FEATURES, PREPARED_SCHEMA
 from staycast.sources.tables import read_table
 from staycast.stores.feature_store import load_group_schemas
 
@@ -36,6 +39,11 @@ def prepared_bookings(spark: SparkSession, data_dir: str, keep: Sequence[str] =
     return prepare(read_table(spark, data_dir, "bookings"), keep)
 
 
+def arrival_months(spark: SparkSession, data_dir: str, baseline: datetime.date) -> DataFrame:
+    """The prepared bookings with their arrival month as ``period``, ready to be compared with the baseline."""
+    return against_month(prepared_bookings(spark, data_dir), month_start(EVENT_TIME), baseline)
+
+
 def prepare_labeled(split_rows: DataFrame) -> DataFrame:
     """Prepare rows of the split, keeping their slice, their label and, if they have one, their position."""
     return prepare(split_rows, [name for name in ("row_pos", "slice", LABEL) if name in split_rows.columns])

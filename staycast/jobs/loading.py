@@ -11,7 +11,8 @@ from staycast.sources.workspace import Workspace
 def load_booking_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Read the CSV exports into one typed booking table, and set aside the lines that cannot be read.
 
-    Replaces ``raw_bookings``, which is returned, and ``rejected_lines``, which gives the reason for each line.
+    Replaces the table ``bookings`` in ``output_dir``, from where other jobs can read it, and ``rejected_lines``,
+    which gives the reason for each line. Returns the bookings.
     """
     lines = read_table(spark, data_dir, "booking_lines")
     return load_lines(lines, Workspace.open(spark, output_dir, "load_booking_files"))
@@ -21,7 +22,7 @@ def load_lines(lines: DataFrame, workspace: Workspace) -> DataFrame:
     """``load_booking_files`` for any table of lines, such as one from ``read_export_lines``."""
     with cached(exports.parse_bookings(lines)) as parsed:
         workspace.write_table("rejected_lines", exports.rejected_lines(parsed))
-        return workspace.write_table("raw_bookings", exports.accepted_rows(parsed))
+        return workspace.write_table("bookings.parquet", exports.accepted_rows(parsed))
 
 
 def csv_header_check(spark: SparkSession, data_dir: str) -> DataFrame:

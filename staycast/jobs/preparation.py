@@ -70,10 +70,12 @@ def model_input_rows(spark: SparkSession, data_dir: str, features: Sequence[str]
     return rows.select("row_pos", "slice", KEY, LABEL, *features)
 
 
-def explanation_sample(spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 42) -> DataFrame:
+def explanation_sample(
+    spark: SparkSession, data_dir: str, size: int = 1000, seed: int = 42, features: Sequence[str] = MODEL_FEATURES
+) -> DataFrame:
     """A repeatable random sample of training rows for explaining a model.
 
     Rows are drawn by a hash of their position, so neither row order nor file layout changes the sample.
     """
-    rows = model_input(booking_split(spark, data_dir).numbered_rows("train")).select("row_pos", KEY, *MODEL_FEATURES)
-    return rows.orderBy(F.xxhash64(F.lit(seed), "row_pos"), "row_pos").limit(size)
+    rows = model_input(booking_split(spark, data_dir).numbered_rows("train"), features)
+    return rows.select("row_pos", KEY, *features).orderBy(F.xxhash64(F.lit(seed), "row_pos"), "row_pos").limit(size)

@@ -14,7 +14,6 @@ from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, DataType
 
 from staycast.functions.fragments import is_floating, nan_as_null
 from staycast.sources.storage import materialize, materialize_counted
@@ -27,10 +26,11 @@ MAX_SAMPLED_KEYS = 1_000_000
 SAMPLED_KEYS_PER_RANGE = 200
 
 _RANGE = "_range"
+_IDENTITY = "_identity"
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
 
-def _constant(json_text: str, data_type: DataType | str) -> Column:
+def _constant(json_text: str, data_type: str) -> Column:
     """A nested value as a literal; the optimizer parses it once."""
     return F.from_json(F.lit(json_text), data_type, _LOSSLESS_JSON)
 
@@ -62,7 +62,8 @@ class _KeyRanges:
         evenly = F.expr(f"transform(sequence(1L, {count - 1}), i -> get(drawn, int(i * size(drawn) div {count})))")
         text = drawn.select(F.to_json(evenly, _LOSSLESS_JSON)).first()[0]
         crowded = any(lower == upper for lower, upper in pairwise(json.loads(text)))
-        return cls(key, count, F.sort_array(_constant(text, ArrayType(keys.schema["key"].dataType))), crowded)
+        key_type = keys.schema["key"].dataType.simpleString()
+        return cls(key.cast(key_type), count, F.sort_array(_constant(text, f"array<{key_type}>")), crowded)
 
     def index(self) -> Column:
         """The range that a row falls in, by binary search over the bounds."""
@@ -84,11 +85,15 @@ class OrderedGroups:
     """Running aggregates over groups of any size.
 
     ``order_by`` is ascending with nulls first; negate a number to reverse it. It must tell the rows of a group
-    apart, so aggregate equal keys beforehand. The input is computed once and stays available as ``rows``.
+    apart, so aggregate equal keys beforehand. The input is computed once and stays available as ``rows``, unless
+    ``most_rows`` shows that it fits into a single range.
     """
 
-    def __init__(self, df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column]):
-        self.rows, size = materialize_counted(df)
+    def __init__(
+        self, df: DataFrame, group_by: Sequence[str], order_by: Sequence[str | Column], most_rows: int | None = None
+    ):
+        is_small = most_rows is not None and _range_count(df.sparkSession, most_rows) == 1
+        self.rows, size = (df, most_rows) if is_small else materialize_counted(df)
         self._group_by = list(group_by)
         self._order_by = [F.col(column) if isinstance(column, str) else column for column in order_by]
         places = [column.alias(f"order_{i}") for i, column in enumerate(self._order_by)]
@@ -146,19 +151,15 @@ def sort_values(df: DataFrame, names: Sequence[str]) -> list[Column]:
 
 
 class TotalOrder:
-    """Positions of all rows in one ascending order: ``leading`` columns first, then the others, missing last."""
+    """Positions of all ``size`` rows in ascending order: ``leading`` columns first, then the others, missing last."""
 
-    def __init__(self, df: DataFrame, leading: Sequence[str]):
-        self.size = df.count()
-        self._columns = df.columns
-        self._leading = list(leading)
+    def __init__(self, df: DataFrame, leading: Sequence[str], size: int):
         self._order = [*leading, *(name for name in df.columns if name not in leading)]
-        self._leading_key = _missing_last_key(df, leading)
-        ranges = _KeyRanges.sample(df, self._leading_key, self.size)
+        ranges = _KeyRanges.sample(df, _missing_last_key(df, leading), size)
         if ranges.has_crowded_key:
             # Bounds must then cut between equal rows, which takes an identity that no retry can change.
-            df = materialize(df.withColumn("_identity", F.monotonically_increasing_id()))
-            ranges = _KeyRanges.sample(df, _missing_last_key(df, [*self._order, "_identity"]), self.size)
+            df = materialize(df.withColumn(_IDENTITY, F.monotonically_increasing_id()))
+            ranges = _KeyRanges.sample(df, _missing_last_key(df, [*self._order, _IDENTITY]), size)
         self._ranged = df.withColumn(_RANGE, ranges.index())
         sizes = dict(self._ranged.groupBy(_RANGE).count().collect()) if ranges.count > 1 else {}
         self._starts = list(accumulate((sizes.get(i, 0) for i in range(ranges.count - 1)), initial=0))
@@ -170,34 +171,12 @@ class TotalOrder:
         if last - first + 1 < len(self._starts):
             rows = rows.where(F.col(_RANGE).between(first, last))
         rows = _one_task_per_range(rows, last - first + 1)
-        numbered = rows.select(*self._columns, self._position(self._order).alias(name))
+        ascending = [value.asc_nulls_last() for value in sort_values(rows, self._order)]
+        within_range = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*ascending)) - 1
+        range_start = F.get(_constant(json.dumps(self._starts), "array<bigint>"), F.col(_RANGE))
+        numbered = rows.withColumn(name, range_start + within_range).drop(_RANGE, _IDENTITY)
         return numbered.where(F.col(name).between(start, stop - 1))
 
-    def precedes(self, positions: Sequence[int]) -> list[Column] | None:
-        """For each position, a condition on the leading columns that holds for exactly the rows before it.
-
-        None if a position falls between two rows that agree in all leading columns.
-        """
-        inner = [position for position in positions if 0 < position < self.size]
-        keys = self._leading_keys_at([position + shift for position in inner for shift in (-1, 0)]) if inner else {}
-        if any(keys[position - 1] == keys[position] for position in inner):
-            return None
-        key_type = self._ranged.select(self._leading_key).schema[0].dataType
-        return [
-            self._leading_key < _constant(keys[position], key_type) if position in inner else F.lit(position > 0)
-            for position in positions
-        ]
-
-    def _leading_keys_at(self, positions: Sequence[int]) -> dict[int, str]:
-        nearby = self._ranged.where(F.col(_RANGE).isin(*{self._range_at(position) for position in positions}))
-        found = nearby.withColumn("_position", self._position(self._leading)).where(F.col("_position").isin(*positions))
-        return dict(found.select("_position", F.to_json(self._leading_key, _LOSSLESS_JSON)).collect())
-
-    def _position(self, order: Sequence[str]) -> Column:
-        ascending = [value.asc_nulls_last() for value in sort_values(self._ranged, order)]
-        within_range = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*ascending))
-        return F.get(_constant(json.dumps(self._starts), "array<bigint>"), F.col(_RANGE)) + within_range - 1
-
     def _range_at(self, position: int) -> int:
         return bisect_right(self._starts, position) - 1
 

@@ -3,9 +3,10 @@
 from fractions import Fraction
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.operators.cuts import cut_conditions
 from staycast.operators.ordering import TotalOrder
 from staycast.schemas import KEY, SLICES
 
@@ -24,14 +25,14 @@ class ArrivalSplit:
         if min(train, val) < 0 or train + val > 1:
             raise ValueError("The train and val shares must not be negative and must add up to at most 1")
         self._bookings = bookings
-        self._order = TotalOrder(bookings, ARRIVAL_ORDER)
-        size = self._order.size
+        self._size = size = bookings.count()
         self._edges = [0, int(train * size), int((train + val) * size), size]
 
     def rows(self, *slices: str) -> DataFrame:
         """The rows of the named slices (all by default) with a ``slice`` column.
 
-        Each row is compared with the two rows at the cuts, so the table is neither sorted nor shuffled.
+        Each row is compared with the two rows at the cuts, so the table is neither sorted nor shuffled. Only a cut
+        between rows of the same id and time takes the longer way through their positions.
         """
         if self._before_cuts is None:
             return self.numbered_rows(*slices).drop("row_pos")
@@ -41,15 +42,21 @@ class ArrivalSplit:
         """Like ``rows``, adding ``row_pos``: the row's place in the whole order, from 0."""
         places = [SLICES.index(name) for name in slices or SLICES]
         numbered = self._order.numbered("row_pos", self._edges[min(places)], self._edges[max(places) + 1])
-        return _with_slice(numbered, [F.col("row_pos") < cut for cut in self._edges[1:3]], slices)
+        return _with_slice(numbered, [f"(row_pos < {cut}L)" for cut in self._edges[1:3]], slices)
 
     @cached_property
-    def _before_cuts(self) -> list[Column] | None:
-        return self._order.precedes(self._edges[1:3])
+    def _before_cuts(self) -> list[str] | None:
+        return cut_conditions(self._bookings, ARRIVAL_ORDER, self._size, self._edges[1:3])
+
+    @cached_property
+    def _order(self) -> TotalOrder:
+        return TotalOrder(self._bookings, ARRIVAL_ORDER, self._size)
 
 
-def _with_slice(df: DataFrame, before_cuts: list[Column], slices: tuple[str, ...]) -> DataFrame:
-    if unknown := set(slices) - set(SLICES):
-        raise ValueError(f"Unknown slices {sorted(unknown)}; choose from {SLICES}")
-    sliced = df.withColumn("slice", F.when(before_cuts[0], "train").when(before_cuts[1], "val").otherwise("test"))
-    return sliced.where(F.col("slice").isin(*slices)) if slices else sliced
+def _with_slice(df: DataFrame, before_cuts: list[str], slices: tuple[str, ...]) -> DataFrame:
+    before_val, before_test = before_cuts
+    conditions = {"train": before_val, "val": f"NOT {before_val} AND {before_test}", "test": f"NOT {before_test}"}
+    if slices:
+        df = df.where(" OR ".join(conditions[name] for name in slices))
+    by_cuts = F.expr(f"CASE WHEN {before_val} THEN 'train' WHEN {before_test} THEN 'val' ELSE 'test' END")
+    return df.withColumn("slice", F.lit(slices[0]) if len(slices) == 1 else by_cuts)

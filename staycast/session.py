@@ -13,7 +13,13 @@ T = TypeVar("T")
 
 MAX_CONCURRENT_ACTIONS = 8
 
+# Settings that change no result but matter for tables this wide. Without the first, Spark fuses dozens of features
+# or rules into one method that is too long for the JVM to compile and so runs some ten times slower. The second lets
+# a task write all slices at once instead of sorting its rows by slice.
+WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.maxConcurrentOutputFileWriters": "4"}
+
 SESSION_DEFAULTS = {
+    **WIDE_TABLE_SETTINGS,
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
@@ -30,6 +36,13 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def tune_for_wide_tables(spark: SparkSession) -> None:
+    """Apply those of ``WIDE_TABLE_SETTINGS`` that the session's owner has left unset."""
+    for key, value in WIDE_TABLE_SETTINGS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the length of a block."""

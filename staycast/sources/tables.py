@@ -9,6 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staycast.schemas import TABLE_SCHEMAS
+from staycast.session import tune_for_wide_tables
 
 MAX_CONFIGURATION_ROWS = 200_000
 
@@ -19,18 +20,23 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
+    tune_for_wide_tables(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
 def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """An input table with the columns and types that its files really have, for jobs that judge the schema."""
-    return spark.read.parquet(table_path(data_dir, name))
+    """An input table with the columns and types that its files really have, for jobs that judge the schema.
 
+    The columns in which loading notes where a row came from are not part of the data.
+    """
+    tune_for_wide_tables(spark)
+    return spark.read.parquet(table_path(data_dir, name)).drop("file_name", "line_no")
 
-def spread(scan: DataFrame) -> DataFrame:
-    """Deal a table of a few files out to all cores ahead of costly per-row work. Larger tables are left alone."""
-    cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if 2 * scan.rdd.getNumPartitions() <= cores else scan
+
+def spread(df: DataFrame, source: DataFrame) -> DataFrame:
+    """Deal rows out to all cores ahead of costly per-row work, if the table they stem from is read by few tasks."""
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if 2 * source.rdd.getNumPartitions() <= cores else df
 
 
 def collect_bounded(df: DataFrame, what: str, limit: int = MAX_CONFIGURATION_ROWS) -> list[Row]:

@@ -7,9 +7,11 @@ no regard for scale. In a statement, ``@name`` stands for the statement of that
 import re
 from importlib.resources import files
 
-_PACKAGES = ("staycast.jobs", "staycast.streaming")
+_PACKAGES = ("staycast.jobs", "staycast.plans", "staycast.streaming")
 _FILES = {file.name.removesuffix(".sql"): file for package in _PACKAGES for file in (files(package) / "sql").iterdir()}
 
+STATEMENT_NAMES = frozenset(_FILES)
+
 
 def statement(name: str) -> str:
     """The named statement, ready to run over views of the input tables."""

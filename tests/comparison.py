@@ -4,6 +4,7 @@ import math
 from pathlib import Path
 
 import duckdb
+import numpy as np
 import pyarrow as pa
 
 from staycast.schemas import TABLE_SCHEMAS
@@ -50,3 +51,9 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
         if got != wanted:
             differences = {name: pair for name, *pair in zip(exact_first, got, wanted, strict=True) if not _close(*pair)}
             assert not differences, f"Row {got[:4]} differs in {differences}"
+
+
+def area_under_curve(labels, scores) -> float:
+    """By looking at every pair of one positive and one negative."""
+    labels, scores = np.asarray(labels), np.asarray(scores)
+    return float((np.sign(scores[labels == 1][:, None] - scores[labels == 0]).mean() + 1) / 2)

@@ -11,10 +11,12 @@ from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.parquet as pq
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staycast.schemas import BOOKING_COLUMNS, MODEL_FEATURES, TABLE_SCHEMAS
+from staycast.sources.tables import small_table
 
 NAN, INF, LONG_MAX = math.nan, math.inf, 2**63 - 1
 
@@ -52,6 +54,16 @@ def write_tables(folder: Path, **tables: Iterable[Mapping | tuple]) -> str:
     return str(folder)
 
 
+def configuration(data_dir: str) -> dict[str, list[dict]]:
+    """The rows of the small tables that steer the jobs."""
+    names = ("quality_rules", "feature_columns", "forest_nodes", "model_versions")
+    return {name: pq.read_table(Path(data_dir, f"{name}.parquet")).to_pylist() for name in names}
+
+
+def bookings_table(spark: SparkSession, rows: Iterable[Mapping]) -> DataFrame:
+    return small_table(spark, ([row[name] for name in BOOKING_COLUMNS] for row in rows), TABLE_SCHEMAS["bookings"])
+
+
 def learnable_bookings(count: int, seed: int = 1) -> list[dict]:
     """Clean bookings whose label follows lead time and special requests, with noise."""
     draw = random.Random(seed)
@@ -111,7 +123,7 @@ def _booking_lines() -> list[tuple]:
     files = {
         "numbers.csv": ["BookingID,Adults,Children", *(f"{i},{text},{text}" for i, text in enumerate(numbers))],
         "quotes.csv": [
-            '﻿"BOOKINGID", %PaidinAdvance ,Note',
+            '\ufeff"BOOKINGID", %PaidinAdvance ,Note',
             '1,0.5,"late, ""quiet"" room"',
             '"2","",""',
             f'3,1,"{"long, 部屋 " * 3000}"',
@@ -169,7 +181,7 @@ def _tracking_runs(draw: random.Random) -> list[tuple]:
         (
             f"run{i}",
             f"run{parents[i]}" if i in parents else None,
-            draw.choice(["a", "A", "a ", "", "\U0001f600", "￮", None]),
+            draw.choice(["a", "A", "a ", "", "\U0001f600", "\uffee", None]),
             draw.choice(["training", "tuning", "tuning", "tuning", "Training", "drift"]),
             draw.choice(["risk", "risk", "risk", "Risk", "new", None]),
             draw.choice(["random_forest", "adaboost", None]),

@@ -5,6 +5,8 @@ must be reported line by line are split with these expressions. All quantifiers
 matching linear and free of recursion on lines of any length.
 """
 
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -15,6 +17,9 @@ _RECORD = rf"\A{_FIELD}(?:,{_FIELD})*+\z"
 _INTEGER = r"\A[+-]?+[0-9]++\z"
 _DECIMAL = r"\A[+-]?+(?:[0-9]++\.?+[0-9]*+|\.[0-9]++)(?:[eE][+-]?+[0-9]++)?+\z"
 
+# A number with more digits than this could overflow a double.
+_MAX_FINITE_DIGITS = 308
+
 # The texts that stand for a missing value in an export.
 MISSING_MARKERS = ("", "NA", "N/A", "n/a", "NULL", "null", "NaN", "nan")
 
@@ -66,3 +71,20 @@ def parse_whole_number(text: Column) -> Column:
         .when(text.rlike(_DECIMAL), F.when(significant == "", "0").when(zeros.between(0, 18), spelled_out))
         .try_cast("bigint")
     )
+
+
+def parse_whole_numbers(texts: Column) -> Column:
+    """``parse_whole_number`` for each text of an array, with its spaces trimmed."""
+    return _parse_each(texts, parse_whole_number, "bigint", "[0-9+-]")
+
+
+def parse_decimals(texts: Column) -> Column:
+    """``parse_decimal`` for each text of an array, with its spaces trimmed."""
+    return _parse_each(texts, parse_decimal, "double", "[0-9.+-]")
+
+
+def _parse_each(texts: Column, parse: Callable[[Column], Column], type_name: str, plain_character: str) -> Column:
+    """Most lines hold only plain characters, which a cast reads just as strictly: one match then serves all fields."""
+    is_plain = F.array_join(texts, "").rlike(rf"\A{plain_character}{{0,{_MAX_FINITE_DIGITS}}}+\z")
+    one_by_one = F.transform(texts, lambda text: parse(F.trim(text)))
+    return F.when(is_plain, texts.try_cast(f"array<{type_name}>")).otherwise(one_by_one)

@@ -29,7 +29,7 @@ def numeric_drift_approx(spark: SparkSession, data_dir: str, baseline: datetime.
     """Estimate each numeric feature's weekly distance from the baseline month, to within 0.01."""
     weeks = drift.against_month(prepared_bookings(spark, data_dir), week_start(EVENT_TIME), baseline)
     names = {"period": "week_start", "period_count": "week_count", "ks_distance": "ks_estimate"}
-    return drift.approximate_ks_distances(weeks).drop("drifted").withColumnsRenamed(names)
+    return drift.approximate_ks_distances(weeks).withColumnsRenamed(names)
 
 
 def categorical_drift(spark: SparkSession, data_dir: str, baseline: datetime.date = BASELINE_MONTH) -> DataFrame:

@@ -9,6 +9,7 @@ from pyspark.sql.types import StructType
 from staycast.functions.times import month_start
 from staycast.models.ensemble import TreeEnsemble
 from staycast.operators.drift import against_month
+from staycast.operators.encoding import Encoding
 from staycast.operators.features import model_rows, prepare
 from staycast.operators.rules import Rule, load_rules
 from staycast.operators.split import ArrivalSplit
@@ -50,5 +51,5 @@ def prepare_labeled(split_rows: DataFrame) -> DataFrame:
 
 
 def model_input(split_rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
-    """The rows of the split that a model can use, with all their prepared columns."""
-    return model_rows(prepare_labeled(split_rows), features)
+    """The rows of the split that a model can use, with all prepared columns and the indicators that it needs."""
+    return model_rows(Encoding.needed_for(features).with_indicators(prepare_labeled(split_rows)), features)

@@ -41,6 +41,11 @@ def feature_struct(features: Sequence[str]) -> Column:
     return F.expr(f"struct({', '.join(f'double({quoted(name)}) AS x{i}' for i, name in enumerate(features))})")
 
 
+def gini_gain(n_left: np.ndarray, k_left: np.ndarray, n_right: np.ndarray, k_right: np.ndarray) -> np.ndarray:
+    """A parent's impurity 2k(n - k) / n minus its children's, in a form that is exactly 0 when nothing is gained."""
+    return 2 * (k_left * n_right - k_right * n_left) ** 2 / np.maximum(n_left * n_right * (n_left + n_right), 1)
+
+
 @dataclass(frozen=True, eq=False)
 class TreeEnsemble:
     """Trees over ``features``.
@@ -125,11 +130,9 @@ class TreeEnsemble:
         """The same trees, with each split's gain measured as its decrease in Gini impurity on the given rows."""
         reached = self._rows_per_node(labeled)
         splits = np.flatnonzero(self.arrays.right != self.nodes.index)
-        (n_left, k_left), (n_right, k_right) = (reached[self.arrays.right[splits] - side].T for side in (1, 0))
-        # The parent's 2k(n - k) / n minus its children's, in a form that is exactly 0 when nothing is gained.
-        sizes = n_left * n_right * (n_left + n_right)
+        right = self.arrays.right[splits]
         gain = np.zeros(len(self.nodes))
-        gain[splits] = 2 * (k_left * n_right - k_right * n_left) ** 2 / np.maximum(sizes, 1)
+        gain[splits] = gini_gain(*reached[right - 1].T, *reached[right].T)
         return replace(self, nodes=self.nodes.assign(gain=gain))
 
     def _rows_per_node(self, labeled: DataFrame) -> np.ndarray:

@@ -17,7 +17,8 @@ from pyspark.ml.classification import (
 from staycast.models import adaboost
 from staycast.models.classifier import Classifier, LinearModel
 from staycast.models.ensemble import TreeEnsemble, collect_nodes
-from staycast.models.settings import Settings, resolve
+from staycast.models.extra_trees import fit_extra_trees
+from staycast.models.settings import Settings, family_named, resolve
 from staycast.models.training_set import TrainingSet
 from staycast.session import concurrently
 from staycast.sources.storage import scratch_folder
@@ -27,9 +28,27 @@ T = TypeVar("T")
 MIN_TREES_PER_PART = 25
 
 
+# On creating an ensemble model, PySpark wraps each of its trees in a Python model, which takes longer than a shallow
+# fit itself. Nodes are read from the saved model here, so these subclasses leave the wrappers out.
+class _ForestModel(RandomForestClassificationModel):
+    trees = ()
+
+
+class _Forest(RandomForestClassifier):
+    _create_model = _ForestModel
+
+
+class _BoostingModel(GBTClassificationModel):
+    trees = ()
+
+
+class _Boosting(GBTClassifier):
+    _create_model = _BoostingModel
+
+
 def fit(family: str, train: TrainingSet, settings: Mapping[str, Any] | None = None) -> Classifier:
     """Fit to all training rows. Where there is nothing to learn, the model gives their share of cancellations."""
-    used = resolve(family, settings)
+    family, used = family_named(family), resolve(family, settings)
     if train.can_be_learned:
         model = _FITTERS[family](train, used)
     else:
@@ -46,26 +65,27 @@ def forest_importances(train: TrainingSet, settings: Mapping[str, Any] | None =
     return dict(zip(train.features, (shares / (shares.sum() or 1)).tolist(), strict=True))
 
 
-def _grow_forest(
-    train: TrainingSet, settings: Settings, read: Callable[[RandomForestClassificationModel, np.ndarray], T]
-) -> list[T]:
+def _grow_forest(train: TrainingSet, settings: Settings, read: Callable[[_ForestModel, np.ndarray], T]) -> list[T]:
     """Fit a forest in parts and ``read`` each with its tree ids.
 
     Trees are independent, so when the partitions of the rows cannot keep all cores busy, parts of the forest grow
     side by side. Each part learns from all rows. Large data makes a single part.
     """
-    spark, vectors, tree_count = train.rows.sparkSession, train.vectors(), settings["n_estimators"]
-    room = 2 * spark.sparkContext.defaultParallelism // train.partitions
+    spark, tree_count = train.rows.sparkSession, settings["n_estimators"]
+    vectors = train.vectors(balanced=settings["class_weight"] == "balanced")
+    room = spark.sparkContext.defaultParallelism // train.partitions
     parts = np.array_split(np.arange(tree_count), max(1, min(room, tree_count // MIN_TREES_PER_PART)))
 
     def grow(trees: np.ndarray) -> T:
-        estimator = RandomForestClassifier(
+        estimator = _Forest(
+            weightCol="weight",
             numTrees=len(trees),
             maxDepth=settings["max_depth"],
             featureSubsetStrategy=settings["max_features"],
             minInstancesPerNode=settings["min_samples_leaf"],
             impurity=settings["criterion"],
             bootstrap=settings["bootstrap"],
+            subsamplingRate=settings["max_samples"],
             # MLlib adds the partition number to the seed, so the parts' seeds must lie that far apart.
             seed=settings["random_state"] + int(trees[0]) * train.partitions,
         )
@@ -75,8 +95,9 @@ def _grow_forest(
 
 
 def _fit_forest(train: TrainingSet, settings: Settings) -> TreeEnsemble:
-    def read_nodes(part: RandomForestClassificationModel, trees: np.ndarray) -> pd.DataFrame:
-        nodes = _nodes_of(part, train, "try_divide(impurityStats[1], impurityStats[0] + impurityStats[1])")
+    def read_nodes(part: _ForestModel, trees: np.ndarray) -> pd.DataFrame:
+        weight = "(impurityStats[0] + impurityStats[1])"
+        nodes = _nodes_of(part, train, f"try_divide(impurityStats[1], {weight})", weight)
         # With very few rows, a tree's bootstrap sample can be empty.
         return nodes.assign(tree_id=trees[nodes.tree_id]).fillna({"value": train.positives / train.size})
 
@@ -86,7 +107,7 @@ def _fit_forest(train: TrainingSet, settings: Settings) -> TreeEnsemble:
 
 
 def _fit_boosted_trees(train: TrainingSet, settings: Settings) -> TreeEnsemble:
-    fitted = GBTClassifier(
+    fitted = _Boosting(
         maxIter=settings["n_estimators"],
         maxDepth=settings["max_depth"],
         stepSize=settings["learning_rate"],
@@ -95,7 +116,7 @@ def _fit_boosted_trees(train: TrainingSet, settings: Settings) -> TreeEnsemble:
         minInstancesPerNode=settings["min_samples_leaf"],
         seed=settings["random_state"],
     ).fit(train.vectors())
-    nodes = _nodes_of(fitted, train, "prediction")
+    nodes = _nodes_of(fitted, train, "prediction", "rawCount")
     # MLlib's margin is half of the log-odds.
     log_odds = 2 * nodes.value * np.array(fitted.treeWeights)[nodes.tree_id]
     return TreeEnsemble.of(train.features, nodes.assign(value=log_odds), boosted=True)
@@ -116,9 +137,7 @@ def _fit_adaboost(train: TrainingSet, settings: Settings) -> TreeEnsemble:
     return adaboost.as_ensemble(adaboost.fit_stumps(train, settings["n_estimators"]), train.features)
 
 
-def _nodes_of(
-    fitted: RandomForestClassificationModel | GBTClassificationModel, train: TrainingSet, node_value: str
-) -> pd.DataFrame:
+def _nodes_of(fitted: _ForestModel | _BoostingModel, train: TrainingSet, value: str, weight: str) -> pd.DataFrame:
     """Python sees the nodes of an MLlib model only in its saved form, where each tree's ids count from 0."""
     spark = train.rows.sparkSession
     path = f"{scratch_folder(spark)}/model"
@@ -133,8 +152,8 @@ def _nodes_of(
             "split.featureIndex AS feature",
             "get(split.leftCategoriesOrThreshold, 0) AS threshold",
             "rawCount AS train_rows",
-            f"{node_value} AS value",
-            "greatest(gain, 0) * rawCount AS gain",
+            f"{value} AS value",
+            f"greatest(gain, 0) * {weight} AS gain",
         )
     ).sort_values(["tree_id", "id"], ignore_index=True)
 
@@ -149,6 +168,7 @@ def _nodes_of(
 
 _FITTERS = {
     "random_forest": _fit_forest,
+    "extra_trees": fit_extra_trees,
     "gradient_boosting": _fit_boosted_trees,
     "logistic_regression": _fit_logistic,
     "adaboost": _fit_adaboost,

@@ -12,6 +12,7 @@ from staycast.models import tuning
 from staycast.models.classifier import Classifier
 from staycast.models.fitting import fit
 from staycast.models.scores import Scores, scores_by, training_metrics
+from staycast.models.settings import family_named
 from staycast.models.training_set import TrainingSet
 from staycast.operators.keys import union_all
 from staycast.operators.run_history import FINAL_METRICS, TRIAL_METRIC
@@ -71,6 +72,7 @@ class Workbench:
 
     def train_model(self, family: str, settings: Mapping[str, Any] | None = None) -> SavedModel:
         """Fit, judge and save one model."""
+        family = family_named(family)
         with self.run.child(f"train {family}", "training", model_name=self.model_name, model_family=family) as run:
             return self.save(run, fit(family, self.train, settings))
 
@@ -87,6 +89,7 @@ class Workbench:
         self, family: str, trial_count: int = tuning.DEFAULT_TRIALS, grid: tuning.Grid | None = None
     ) -> tuple[list[tuning.Trial], SavedModel]:
         """Search a family's grid, log every trial, and save the model of the best one."""
+        family = family_named(family)
         with self.run.child(f"tune {family}", "tuning", model_name=self.model_name, model_family=family) as run:
             trials = tuning.search(family, self.train, self.val, trial_count, grid)
             for trial in trials:

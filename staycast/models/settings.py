@@ -9,6 +9,7 @@ Settings = dict[str, Any]
 
 # MLlib's deepest tree, which stands for "no limit".
 MAX_DEPTH = 30
+DEFAULT_SEED = 42
 
 DEFAULT_SETTINGS: dict[str, Settings] = {
     "random_forest": {
@@ -19,7 +20,17 @@ DEFAULT_SETTINGS: dict[str, Settings] = {
         "min_samples_leaf": 1,
         "criterion": "gini",
         "bootstrap": True,
-        "random_state": 42,
+        "max_samples": 1.0,
+        "class_weight": "None",
+        "random_state": DEFAULT_SEED,
+    },
+    "extra_trees": {
+        "n_estimators": 100,
+        "max_depth": 10,
+        "max_features": "sqrt",
+        "min_samples_split": 2,
+        "min_samples_leaf": 1,
+        "random_state": DEFAULT_SEED,
     },
     "gradient_boosting": {
         "n_estimators": 100,
@@ -28,12 +39,44 @@ DEFAULT_SETTINGS: dict[str, Settings] = {
         "subsample": 1.0,
         "max_features": "all",
         "min_samples_leaf": 1,
-        "random_state": 42,
+        "random_state": DEFAULT_SEED,
     },
     "logistic_regression": {"penalty": "l2", "C": 1.0, "max_iter": 100},
     "adaboost": {"n_estimators": 100},
 }
 
+# Estimator classes in the scikit-learn style, and the family that stands in for each.
+ESTIMATOR_FAMILIES = {
+    "RandomForestClassifier": "random_forest",
+    "GradientBoostingClassifier": "gradient_boosting",
+    "LogisticRegression": "logistic_regression",
+    "AdaBoostClassifier": "adaboost",
+    "ExtraTreesClassifier": "extra_trees",
+    "XGBClassifier": "gradient_boosting",
+    "LGBMClassifier": "gradient_boosting",
+}
+
+# Settings of those estimators that only say how one machine runs a fit. They are accepted and have no effect.
+_PROCESS_SETTINGS = ("n_jobs", "verbose", "solver", "eval_metric", "use_label_encoder")
+
+# Settings that a family without such a choice accepts at the one value that describes what it does anyway.
+_FIXED_SETTINGS = {
+    "bootstrap": "False",
+    "ccp_alpha": "0",
+    "class_weight": "None",
+    "colsample_bytree": "1",
+    "criterion": "gini",
+    "gamma": "0",
+    "max_leaf_nodes": "None",
+    "max_samples": "None",
+    "min_impurity_decrease": "0",
+    "min_samples_split": "2",
+    "min_weight_fraction_leaf": "0",
+    "monotonic_cst": "None",
+    "oob_score": "False",
+    "warm_start": "False",
+}
+
 
 def _whole(least: int, greatest: int = 2**31 - 1) -> Callable[[str], int]:
     def parse(text: str) -> int:
@@ -78,7 +121,9 @@ _PARSERS: dict[str, Callable[[str], Any]] = {
     "min_samples_leaf": _whole(1),
     "criterion": _one_of("gini", "entropy"),
     "bootstrap": lambda text: _one_of("True", "False")(text) == "True",
-    "random_state": _whole(0, 2**32 - 1),
+    "max_samples": lambda text: 1.0 if text == "None" else _positive(1.0)(text),
+    "class_weight": _one_of("None", "balanced"),
+    "random_state": lambda text: DEFAULT_SEED if text == "None" else _whole(0, 2**32 - 1)(text),
     "learning_rate": _positive(1.0),
     "subsample": _positive(1.0),
     "penalty": _one_of("l1", "l2", "None"),
@@ -87,25 +132,38 @@ _PARSERS: dict[str, Callable[[str], Any]] = {
 }
 
 
+def family_named(name: str) -> str:
+    """The family that a family name or an estimator class name asks for."""
+    family = ESTIMATOR_FAMILIES.get(name, name)
+    if family not in DEFAULT_SETTINGS:
+        raise ValueError(f"Unknown model family {name!r}; choose from {list(DEFAULT_SETTINGS)}")
+    return family
+
+
 def resolve(family: str, given: Mapping[str, Any] | None = None) -> Settings:
     """A family's full settings: the given ones over its defaults. Unknown names and unusable values are refused."""
-    if family not in DEFAULT_SETTINGS:
-        raise ValueError(f"Unknown model family {family!r}; choose from {list(DEFAULT_SETTINGS)}")
-    settings = dict(DEFAULT_SETTINGS[family])
+    settings = dict(DEFAULT_SETTINGS[family_named(family)])
     for name, value in (given or {}).items():
-        if name not in settings:
-            raise ValueError(f"Unknown setting {name!r} for {family}; choose from {list(settings)}")
-        try:
-            settings[name] = _PARSERS[name](str(value).strip())
-        except ValueError as error:
-            raise ValueError(f"Unusable setting {name}={value!r}: {error}") from error
+        text = str(value).strip()
+        if name in settings:
+            try:
+                settings[name] = _PARSERS[name](text)
+            except ValueError as error:
+                raise ValueError(f"Unusable setting {name}={value!r}: {error}") from error
+        elif not _changes_nothing(name, text):
+            raise ValueError(f"{family} does not offer {name}={value!r}; its settings are {list(settings)}")
     return settings
 
 
+def _changes_nothing(name: str, text: str) -> bool:
+    """Whether a family can do without a setting that it lacks. One that lacks a seed draws no random numbers."""
+    return name in (*_PROCESS_SETTINGS, "random_state") or _FIXED_SETTINGS.get(name) == text.removesuffix(".0")
+
+
 def salvage(family: str, logged: Mapping[str, str]) -> Settings:
     """Like ``resolve`` for what a past run logged: whatever cannot be used is left at its default."""
     settings = resolve(family)
-    for name, value in logged.items():
+    for name in settings.keys() & logged.keys():
         with suppress(ValueError):
-            settings[name] = resolve(family, {name: value})[name]
+            settings[name] = _PARSERS[name](logged[name].strip())
     return settings

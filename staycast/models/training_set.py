@@ -16,6 +16,7 @@ from staycast.session import cached
 
 # Every partition sends statistics for every open tree node, so tiny partitions cost more than they bring.
 MIN_PARTITION_ROWS = 25_000
+MIN_PARTITION_ROWS_IF_SHALLOW = 2_500
 MAX_PARTITION_ROWS = 500_000
 
 
@@ -42,18 +43,23 @@ class TrainingSet:
     def narrowed(self, features: Sequence[str]) -> "TrainingSet":
         return replace(self, features=tuple(features))
 
-    def vectors(self) -> DataFrame:
-        """The rows as MLlib reads them. The metadata spares it a scan for the number of classes and features."""
+    def vectors(self, balanced: bool = False) -> DataFrame:
+        """The rows as MLlib reads them. If ``balanced``, their ``weight`` makes both labels count the same in all.
+
+        The metadata spares MLlib a scan for the number of classes and features.
+        """
         values = F.expr(array_of(map(quoted, self.features), "double"))
+        class_size = F.when(F.col(LABEL) == 1, self.positives).otherwise(self.size - self.positives)
         return self.rows.select(
             array_to_vector(values).alias("features", metadata={"ml_attr": {"num_attrs": len(self.features)}}),
             F.col(LABEL).cast("double").alias("label", metadata={"ml_attr": {"type": "nominal", "num_vals": 2}}),
+            (self.size / 2 / class_size if balanced else F.lit(1.0)).alias("weight"),
         )
 
 
 @contextmanager
-def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
-    """Cache rows for the length of a block.
+def training_set(rows: DataFrame, features: Sequence[str], shallow: bool = False) -> Iterator[TrainingSet]:
+    """Cache rows for the length of a block, in smaller partitions if only ``shallow`` trees will grow on them.
 
     MLlib draws its bootstrap samples by partition and place. Laying the rows out by ``row_pos`` makes both depend
     on the rows alone, so that a seed gives the same model however the input files are cut.
@@ -61,7 +67,8 @@ def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingS
     require_columns(rows, ["row_pos", LABEL, *features])
     size, positives = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    partitions = max(2, min(cores, size // MIN_PARTITION_ROWS), math.ceil(size / MAX_PARTITION_ROWS))
+    least_rows = MIN_PARTITION_ROWS_IF_SHALLOW if shallow else MIN_PARTITION_ROWS
+    partitions = max(2, min(cores, size // least_rows), math.ceil(size / MAX_PARTITION_ROWS))
     laid_out = rows.repartition(partitions, "row_pos").sortWithinPartitions("row_pos")
     with cached(laid_out.selectExpr("row_pos", LABEL, *map(quoted, features))) as kept:
         yield TrainingSet(kept, tuple(features), size, positives, partitions)

@@ -49,3 +49,13 @@ def summed_leaf_values(trees: TreeArrays, rows: np.ndarray) -> np.ndarray:
     for leaves in leaves_reached(trees, rows):
         total += trees.value.take(leaves)
     return total
+
+
+def tried_values(trees: TreeArrays, rows: np.ndarray, tried: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """``tried`` lists some features per node. For each tree and try: each row's place in that table, and its value."""
+    cells = np.ascontiguousarray(rows).ravel()
+    row_starts = np.arange(len(rows)) * rows.shape[1]
+    for leaves in leaves_reached(trees, rows):
+        for attempt in range(tried.shape[1]):
+            places = leaves * tried.shape[1] + attempt
+            yield places, cells.take(row_starts + tried.take(places))

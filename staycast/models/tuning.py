@@ -29,14 +29,16 @@ from staycast.session import concurrently
 Grid = Mapping[str, Sequence[Any]]
 
 # The values to try for each family's settings.
+_FOREST_GRID = {
+    "n_estimators": (30, 100, 200),
+    "max_depth": (10, 20, 30),
+    "max_features": ("0.5", "0.7", "sqrt"),
+    "min_samples_split": (2, 5),
+    "min_samples_leaf": (1, 2),
+}
 GRIDS: dict[str, Grid] = {
-    "random_forest": {
-        "n_estimators": (30, 100, 200),
-        "max_depth": (10, 20, 30),
-        "max_features": ("0.5", "0.7", "sqrt"),
-        "min_samples_split": (2, 5),
-        "min_samples_leaf": (1, 2),
-    },
+    "random_forest": _FOREST_GRID,
+    "extra_trees": _FOREST_GRID,
     "gradient_boosting": {
         "n_estimators": (30, 100, 200),
         "learning_rate": (0.01, 0.05, 0.1),

@@ -8,6 +8,7 @@ keys inside them are put in order.
 import math
 from collections.abc import Sequence
 
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -32,33 +33,45 @@ def cut_conditions(df: DataFrame, columns: Sequence[str], size: int, positions:
     found = _keys_starting_at(keys, size, inner) if inner else {}
     if len(found) < len(inner):
         return None
-    return [_sorts_before(values, found[position]) if position in found else str(position > 0) for position in positions]
+    return [_sorts_before(values, found[place]) if place in found else str(place > 0) for place in positions]
 
 
 def _keys_starting_at(keys: DataFrame, size: int, positions: Sequence[int]) -> dict[int, Key]:
     fraction = min(1.0, min(4 * size ** (2 / 3), MAX_SAMPLED_KEYS) / size)
     sample = keys.sample(fraction, seed=0).toArrow().sort_by([(name, "ascending") for name in keys.columns])
     reach = math.ceil(_BRACKET_DEVIATIONS * math.sqrt(sample.num_rows) / 2)
-
-    def before_sampled(rank: int) -> str:
-        if not 0 <= rank < sample.num_rows:
-            return str(rank >= 0)
-        return _sorts_before(keys.columns, [column[rank].as_py() for column in sample.columns])
-
     ranks = [position * sample.num_rows // size for position in positions]
-    opened, closed = (" + ".join(f"int(NOT {before_sampled(rank + side)})" for rank in ranks) for side in (-reach, reach))
+    opened = _count_of_keys_passed(sample, [rank - reach for rank in ranks])
+    closed = _count_of_keys_passed(sample, [rank + reach for rank in ranks])
+
     counts = (
         keys.selectExpr("*", "0 AS whole", f"{opened} AS opened", f"{closed} AS closed")
         .withColumns({name: F.expr(f"IF(opened > closed, {name}, NULL)") for name in keys.columns})
         .groupBy("whole", "opened", "closed", *keys.columns)
         .count()
     )
+    missing_last = [part for name in keys.columns for part in (F.isnull(name), F.col(name))]
     bracketed = math.ceil(2 * reach * len(positions) / fraction)
-    ordered = OrderedGroups(counts, ["whole"], ["opened", "closed", *keys.columns], most_rows=bracketed)
-    starts = ordered.with_earlier(sums={"start": "count"}).where("opened > closed").where(F.col("start").isin(*positions))
+    starts = (
+        OrderedGroups(counts, ["whole"], ["opened", "closed", *missing_last], most_rows=bracketed)
+        .with_earlier(sums={"start": "count"})
+        .where("opened > closed")
+        .where(F.col("start").isin(*positions))
+    )
     return {start: key for start, *key in starts.select("start", *keys.columns).collect()}
 
 
+def _count_of_keys_passed(sample: pa.Table, ranks: Sequence[int]) -> str:
+    """SQL for how many of the sampled keys at these ranks a row has reached. Ranks may lie beyond either end."""
+
+    def has_reached(rank: int) -> str:
+        if not 0 <= rank < sample.num_rows:
+            return str(rank < 0)
+        return "NOT " + _sorts_before(sample.column_names, [column[rank].as_py() for column in sample.columns])
+
+    return " + ".join(f"int({has_reached(rank)})" for rank in ranks)
+
+
 def _sorts_before(values: Sequence[str], key: Key) -> str:
     """Plain comparisons rather than one of structs, so that Parquet can skip row groups by the first column."""
     condition = "false"

@@ -1,6 +1,6 @@
 """The candidate features for selection: numeric columns as they are, and the time of day one-hot encoded."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
@@ -35,6 +35,13 @@ class Encoding:
         seen = train.where(has_values([*plain, ENCODED_COLUMN])).select(ENCODED_COLUMN).distinct()
         return cls(sorted(row[0] for row in collect_bounded(seen, "times of day", len(TIMES_OF_DAY))), plain)
 
+    @classmethod
+    def needed_for(cls, features: Collection[str]) -> "Encoding":
+        """The encoding that supplies the indicators among a model's inputs."""
+        indicators = {f"{ENCODED_COLUMN}_{category}": category for category in sorted(TIMES_OF_DAY)}
+        plain = [name for name in features if name not in indicators]
+        return cls([category for name, category in indicators.items() if name in features], plain)
+
     @property
     def candidates(self) -> list[str]:
         return [*(f"{ENCODED_COLUMN}_{category}" for category in self.categories), *self.plain]

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from staycast.functions.metrics import confusion_counts, f1_of, f1_score, ratio
-from staycast.operators.keys import first_per_key, lookup
+from staycast.operators.keys import first_per_key, lookup, lookup_stored
 from staycast.operators.ordering import OrderedGroups
 from staycast.schemas import KEY, LABEL
 
@@ -130,7 +130,7 @@ def curve_points(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
     totals = scores.rows.groupBy(*by).agg(F.sum("positives").alias("p"), F.sum("negatives").alias("n"))
     tp, fp, p, n = map(F.col, ("tp", "fp", "p", "n"))
     points = (
-        lookup(scores.with_earlier(sums={"tp": "positives", "fp": "negatives"}), totals, by)
+        lookup_stored(scores.with_earlier(sums={"tp": "positives", "fp": "negatives"}), totals, by)
         .withColumns({"tp": tp + F.col("positives"), "fp": fp + F.col("negatives")})
         .select(
             *by,
@@ -144,7 +144,7 @@ def curve_points(predictions: DataFrame, by: Sequence[str]) -> DataFrame:
         )
     )
     best = points.groupBy(*by).agg(F.expr("max(struct(f1, threshold)).threshold AS best"))
-    return lookup(points, best, by).withColumn("is_best", F.expr("threshold = best")).drop("best")
+    return lookup_stored(points, best, by).withColumn("is_best", F.expr("threshold = best")).drop("best")
 
 
 def head_to_head(log: DataFrame, outcomes: DataFrame, pairs: DataFrame) -> DataFrame:

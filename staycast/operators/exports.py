@@ -3,19 +3,19 @@
 Headers are reduced to one row per file and joined back, so the lines of a huge file stay spread over many tasks.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions import csv_text
 from staycast.functions.fragments import array_of, is_floating, text_literal
-from staycast.operators.keys import lookup
+from staycast.operators.keys import lookup_stored
 from staycast.schemas import BOOKING_COLUMNS, BOOKING_SCHEMA, KEY
 
 _DECIMAL_COLUMNS = [field.name for field in BOOKING_SCHEMA if is_floating(field.dataType)]
 _WHOLE_COLUMNS = [name for name in BOOKING_COLUMNS if name not in _DECIMAL_COLUMNS]
-_FITS_HEADER = "coalesce(array_size(fields) = array_size(names), false)"
+_FITS_HEADER = "coalesce(array_size(fields) = width, false)"
 
 
 def _name_array(names: Sequence[str]) -> Column:
@@ -30,36 +30,46 @@ def _headers(lines: DataFrame) -> DataFrame:
 
 
 def _records(lines: DataFrame, headers: DataFrame) -> DataFrame:
-    """The lines after each header, with the header's columns and their own ``fields``."""
-    data_lines = lookup(lines, headers, ["file_name"]).where("line_no > header_no")
+    """The lines after each header, with their own ``fields``, the header's ``width`` and all else but its names."""
+    layouts = headers.withColumn("width", F.array_size("names")).drop("names")
+    data_lines = lookup_stored(lines, layouts, ["file_name"]).where("line_no > header_no")
     return data_lines.withColumn("fields", csv_text.split_record(F.col("line_text")))
 
 
-def parse_bookings(lines: DataFrame) -> DataFrame:
-    """One row per data line, with the typed booking columns and ``reason``, which is null if the line is usable.
+def _with_booking_layout(headers: DataFrame) -> DataFrame:
+    """Add the ``places`` of the booking columns among the fields, -1 if absent, and the header's ``fault``, if any."""
+    places = F.transform(_name_array(BOOKING_COLUMNS), lambda name: F.array_position("names", name).cast("int") - 1)
+    fault = """CASE WHEN names IS NULL THEN 'broken_header'
+                    WHEN size(array_distinct(names)) < size(names) THEN 'repeated_header_name' END"""
+    return headers.withColumns({"places": places, "fault": F.expr(fault)})
 
-    Fields are matched by header name. Unknown fields are dropped; absent columns and unreadable values are null.
-    """
 
-    def places(columns: Sequence[str]) -> Column:
-        return F.transform(_name_array(columns), lambda name: F.array_position("names", name).cast("int") - 1)
+def _field_texts(columns: Sequence[str]) -> Column:
+    """The fields of the given booking columns, null where they are absent or empty."""
+    texts = (f"nullif(get(fields, places[{BOOKING_COLUMNS.index(name)}]), '')" for name in columns)
+    return F.expr(array_of(texts, "string"))
 
-    def read(field_places: str, parse: Callable[[Column], Column]) -> Column:
-        return F.transform(F.transform(field_places, lambda place: F.trim(F.get("fields", place))), parse)
 
-    header_fault = """CASE WHEN names IS NULL THEN 'broken_header'
-                           WHEN size(array_distinct(names)) < size(names) THEN 'repeated_header_name' END"""
-    layout = {"wholes": places(_WHOLE_COLUMNS), "decimals": places(_DECIMAL_COLUMNS), "fault": F.expr(header_fault)}
-    values = {"wholes": read("wholes", csv_text.parse_whole_number), "decimals": read("decimals", csv_text.parse_decimal)}
+def parse_bookings(lines: DataFrame) -> DataFrame:
+    """One row per data line, with the typed booking columns. An unusable line has a ``reason`` and keeps its text.
+
+    Fields are matched by header name. Unknown fields are dropped; absent columns and unreadable values are null.
+    """
     columns = {name: f"wholes[{i}]" for i, name in enumerate(_WHOLE_COLUMNS)}
     columns |= {name: f"decimals[{i}]" for i, name in enumerate(_DECIMAL_COLUMNS)}
+    typed = [f"{columns[name]} AS {name}" for name in BOOKING_COLUMNS]
     reason = f"""CASE WHEN fault IS NOT NULL THEN fault
                       WHEN fields IS NULL THEN 'broken_quoting'
                       WHEN NOT {_FITS_HEADER} THEN 'wrong_field_count'
-                      WHEN {columns[KEY]} IS NULL THEN 'unreadable_bookingid' END AS reason"""
-    typed = [f"{columns[name]} AS {name}" for name in BOOKING_COLUMNS]
-    records = _records(lines, _headers(lines).withColumns(layout)).withColumns(values)
-    return records.selectExpr("file_name", "line_no", *typed, reason, "line_text")
+                      WHEN {columns[KEY]} IS NULL THEN 'unreadable_bookingid' END"""
+    return (
+        _records(lines, _with_booking_layout(_headers(lines)))
+        .withColumns({"wholes": _field_texts(_WHOLE_COLUMNS), "decimals": _field_texts(_DECIMAL_COLUMNS)})
+        .withColumn("wholes", csv_text.parse_whole_numbers(F.col("wholes")))
+        .withColumn("decimals", csv_text.parse_decimals(F.col("decimals")))
+        .withColumn("reason", F.expr(reason))
+        .selectExpr("file_name", "line_no", *typed, "reason", "IF(reason IS NULL, NULL, line_text) AS line_text")
+    )
 
 
 def accepted_rows(parsed: DataFrame) -> DataFrame:

@@ -4,10 +4,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.fragments import nan_as_null
-from staycast.operators.keys import lookup, union_all
+from staycast.operators.keys import lookup, lookup_stored, union_all
 from staycast.operators.ordering import OrderedGroups
 from staycast.schemas import KEY, LABEL, SLICES
-from staycast.sources.storage import materialize
 
 
 def without_nan(df: DataFrame) -> DataFrame:
@@ -20,11 +19,11 @@ def repeated_ids(sliced: DataFrame) -> DataFrame:
 
     The repeated ids are found from the id column alone, so only their rows are compared in full.
     """
-    repeated = materialize(sliced.groupBy(KEY).count().where("count > 1").select(KEY))
+    repeated = sliced.groupBy(KEY).count().where("count > 1").select(KEY)
     held = [F.expr(f"bool_or(slice = '{name}') AS in_{name}") for name in SLICES]
     slices = ", ".join(f"IF(bool_or(in_{name}), '{name}', NULL)" for name in SLICES)
     return (
-        without_nan(sliced.join(repeated, KEY, "left_semi"))
+        without_nan(lookup_stored(sliced, repeated, [KEY], "left_semi"))
         .groupBy(*sliced.drop("slice").columns)
         .agg(F.count("*").alias("copies"), *held)
         .groupBy(KEY)
@@ -61,7 +60,8 @@ def merge_effects(bookings: DataFrame, updates: DataFrame) -> DataFrame:
     """Per day of receipt: how many deliveries repeat an update, insert a booking, replace one or are stale."""
     distinct = updates.groupBy("update_id", KEY, "changed_at", "received_at").agg(F.count("*").alias("deliveries"))
     change = "struct(changed_at, update_id)"
-    history = OrderedGroups(distinct, [KEY], ["received_at", "update_id"]).with_earlier(maxima={"newest": F.expr(change)})
+    by_receipt = OrderedGroups(distinct, [KEY], ["received_at", "update_id"])
+    history = by_receipt.with_earlier(maxima={"newest": F.expr(change)})
     known = bookings.groupBy(KEY).agg(F.count("*").alias("booked_rows"))
     effect = f"""CASE WHEN newest > {change} THEN 'stale'
                       WHEN newest IS NULL AND booked_rows IS NULL THEN 'inserted' ELSE 'updated' END"""

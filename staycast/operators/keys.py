@@ -1,11 +1,18 @@
 """Work by key that stays balanced when one key holds a large share of the rows."""
 
+import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from staycast.sources.storage import materialize_counted
+
+# Rows of a few hundred bytes at most, which keeps a broadcast below 100 MB.
+MAX_BROADCAST_ROWS = 200_000
+
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
     """The first row of each key in the given order.
@@ -26,6 +33,26 @@ def lookup(facts: DataFrame, per_key: DataFrame, key: Sequence[str], how: str =
     return facts.join(per_key.withColumns({name: F.greatest(name, name) for name in key}), list(key), how)
 
 
+def lookup_stored(facts: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
+    """Like ``lookup`` for a narrow table that is usually small, which Spark cannot tell before it has computed it.
+
+    The table is stored and counted first. Few rows are broadcast, so that ``facts`` is not shuffled at all; many are
+    joined with skew handling.
+    """
+    stored, size = materialize_counted(per_key)
+    return facts.join(stored.hint("broadcast" if size <= MAX_BROADCAST_ROWS else "merge"), list(key), how)
+
+
+def hot_keys(df: DataFrame, key: str, pieces: int) -> dict[Any, int]:
+    """If the rows were cut into equal ``pieces``: the keys that fill more than one, and how many each of them needs.
+
+    There are fewer such keys than pieces.
+    """
+    piece_rows = math.ceil(df.count() / pieces)
+    crowded = df.groupBy(key).count().where(F.col("count") > piece_rows)
+    return {value: math.ceil(rows / piece_rows) for value, rows in crowded.collect()}
+
+
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:
     """All rows of at least one table, matched by column name. Columns that a table lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), tables)

@@ -26,9 +26,12 @@ PER_SLICE: Groups = {"slice": SLICES}
 QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
 PROFILE_COLUMNS = ("value_count", "mean_value", "std_value", "min_value", *QUARTILES, "max_value")
 HISTOGRAM_BUCKETS = 20
-QUANTILE_ACCURACY = 2_500
+# In 99 of 100 runs, a quantile's rank is then off by less than 0.03% of the values.
+QUANTILE_SKETCH_SIZE = 10_000
 DISTINCT_SKETCH_BITS = 15
 
+_MORE_THAN_ANY_PARTITION_COUNT = 10_000_000
+
 
 def numeric_columns(df: DataFrame) -> list[str]:
     return [field.name for field in df.schema if isinstance(field.dataType, NumericType)]
@@ -36,14 +39,27 @@ def numeric_columns(df: DataFrame) -> list[str]:
 
 def stack_numbers(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """One row per input row and column: ``column_no`` and ``value``, a double that is null unless finite."""
-    values = [measurement(name, df.schema[name].dataType) for name in columns]
-    return df.selectExpr(*keep, f"posexplode({array_of(values, 'double')}) AS (column_no, value)")
+    return stack(df, _measurements(df, columns), "double", keep)
 
 
 def stack_texts(df: DataFrame, columns: Sequence[str], keep: Sequence[str] = ()) -> DataFrame:
     """Like ``stack_numbers``, with every value written as text."""
-    values = [f"string({quoted(name)})" for name in columns]
-    return df.selectExpr(*keep, f"posexplode({array_of(values, 'string')}) AS (column_no, value)")
+    return stack(df, [f"string({quoted(name)})" for name in columns], "string", keep)
+
+
+def _measurements(df: DataFrame, columns: Sequence[str]) -> list[str]:
+    return [measurement(name, df.schema[name].dataType) for name in columns]
+
+
+def stack(df: DataFrame, values: Sequence[str], value_type: str, keep: Sequence[str] = ()) -> DataFrame:
+    """One row per input row and SQL expression: the expression's place as ``column_no``, and its ``value``.
+
+    The coalesce moves no row but ends a span of generated code. The loop over the cells, which runs dozens of times
+    per row, is then compiled apart from the long code that computes them, and is short enough for the JVM to optimise.
+    """
+    cells = [f"cell_{i}" for i in range(len(values))]
+    wide = df.selectExpr(*keep, *values).toDF(*keep, *cells).coalesce(_MORE_THAN_ANY_PARTITION_COUNT)
+    return wide.selectExpr(*keep, f"posexplode({array_of(cells, value_type)}) AS (column_no, value)")
 
 
 def name_columns(stacked: DataFrame, columns: Sequence[str], name: str = "column_name") -> DataFrame:
@@ -109,12 +125,16 @@ def summaries(df: DataFrame, columns: Sequence[str], by: Sequence[str] = ()) ->
 
 
 def approximate_profile(df: DataFrame, columns: Sequence[str], groups: Groups = WHOLE_TABLE) -> DataFrame:
-    """Like ``exact_profile``, shuffling only sketches. A quartile's rank is off by 0.04% of the values at most."""
-    quartiles = F.percentile_approx("value", list(QUARTILES.values()), QUANTILE_ACCURACY)
+    """Like ``exact_profile``, shuffling only one quantile sketch per column and task."""
+    sketch = F.kll_sketch_agg_double("value", QUANTILE_SKETCH_SIZE)
+    quartiles = [
+        F.when(F.count("value") > 0, F.kll_sketch_get_quantile_double(sketch, F.lit(share))).alias(name)
+        for name, share in QUARTILES.items()
+    ]
     profile = (
         stack_numbers(_only(df, groups), columns, [*groups])
         .groupBy(*groups, "column_no")
-        .agg(*_moments(), *(quartiles[i].alias(name) for i, name in enumerate(QUARTILES)))
+        .agg(*_moments(), *quartiles)
         .select(*groups, "column_no", *PROFILE_COLUMNS)
     )
     return _with_every_key(name_columns(profile, columns), {**groups, "column_name": columns}, ["value_count"])
@@ -140,8 +160,7 @@ def completeness(df: DataFrame, columns: Sequence[str], groups: Groups = WHOLE_T
     """Exact counts of values and nulls per column, and a sketch's estimate of the distinct values."""
     hashes = [f"IF(isnull({name}), NULL, xxhash64({name}))" for name in map(quoted, columns)]
     counts = (
-        _only(df, groups)
-        .selectExpr(*groups, f"posexplode({array_of(hashes, 'bigint')}) AS (column_no, value)")
+        stack(_only(df, groups), hashes, "bigint", [*groups])
         .groupBy(*groups, "column_no")
         .agg(
             F.expr("count(value) AS value_count"),
@@ -160,7 +179,7 @@ def histograms(df: DataFrame, columns: Sequence[str], groups: Groups = WHOLE_TAB
     numbers = [name for name in columns if isinstance(df.schema[name].dataType, NumericType)]
     texts = [name for name in columns if isinstance(df.schema[name].dataType, StringType)]
 
-    values = [measurement(name, df.schema[name].dataType) for name in numbers]
+    values = _measurements(df, numbers)
     spans = array_of((f"struct(min({value}), max({value}))" for value in values), "struct<low: double, high: double>")
     extremes = df.groupBy(*groups).agg(F.expr(spans).alias("spans"))
     extremes = extremes.selectExpr(*groups, "posexplode(spans) AS (column_no, span)")

@@ -5,7 +5,8 @@ nor on the borders between batches.
 """
 
 import datetime
-from collections.abc import Sequence
+import json
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -42,6 +43,7 @@ ARRIVAL_COLUMNS = (
 )
 OUTCOME_HORIZON_DAYS = 45
 
+_SALTS_DOCUMENT = "checkpoints/labeled_predictions_salts.json"
 _FILE_SUMMARY_SCHEMA = (
     "file_name string, accepted_rows bigint, rejected_lines bigint, untimed_rows bigint, "
     "first_arrival timestamp_ntz, last_arrival timestamp_ntz"
@@ -112,8 +114,8 @@ def count_rule_faults(updates: DataFrame, rules: Sequence[Rule], workspace: Work
 
 def score_updates(updates: DataFrame, forest: TreeEnsemble, workspace: Workspace) -> Maintained:
     """Append one prediction per update to ``predictions``."""
-    prepared = _each_update_once(prepare(updates, CHANGE_ORDER).select("update_id", KEY, "changed_at", *forest.features))
-    scored = with_predictions(prepared, forest.probability(workspace.spark)).drop(*forest.features)
+    prepared = prepare(updates, CHANGE_ORDER).select("update_id", KEY, "changed_at", *forest.features)
+    scored = with_predictions(_each_update_once(prepared), forest.probability(workspace.spark)).drop(*forest.features)
     return appended(scored, workspace, "predictions")
 
 
@@ -155,16 +157,30 @@ def watch_categories(
     return Maintained(writer, verdicts.read)
 
 
-def match_outcomes(predictions: DataFrame, outcomes: DataFrame, workspace: Workspace, salts: int = 4) -> Maintained:
+def match_outcomes(
+    predictions: DataFrame,
+    outcomes: DataFrame,
+    workspace: Workspace,
+    salts: int = 1,
+    hot_bookings: Mapping[int, int] | None = None,
+) -> Maintained:
     """Append to ``labeled_predictions`` each prediction with each outcome reported within the horizon after it.
 
-    Either side may come first. A stream join cannot split a hot key by itself, so each booking's predictions are
-    dealt to ``salts`` partitions and its few outcomes are sent to all of them.
+    Either side may come first. A stream join cannot split a hot key by itself, so a booking's predictions are dealt
+    to several partitions and its few outcomes are sent to all of them. ``hot_bookings`` gives that number for the
+    bookings known to be scored very often, and ``salts`` for all others. The stored state is laid out by these
+    numbers, so those of the first start stay in force.
     """
+    if not workspace.has_document(_SALTS_DOCUMENT):
+        workspace.write_document(_SALTS_DOCUMENT, {"usual": salts, "hot": dict(hot_bookings or {})})
+    layout = workspace.read_document(_SALTS_DOCUMENT)
+    hot = F.from_json(F.lit(json.dumps(layout["hot"])), "map<string, int>").cast("map<bigint, int>")
+    salt_count = F.coalesce(F.try_element_at(hot, F.col(KEY)), F.lit(layout["usual"]))
+
     served = predictions.where("y_pred IN (0, 1)").drop("score").dropDuplicates(["prediction_id"])
-    served = served.withColumn("salt", F.pmod(F.hash("prediction_id"), salts))
+    served = served.withColumn("salt", F.pmod(F.hash("prediction_id"), salt_count))
     reported = outcomes.where(f"{LABEL} IN (0, 1)").dropDuplicates()
-    reported = reported.withColumn("salt", F.explode(F.lit(list(range(salts)))))
+    reported = reported.withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
     matches = (
         served.join(reported, [KEY, "salt"])
         .where(f"reported_at BETWEEN scored_at AND scored_at + INTERVAL {OUTCOME_HORIZON_DAYS} DAYS")

@@ -33,7 +33,8 @@ def append_run_log(spark: SparkSession, data_dir: str, output_dir: str | None =
 def run_leaderboard(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank the finished training and tuning runs of each model by their final held-out F1."""
     f1 = F.col("f1_score_test")
-    ranked = with_rank(_model_runs(spark, data_dir), "run_rank", ["model_name"], [f1.isNull(), -f1, "ended_at", "run_id"])
+    best_first = [f1.isNull(), -f1, "ended_at", "run_id"]
+    ranked = with_rank(_model_runs(spark, data_dir), "run_rank", ["model_name"], best_first)
     return ranked.select("run_id", "model_name", "model_family", *run_history.FINAL_METRICS, "run_rank")
 
 
@@ -58,7 +59,8 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
     registry = ModelRegistry(Workspace.open(spark, output_dir, "register_model_versions")).start_from(versions)
     runs = _model_runs(spark, data_dir).select("model_name", "run_id", "job_kind", "ended_at", "f1_score_test")
     runs = materialize(runs)
-    registry.register(runs.selectExpr("model_name", "run_id", "ended_at AS created_at"), run_history.last_champions(runs))
+    candidates = runs.selectExpr("model_name", "run_id", "ended_at AS created_at")
+    registry.register(candidates, run_history.last_champions(runs))
     return (
         registry.versions()
         .join(versions.selectExpr("version_id", "true AS known"), "version_id", "left")
@@ -68,7 +70,8 @@ def register_model_versions(spark: SparkSession, data_dir: str, output_dir: str
 
 def champion_configs(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Turn each champion's family and logged settings into the stored configuration for its next training."""
-    champions = run_history.champion_settings(*_tables(spark, data_dir, "model_versions", "tracking_runs", "run_params"))
+    versions, runs, params = _tables(spark, data_dir, "model_versions", "tracking_runs", "run_params")
+    champions = run_history.champion_settings(versions, runs, params)
     configs = champions.withColumn("settings", F.expr("transform(settings, s -> s.param_key || '=' || s.param_value)"))
     return Workspace.open(spark, output_dir, "champion_configs").write_table("champion_configs", configs)
 

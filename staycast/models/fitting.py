@@ -1,8 +1,8 @@
 """Fitting a classifier of a named family. Forests, boosted trees and logistic regression are fitted by MLlib."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from functools import partial
-from typing import Any, TypeVar
+from typing import Any
 
 import numpy as np
 import pandas as pd
@@ -23,10 +23,13 @@ from staycast.models.training_set import TrainingSet
 from staycast.session import concurrently
 from staycast.sources.storage import scratch_folder
 
-T = TypeVar("T")
-
 MIN_TREES_PER_PART = 25
 
+# The relative progress below which a logistic fit stops. On nearly collinear features an L1 fit creeps on for hundreds
+# of passes without changing its predictions, so it stops at the tolerance usual for such solvers.
+SMOOTH_TOLERANCE = 1e-6
+L1_TOLERANCE = 1e-4
+
 
 # On creating an ensemble model, PySpark wraps each of its trees in a Python model, which takes longer than a shallow
 # fit itself. Nodes are read from the saved model here, so these subclasses leave the wrappers out.
@@ -58,52 +61,47 @@ def fit(family: str, train: TrainingSet, settings: Mapping[str, Any] | None = No
 
 def forest_importances(train: TrainingSet, settings: Mapping[str, Any] | None = None) -> dict[str, float]:
     """Each feature's share of the impurity decrease in a new random forest; all 0 if no tree can split."""
-    shares = np.zeros(len(train.features))
-    if train.can_be_learned:
-        used = resolve("random_forest", settings)
-        shares = sum(_grow_forest(train, used, lambda part, trees: part.featureImportances.toArray() * len(trees)))
-    return dict(zip(train.features, (shares / (shares.sum() or 1)).tolist(), strict=True))
+    if not train.can_be_learned:
+        return dict.fromkeys(train.features, 0.0)
+    fitted = _grow_forest(train, resolve("random_forest", settings))
+    return dict(zip(train.features, fitted.featureImportances.toArray().tolist(), strict=True))
+
 
+def _grow_forest(train: TrainingSet, settings: Settings) -> _ForestModel:
+    return _Forest(
+        numTrees=settings["n_estimators"],
+        maxDepth=settings["max_depth"],
+        featureSubsetStrategy=settings["max_features"],
+        minInstancesPerNode=settings["min_samples_leaf"],
+        impurity=settings["criterion"],
+        bootstrap=settings["bootstrap"],
+        subsamplingRate=settings["max_samples"],
+        seed=settings["random_state"],
+        weightCol="weight",
+    ).fit(train.vectors(balanced=settings["class_weight"] == "balanced"))
 
-def _grow_forest(train: TrainingSet, settings: Settings, read: Callable[[_ForestModel, np.ndarray], T]) -> list[T]:
-    """Fit a forest in parts and ``read`` each with its tree ids.
 
-    Trees are independent, so when the partitions of the rows cannot keep all cores busy, parts of the forest grow
-    side by side. Each part learns from all rows. Large data makes a single part.
+def _fit_forest(train: TrainingSet, settings: Settings) -> TreeEnsemble:
+    """Trees are independent, so parts of the forest grow side by side if the rows cannot keep all cores busy.
+
+    Each part learns from all rows. Large data makes a single part.
     """
     spark, tree_count = train.rows.sparkSession, settings["n_estimators"]
-    vectors = train.vectors(balanced=settings["class_weight"] == "balanced")
     room = spark.sparkContext.defaultParallelism // train.partitions
     parts = np.array_split(np.arange(tree_count), max(1, min(room, tree_count // MIN_TREES_PER_PART)))
 
-    def grow(trees: np.ndarray) -> T:
-        estimator = _Forest(
-            weightCol="weight",
-            numTrees=len(trees),
-            maxDepth=settings["max_depth"],
-            featureSubsetStrategy=settings["max_features"],
-            minInstancesPerNode=settings["min_samples_leaf"],
-            impurity=settings["criterion"],
-            bootstrap=settings["bootstrap"],
-            subsamplingRate=settings["max_samples"],
-            # MLlib adds the partition number to the seed, so the parts' seeds must lie that far apart.
-            seed=settings["random_state"] + int(trees[0]) * train.partitions,
-        )
-        return read(estimator.fit(vectors), trees)
-
-    return concurrently(spark, [partial(grow, trees) for trees in parts])
-
-
-def _fit_forest(train: TrainingSet, settings: Settings) -> TreeEnsemble:
-    def read_nodes(part: _ForestModel, trees: np.ndarray) -> pd.DataFrame:
+    def grow(tree_ids: np.ndarray) -> pd.DataFrame:
+        # MLlib adds the partition number to the seed, so the parts' seeds must lie that far apart.
+        seed = settings["random_state"] + int(tree_ids[0]) * train.partitions
+        fitted = _grow_forest(train, settings | {"n_estimators": len(tree_ids), "random_state": seed})
         weight = "(impurityStats[0] + impurityStats[1])"
-        nodes = _nodes_of(part, train, f"try_divide(impurityStats[1], {weight})", weight)
+        nodes = _nodes_of(fitted, train, f"try_divide(impurityStats[1], {weight})", weight)
         # With very few rows, a tree's bootstrap sample can be empty.
-        return nodes.assign(tree_id=trees[nodes.tree_id]).fillna({"value": train.positives / train.size})
+        return nodes.assign(tree_id=tree_ids[nodes.tree_id]).fillna({"value": train.positives / train.size})
 
-    forest = TreeEnsemble.of(train.features, pd.concat(_grow_forest(train, settings, read_nodes)))
+    nodes = pd.concat(concurrently(spark, [partial(grow, tree_ids) for tree_ids in parts]))
     # MLlib has no lower limit on the rows of a split; undoing the small splits afterwards comes to the same.
-    return forest.pruned(settings["n_estimators"], settings["min_samples_split"])
+    return TreeEnsemble.of(train.features, nodes).pruned(tree_count, settings["min_samples_split"])
 
 
 def _fit_boosted_trees(train: TrainingSet, settings: Settings) -> TreeEnsemble:
@@ -128,6 +126,7 @@ def _fit_logistic(train: TrainingSet, settings: Settings) -> LinearModel:
         regParam=0.0 if settings["penalty"] == "None" else 1 / (settings["C"] * train.size),
         elasticNetParam=1.0 if settings["penalty"] == "l1" else 0.0,
         maxIter=settings["max_iter"],
+        tol=L1_TOLERANCE if settings["penalty"] == "l1" else SMOOTH_TOLERANCE,
         standardization=False,
     ).fit(train.vectors())
     return LinearModel(fitted.intercept, dict(zip(train.features, fitted.coefficients.toArray().tolist(), strict=True)))

@@ -124,19 +124,20 @@ class _SharedFits:
 
     def cheapest(self, points: Sequence[Settings], count: int, factor: Callable[[Settings], float]) -> list[Settings]:
         """Pick points one by one, each time the one that adds the least fitting work, scaled by ``factor``."""
-        grown = {key: _tree_count(classifier.settings) for key, classifier in self._fitted.items()}
+        planned: dict[tuple, int] = {}
 
         def added_work(point: Settings) -> float:
             settings = resolve(self._family, point)
-            new_trees = max(0, _tree_count(settings) - grown.get(_fit_key(settings), 0))
-            return new_trees * settings.get("max_depth", 1) ** 2 * factor(point)
+            new_trees = max(0, _tree_count(settings) - planned.get(_fit_key(settings), 0))
+            return 0 if self._covers(settings) else new_trees * settings.get("max_depth", 1) ** 2 * factor(point)
 
         remaining, chosen = list(points), []
         while remaining and len(chosen) < count:
             chosen.append(min(remaining, key=added_work))
             remaining.remove(chosen[-1])
             settings = resolve(self._family, chosen[-1])
-            grown[_fit_key(settings)] = max(_tree_count(settings), grown.get(_fit_key(settings), 0))
+            if not self._covers(settings):
+                planned[_fit_key(settings)] = max(_tree_count(settings), planned.get(_fit_key(settings), 0))
         return chosen
 
     def classifiers(self, points: Sequence[Settings]) -> list[Classifier]:
@@ -145,12 +146,17 @@ class _SharedFits:
         missing = {
             key: {name: value for name, value in settings.items() if name != "min_samples_split"}
             for key, settings in largest.items()
-            if key not in self._fitted or _tree_count(self._fitted[key].settings) < _tree_count(settings)
+            if not self._covers(settings)
         }
         jobs = [partial(fit, self._family, self._train, settings) for settings in missing.values()]
         self._fitted.update(zip(missing, concurrently(self._train.rows.sparkSession, jobs), strict=True))
         return [_pruned_to(self._fitted[_fit_key(settings)], settings) for settings in wanted]
 
+    def _covers(self, settings: Settings) -> bool:
+        """Whether an earlier fit can be pruned to these settings. One with too few trees has to start afresh."""
+        fitted = self._fitted.get(_fit_key(settings))
+        return fitted is not None and _tree_count(fitted.settings) >= _tree_count(settings)
+
 
 def _tree_count(settings: Mapping[str, Any]) -> int:
     return settings.get("n_estimators", 1)

@@ -7,6 +7,7 @@ keys inside them are put in order.
 
 import math
 from collections.abc import Sequence
+from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -21,8 +22,18 @@ Key = Sequence[int | float | None]
 _BRACKET_DEVIATIONS = 5
 
 
-def cut_conditions(df: DataFrame, columns: Sequence[str], size: int, positions: Sequence[int]) -> list[str] | None:
-    """For each position, an SQL condition that holds for exactly the rows before it.
+class Cut(NamedTuple):
+    """SQL conditions that hold for exactly the rows ``before`` a position, and for those from it ``onward``."""
+
+    before: str
+    onward: str
+
+
+AT_START, AT_END = Cut("false", "true"), Cut("true", "false")
+
+
+def find_cuts(df: DataFrame, columns: Sequence[str], size: int, positions: Sequence[int]) -> list[Cut] | None:
+    """The cut at each position.
 
     The ``size`` rows are ordered by the numeric ``columns``, ascending, with null and NaN last. The result is None
     if a position falls between two rows that agree in all these columns, or in the rare case that the sample misled.
@@ -33,7 +44,8 @@ def cut_conditions(df: DataFrame, columns: Sequence[str], size: int, positions:
     found = _keys_starting_at(keys, size, inner) if inner else {}
     if len(found) < len(inner):
         return None
-    return [_sorts_before(values, found[place]) if place in found else str(place > 0) for place in positions]
+    cuts = {size: AT_END, 0: AT_START} | {position: _cut_at(values, key) for position, key in found.items()}
+    return [cuts[position] for position in positions]
 
 
 def _keys_starting_at(keys: DataFrame, size: int, positions: Sequence[int]) -> dict[int, Key]:
@@ -72,13 +84,26 @@ def _count_of_keys_passed(sample: pa.Table, ranks: Sequence[int]) -> str:
     return " + ".join(f"int({has_reached(rank)})" for rank in ranks)
 
 
+def _cut_at(values: Sequence[str], key: Key) -> Cut:
+    """Each side also states its bound on the first column by itself, so that Parquet can skip row groups by it."""
+    before = _sorts_before(values, key)
+    if key[0] is None:
+        return Cut(before, f"(NOT {before})")
+    first, bound = values[0], _literal(key[0])
+    # With NOT instead of IS FALSE, the optimizer would merge the bound back into the part that cannot be pushed down.
+    return Cut(f"({first} <= {bound} AND {before})", f"(({first} IS NULL OR {first} >= {bound}) AND {before} IS FALSE)")
+
+
 def _sorts_before(values: Sequence[str], key: Key) -> str:
-    """Plain comparisons rather than one of structs, so that Parquet can skip row groups by the first column."""
     condition = "false"
     for value, bound in reversed(list(zip(values, key, strict=True))):
         if bound is None:
             condition = f"({value} IS NOT NULL OR {condition})"
         else:
-            literal = number_literal(bound) if isinstance(bound, float) else f"{bound}L"
+            literal = _literal(bound)
             condition = f"({value} IS NOT NULL AND ({value} < {literal} OR {value} = {literal} AND {condition}))"
     return condition
+
+
+def _literal(number: float) -> str:
+    return number_literal(number) if isinstance(number, float) else f"{number}L"

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.fragments import finite, is_floating, quoted
-from staycast.operators.keys import first_per_key
+from staycast.operators.keys import first_per_mostly_unique_key
 from staycast.operators.ordering import sort_values
 from staycast.operators.split import ARRIVAL_ORDER
 from staycast.schemas import BOOKING_COLUMNS, EVENT_TIME, HEADER_RENAMES, KEY, LABEL, MODEL_FEATURES, PREPARED_COLUMNS
@@ -91,7 +91,8 @@ def current_rows(bookings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     others = [name for name in BOOKING_COLUMNS if name in bookings.columns and name not in ARRIVAL_ORDER]
     backwards = [value.desc_nulls_first() for value in sort_values(bookings, [*ARRIVAL_ORDER, *others])]
     timed = _with_expressions(_with_expressions(bookings, _CLOCK), {EVENT_TIME: _ARRIVAL_TIME}).drop(*_CLOCK)
-    return first_per_key(timed, [KEY, *within], [F.desc_nulls_last(EVENT_TIME), *backwards]).drop(EVENT_TIME)
+    latest_first = [F.desc_nulls_last(EVENT_TIME), *backwards]
+    return first_per_mostly_unique_key(timed, [KEY, *within], latest_first).drop(EVENT_TIME)
 
 
 def timed_labels(labels: DataFrame, prepared: DataFrame) -> DataFrame:

@@ -23,6 +23,19 @@ def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) ->
     return df.withColumn("_place", place).where("_place = 1").drop("_place")
 
 
+def first_per_mostly_unique_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    """``first_per_key`` for wide rows whose key is never null and seldom repeats.
+
+    The repeated keys are found from the key columns alone. If they are few enough to broadcast, only their rows are
+    sorted and shuffled.
+    """
+    repeated, size = materialize_counted(df.groupBy(*key).count().where("count > 1").drop("count"))
+    if size > MAX_BROADCAST_ROWS:
+        return first_per_key(df, key, order)
+    single, several = (df.join(F.broadcast(repeated), list(key), how) for how in ("left_anti", "left_semi"))
+    return single.unionByName(first_per_key(several, key, order))
+
+
 def lookup(facts: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on one key to a table that was just aggregated by that key.
 

@@ -23,8 +23,7 @@ def shuffled_copies(rows: DataFrame, features: Sequence[str], seed: int) -> Data
     placed = with_rank(twice, "place", ["role"], [F.xxhash64(F.lit(seed), "role", "row_pos"), "row_pos"])
     pairs = placed.groupBy("place").pivot("role", ["own", "donor"]).agg(F.first("row"))
     names = array_of(map(text_literal, [UNSHUFFLED, *features]), "string")
-    mixed = [
-        f"IF(copy_no = {i}, donor.{name}, own.{name}) AS {name}" for i, name in enumerate(map(quoted, features), start=1)
-    ]
+    numbered = enumerate(map(quoted, features), start=1)
+    mixed = [f"IF(copy_no = {number}, donor.{name}, own.{name}) AS {name}" for number, name in numbered]
     copies = pairs.selectExpr("own", "donor", f"posexplode({names}) AS (copy_no, shuffled)")
     return copies.selectExpr("shuffled", f"own.{LABEL}", *mixed)

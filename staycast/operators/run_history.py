@@ -104,7 +104,8 @@ def last_champions(scored_runs: DataFrame) -> DataFrame:
     contests = scored_runs.where("f1_score_test IS NOT NULL").withColumn("turn", F.struct("ended_at", "run_id"))
     installed = contests.where("job_kind = 'training'").groupBy("model_name").agg(F.max("turn").alias("last_install"))
     last_era = lookup(contests, installed, ["model_name"], "left").where("last_install IS NULL OR turn >= last_install")
-    return first_per_key(last_era, ["model_name"], [F.desc("f1_score_test"), F.asc("turn")]).select("model_name", "run_id")
+    first_best = first_per_key(last_era, ["model_name"], [F.desc("f1_score_test"), F.asc("turn")])
+    return first_best.select("model_name", "run_id")
 
 
 def registered_champions(versions: DataFrame) -> DataFrame:

@@ -6,7 +6,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.operators.cuts import cut_conditions
+from staycast.operators.cuts import AT_END, AT_START, Cut, find_cuts
 from staycast.operators.ordering import TotalOrder
 from staycast.schemas import KEY, SLICES
 
@@ -34,29 +34,30 @@ class ArrivalSplit:
         Each row is compared with the two rows at the cuts, so the table is neither sorted nor shuffled. Only a cut
         between rows of the same id and time takes the longer way through their positions.
         """
-        if self._before_cuts is None:
+        if self._cuts is None:
             return self.numbered_rows(*slices).drop("row_pos")
-        return _with_slice(self._bookings, self._before_cuts, slices)
+        return _with_slice(self._bookings, self._cuts, slices)
 
     def numbered_rows(self, *slices: str) -> DataFrame:
         """Like ``rows``, adding ``row_pos``: the row's place in the whole order, from 0."""
         places = [SLICES.index(name) for name in slices or SLICES]
         numbered = self._order.numbered("row_pos", self._edges[min(places)], self._edges[max(places) + 1])
-        return _with_slice(numbered, [f"(row_pos < {cut}L)" for cut in self._edges[1:3]], slices)
+        cuts = [Cut(f"row_pos < {edge}L", f"row_pos >= {edge}L") for edge in self._edges[1:3]]
+        return _with_slice(numbered, cuts, slices)
 
     @cached_property
-    def _before_cuts(self) -> list[str] | None:
-        return cut_conditions(self._bookings, ARRIVAL_ORDER, self._size, self._edges[1:3])
+    def _cuts(self) -> list[Cut] | None:
+        return find_cuts(self._bookings, ARRIVAL_ORDER, self._size, self._edges[1:3])
 
     @cached_property
     def _order(self) -> TotalOrder:
         return TotalOrder(self._bookings, ARRIVAL_ORDER, self._size)
 
 
-def _with_slice(df: DataFrame, before_cuts: list[str], slices: tuple[str, ...]) -> DataFrame:
-    before_val, before_test = before_cuts
-    conditions = {"train": before_val, "val": f"NOT {before_val} AND {before_test}", "test": f"NOT {before_test}"}
-    if slices:
-        df = df.where(" OR ".join(conditions[name] for name in slices))
-    by_cuts = F.expr(f"CASE WHEN {before_val} THEN 'train' WHEN {before_test} THEN 'val' ELSE 'test' END")
-    return df.withColumn("slice", F.lit(slices[0]) if len(slices) == 1 else by_cuts)
+def _with_slice(df: DataFrame, cuts: list[Cut], slices: tuple[str, ...]) -> DataFrame:
+    val_start, test_start = cuts
+    by_cuts = F.expr(f"CASE WHEN {val_start.before} THEN 'train' WHEN {test_start.before} THEN 'val' ELSE 'test' END")
+    edges, places = [AT_START, *cuts, AT_END], {SLICES.index(name) for name in slices or SLICES}
+    spanned = df.where(f"{edges[min(places)].onward} AND {edges[max(places) + 1].before}")
+    rows = spanned.withColumn("slice", F.lit(slices[0]) if len(places) == 1 else by_cuts)
+    return rows.where("slice != 'val'") if set(slices) == {"train", "test"} else rows

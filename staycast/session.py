@@ -18,11 +18,18 @@ MAX_CONCURRENT_ACTIONS = 8
 # a task write all slices at once instead of sorting its rows by slice.
 WIDE_TABLE_SETTINGS = {"spark.sql.codegen.hugeMethodLimit": "8000", "spark.sql.maxConcurrentOutputFileWriters": "4"}
 
+# Batch work wants throughput rather than short pauses, and much generated code needs room to stay compiled. On a
+# cluster, JVM options are left to its administrators.
+_LOCAL_JVM_OPTIONS = (
+    "-XX:+UseParallelGC -XX:ReservedCodeCacheSize=512m -XX:+IgnoreUnrecognizedVMOptions -XX:+UseTransparentHugePages"
+)
+
 SESSION_DEFAULTS = {
     **WIDE_TABLE_SETTINGS,
     "spark.serializer": "org.apache.spark.serializer.KryoSerializer",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
@@ -32,8 +39,12 @@ SESSION_DEFAULTS = {
 
 def build_session(master: str | None = None, conf: Mapping[str, str] | None = None) -> SparkSession:
     """Start or reuse a session with settings that suit these jobs. The jobs also run on any other session."""
-    builder = SparkSession.builder.appName("staycast").config(map={**SESSION_DEFAULTS, **(conf or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    builder = SparkSession.builder.appName("staycast").config(map=SESSION_DEFAULTS)
+    if master:
+        builder = builder.master(master)
+        if master.startswith("local"):
+            builder = builder.config("spark.driver.extraJavaOptions", _LOCAL_JVM_OPTIONS)
+    return builder.config(map=dict(conf or {})).getOrCreate()
 
 
 def tune_for_wide_tables(spark: SparkSession) -> None:

@@ -6,8 +6,7 @@ import uuid
 from typing import Any
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, Observation, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
@@ -41,18 +40,20 @@ def scratch_folder(spark: SparkSession) -> str:
     return folder
 
 
-def materialize(df: DataFrame) -> DataFrame:
+def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage. The copy lies on shared storage and outlives any executor."""
     path = f"{scratch_folder(df.sparkSession)}/rows"
-    df.write.parquet(path)
+    df.write.parquet(path, partitionBy=partition_by)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
 def materialize_counted(df: DataFrame, condition: str = "true") -> tuple[DataFrame, int]:
-    """Like ``materialize``, counting the rows that meet a condition while they are written."""
-    written = Observation()
-    rows = materialize(df.observe(written, F.expr(f"count_if({condition}) AS rows")))
-    return rows, written.get["rows"]
+    """Like ``materialize``, with the number of stored rows that meet a condition.
+
+    An ``Observation`` would spare the count, but in Spark 4.1 it leaves the session unable to apply MLlib models.
+    """
+    rows = materialize(df)
+    return rows, rows.where(condition).count()
 
 
 def folder_name(text: str) -> str:

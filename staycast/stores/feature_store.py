@@ -92,7 +92,8 @@ class FeatureStore:
     def groups(self, version: int = DEFAULT_VERSION) -> list[FeatureGroup]:
         """All groups that have the version, found from the store alone."""
         names = map(unquote, storage.list_names(self.workspace.spark, self.workspace.path(_FOLDER)))
-        return [self.get(name, version) for name in names if self.workspace.has_document(_definition_path(name, version))]
+        defined = [name for name in names if self.workspace.has_document(_definition_path(name, version))]
+        return [self.get(name, version) for name in defined]
 
     def _group(self, name: str, version: int, definition: Mapping) -> FeatureGroup:
         table = KeyedTable(

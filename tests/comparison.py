@@ -49,7 +49,8 @@ def assert_same_rows(actual: pa.Table, expected: pa.Table) -> None:
     exact_first = sorted(actual.column_names, key=lambda name: pa.types.is_floating(actual[name].type))
     for got, wanted in zip(_sorted_rows(actual, exact_first), _sorted_rows(expected, exact_first), strict=True):
         if got != wanted:
-            differences = {name: pair for name, *pair in zip(exact_first, got, wanted, strict=True) if not _close(*pair)}
+            cells = zip(exact_first, got, wanted, strict=True)
+            differences = {name: pair for name, *pair in cells if not _close(*pair)}
             assert not differences, f"Row {got[:4]} differs in {differences}"
 
 

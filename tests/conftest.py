@@ -14,7 +14,7 @@ from tests import made_up_tables
 @pytest.fixture(scope="session")
 def spark() -> Iterator[SparkSession]:
     # On tiny tables the JVM's optimising compiler costs more time than it saves.
-    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m")
+    os.environ.setdefault("SPARK_SUBMIT_OPTS", "-XX:TieredStopAtLevel=1")
     session = build_session("local[*]", {"spark.sql.shuffle.partitions": "8", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     # A zone with daylight saving time shows up any result that depends on the session's zone.
@@ -63,3 +63,12 @@ def many_ranges(spark) -> Iterator[None]:
     """Make even a few rows take the route of a table that is too large for one task."""
     with session_settings(spark, {MIN_RANGE_ROWS_SETTING: "5"}):
         yield
+
+
+@pytest.fixture
+def plan_of(capsys):
+    def explain(df) -> str:
+        df.explain("formatted")
+        return capsys.readouterr().out
+
+    return explain

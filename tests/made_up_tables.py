@@ -118,7 +118,8 @@ def _bookings(draw: random.Random) -> list[dict]:
 
 
 def _booking_lines() -> list[tuple]:
-    numbers = ["2.0", "1e3", "+7", "-0", ".5", "5.", "1.5", "12e-1", "120e-1", "1e999", "0x1F", "١٢", "1d", "NaN", "Infinity"]
+    numbers = ["2.0", "1e3", "+7", "-0", ".5", "5.", "1.5", "12e-1", "120e-1", "1e999", "0x1F", "١٢", "1d"]
+    numbers += ["NaN", "Infinity", "+", "-", ".", "1-", "+-1", "1.2.3", "007", "9" * 400]
     numbers += ["9007199254740993", "9007199254740993.0", str(LONG_MAX), str(LONG_MAX + 1), " 4 ", "\t4", "NA", ""]
     files = {
         "numbers.csv": ["BookingID,Adults,Children", *(f"{i},{text},{text}" for i, text in enumerate(numbers))],
@@ -206,7 +207,11 @@ def _run_metrics(draw: random.Random) -> list[tuple]:
 
 def _run_params() -> list[tuple]:
     logged = {
-        "run1": {"rfe_selected": "['a', 'b', 'a']", "feature_importance_selected": "['c', 'b', 'cut", "n_features": "2"},
+        "run1": {
+            "rfe_selected": "['a', 'b', 'a']",
+            "feature_importance_selected": "['c', 'b', 'cut",
+            "n_features": "2",
+        },
         "run2": {"mutual_info_selected": "['', 'A', 'a']", "n_features": "2\n"},
         "run3": {"rfe_selected": "[]", "n_features": "0", "a": "1", "a!": "None", "B": "x=y"},
         "run4": {"begin": " 2016-01-01 14:00:00 ", "end": "2016-01-13 14:00:00"},
@@ -255,7 +260,7 @@ def _feature_columns() -> list[tuple]:
         "../nothing here": ["roomnumber"],
     }
     descriptions = [None, 'the "né" column\'s note', ""]
-    return [(group, i // 2, name, descriptions[i % 3]) for group, names in groups.items() for i, name in enumerate(names)]
+    return [(group, i // 2, name, descriptions[i % 3]) for group in groups for i, name in enumerate(groups[group])]
 
 
 def _quality_rules() -> list[dict]:
@@ -300,7 +305,9 @@ def _quality_rules() -> list[dict]:
 
 def write_hostile_tables(folder: Path) -> str:
     draw = random.Random(0)
-    outcomes = [(draw.randrange(70), draw.choice([0, 1, 1, 2, None]), day(draw.choice([10, 45, 55.5]))) for _ in range(150)]
+    outcomes = [
+        (draw.randrange(70), draw.choice([0, 1, 1, 2, None]), day(draw.choice([10, 45, 55.5]))) for _ in range(150)
+    ]
     return write_tables(
         folder,
         bookings=_bookings(draw),

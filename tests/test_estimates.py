@@ -56,8 +56,8 @@ def test_the_approximate_distance_holds_for_ties_and_values_beyond_the_baseline(
 
     assert len(found) == len(periods)
     for row in found:
-        points = np.concatenate([baseline, periods[row.period]])
-        shares = [np.searchsorted(np.sort(each), points, "right") / len(each) for each in (baseline, periods[row.period])]
+        samples = [baseline, periods[row.period]]
+        shares = [np.searchsorted(np.sort(each), np.concatenate(samples), "right") / len(each) for each in samples]
         assert row.ks_distance == pytest.approx(np.abs(shares[0] - shares[1]).max(), abs=0.01)
 
 
@@ -83,8 +83,8 @@ def test_the_approximate_area_holds_for_crowded_scores(spark):
 
 def test_monthly_areas_are_close_to_the_exact_ones(spark, hostile_dir):
     month = "date_trunc('month', scored_at)::DATE AS month"
-    scored = run_sql(hostile_dir, f"SELECT *, {month} FROM @labeled_predictions WHERE score BETWEEN 0 AND 1").to_pandas()
-    groups = dict(list(scored.groupby(["version_id", "month"])))
+    scored = run_sql(hostile_dir, f"SELECT *, {month} FROM @labeled_predictions WHERE score BETWEEN 0 AND 1")
+    groups = dict(list(scored.to_pandas().groupby(["version_id", "month"])))
 
     found = roc_auc_approx(spark, hostile_dir).collect()
 

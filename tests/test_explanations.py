@@ -7,8 +7,12 @@ import pandas as pd
 import pytest
 
 from staycast.jobs import explanation, serving
+from staycast.models.classifier import Classifier, LinearModel
+from staycast.models.ensemble import TreeEnsemble
+from staycast.models.shapley import with_contributions
 from staycast.operators.permutation import shuffled_copies
 from staycast.schemas import MODEL_FEATURES
+from staycast.sources.tables import small_table
 from tests.comparison import run_sql
 from tests.made_up_tables import learnable_bookings, write_tables
 
@@ -53,6 +57,34 @@ def test_contributions_equal_the_sum_over_all_coalitions(spark, request, tables)
         np.testing.assert_allclose(found.drop(columns="bookingid").loc[row.row_pos], expected, atol=1e-12)
 
 
+def test_a_boosted_path_through_every_feature_is_explained_in_log_odds(spark):
+    draw = np.random.default_rng(0)
+    chain = {2**depth: name for depth, name in enumerate([*FEATURES, FEATURES[0]])}
+    numbers = [1, *(2 * node_no + side for node_no in chain for side in (0, 1))]
+    tree = pd.DataFrame({"node_no": numbers, "feature": map(chain.get, numbers), "threshold": 1.0, "gain": 0.0})
+    tree = tree.assign(train_rows=draw.integers(0, 9, len(tree)), cancel_share=draw.normal(size=len(tree)))
+    twice = pd.concat(tree.assign(tree_id=tree_id, value=tree.cancel_share) for tree_id in (0, 1))
+    nodes = {(node["tree_id"], node["node_no"]): node for node in twice.to_dict("records")}
+    rows = spark.createDataFrame(pd.DataFrame(draw.normal(size=(4, len(FEATURES))), columns=FEATURES))
+
+    found = with_contributions(rows, TreeEnsemble.of(FEATURES, twice, boosted=True)).toPandas()
+
+    for _, row in found.iterrows():
+        game = 2 * coalition_values(nodes, row, tree_id=0)
+        expected = [game[0], game[-1], *(shapley_value(game, player) for player in range(len(FEATURES)))]
+        np.testing.assert_allclose(row[["base_value", "log_odds", *SHAP_COLUMNS]], expected, atol=1e-12)
+
+
+def test_a_linear_model_is_explained_from_the_training_means(spark, workspace):
+    inputs = dict.fromkeys(["a", "b"], "bigint")
+    classifier = Classifier("logistic_regression", {}, inputs, LinearModel(9.0, {"a": 0.5, "b": -2.0}))
+    train, rows = (small_table(spark, values, "a long, b long") for values in ([(0, 1), (4, 1)], [(0, 1), (8, 4)]))
+
+    ranking = explanation.explain(workspace, classifier, train, rows).orderBy("feature_rank")
+
+    assert ranking.collect() == [("b", 3.0, -6.0, 0.0, 1), ("a", 2.0, -1.0, 3.0, 2)]
+
+
 def test_importances_sum_up_the_contributions(spark, hostile_dir):
     parts = explanation.shapley_values(spark, hostile_dir).toPandas()[SHAP_COLUMNS]
     found = explanation.shapley_importances(spark, hostile_dir).toPandas().set_index("feature").loc[FEATURES]

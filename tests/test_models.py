@@ -10,16 +10,18 @@ from staycast.jobs import serving, training
 from staycast.jobs.explanation import explain_production_model
 from staycast.jobs.runs import run_leaderboard
 from staycast.models import adaboost, lifecycle, tuning
-from staycast.models.classifier import Classifier
+from staycast.models.classifier import Classifier, LinearModel
 from staycast.models.fitting import fit
 from staycast.models.settings import resolve, salvage
 from staycast.models.training_set import training_set
+from staycast.operators.features import prepare
 from staycast.schemas import MODEL_FEATURES
+from staycast.sources.storage import list_names
 from staycast.sources.tables import read_table, small_table
 from staycast.sources.workspace import Workspace
 from staycast.stores.registry import ModelRegistry
 from tests.comparison import area_under_curve, run_sql
-from tests.made_up_tables import day, learnable_bookings, write_tables
+from tests.made_up_tables import booking, bookings_table, day, learnable_bookings, write_tables
 
 FEATURES = list(MODEL_FEATURES)
 
@@ -45,6 +47,17 @@ def probabilities(classifier: Classifier, rows) -> list[float]:
     return [row.probability for row in classifier.score(rows).select("probability").collect()]
 
 
+def assert_is_a_good_model(classifier: Classifier, predictions: pd.DataFrame, val) -> None:
+    """The predictions are this model's, and it ranks unseen rows well.
+
+    The validation slice is too small to judge by: on it, even the rule that made the labels has an area of only 0.92.
+    """
+    assert list(predictions.sort_values("row_pos").probability) == probabilities(classifier, val.orderBy("row_pos"))
+    unseen = prepare(bookings_table(val.sparkSession, learnable_bookings(3000, seed=2)), ["canceled"])
+    scored = classifier.score(unseen).select("canceled", "probability").toPandas()
+    assert area_under_curve(scored.canceled, scored.probability) > 0.9
+
+
 def test_settings_are_checked_by_name_and_value():
     assert resolve("random_forest", {"max_depth": None, "max_features": 0.5})["max_depth"] == 30
     for family, given in (("oracle", {}), ("adaboost", {"max_depth": 2}), ("gradient_boosting", {"subsample": 1.5})):
@@ -54,6 +67,20 @@ def test_settings_are_checked_by_name_and_value():
     assert salvage("logistic_regression", logged) == {"penalty": "l1", "C": 1.0, "max_iter": 100}
 
 
+def test_settings_written_for_an_estimator_class_are_understood():
+    spelled_out = {"ccp_alpha": 0.0, "class_weight": None, "max_samples": None, "n_jobs": -1, "random_state": None}
+    assert resolve("RandomForestClassifier", spelled_out) == resolve("random_forest")
+    assert resolve("LogisticRegression", {"solver": "saga", "random_state": 1}) == resolve("logistic_regression")
+    with pytest.raises(ValueError, match="does not offer ccp_alpha"):
+        resolve("RandomForestClassifier", {"ccp_alpha": 0.1})
+
+
+def test_balanced_class_weights_give_both_labels_the_same_say(bench):
+    settings = {"n_estimators": 1, "max_depth": 1, "bootstrap": False, "class_weight": "balanced"}
+    assert bench.train.positives / bench.train.size < 0.45
+    assert fit("RandomForestClassifier", bench.train, settings).model.nodes.value[0] == pytest.approx(0.5)
+
+
 @pytest.mark.parametrize(
     ("family", "estimator"),
     [
@@ -81,17 +108,18 @@ def test_small_nodes_are_not_split(bench):
 
 @pytest.mark.parametrize(("labels", "expected"), [([], 0.0), ([0, 0], 0.0), ([1], 1.0)])
 def test_without_both_labels_a_model_is_constant(spark, workspace, labels, expected):
-    rows = small_table(spark, [(i, label, 1.0) for i, label in enumerate(labels)], "row_pos long, canceled long, x double")
+    rows = small_table(spark, enumerate(labels), "row_pos long, canceled long").selectExpr("*", "1D AS x")
     with training_set(rows, ["x"]) as train:
         fit("random_forest", train).save(workspace, "model")
     unseen = small_table(spark, [(5.0,), (None,)], "x double")
     assert probabilities(Classifier.load(workspace, "model"), unseen) == [expected, None]
 
 
-def test_the_production_model_learns_and_becomes_the_only_champion(spark, production, model_rows):
+def test_the_production_model_learns_and_becomes_the_only_champion(spark, bench, production, model_rows):
     workspace, predictions = production
     assert sorted(predictions.row_pos) == list(model_rows["val"].row_pos)
-    assert area_under_curve(predictions.canceled, predictions.probability) > 0.9
+    saved = lifecycle.SavedModel.load(workspace, lifecycle.PRODUCTION_DOCUMENT)
+    assert_is_a_good_model(saved.classifier, predictions, bench.val)
 
     champion = workspace.read_document(lifecycle.CHAMPION_DOCUMENT)
     assert champion["metrics"]["accuracy_val"] == pytest.approx((predictions.y_pred == predictions.canceled).mean())
@@ -123,9 +151,21 @@ def test_the_test_slice_is_scored_by_the_stored_model(spark, learnable_dir, prod
     assert spark.read.csv(workspace.path("served/rows_csv"), header=True).count() == len(scored)
 
 
+def test_serving_supplies_indicators_and_works_without_labels(spark, workspace):
+    inputs = {"arrivaltimeofday_evening": "double"}
+    classifier = Classifier("logistic_regression", {}, inputs, LinearModel(-1.0, dict.fromkeys(inputs, 2.0)))
+    rows = prepare(bookings_table(spark, [booking(1, arrivalhour=19.0), booking(2), booking(3, arrivalhour=None)]))
+
+    scored = serving.serve(workspace, classifier, rows)
+
+    assert dict(scored.select("bookingid", "y_pred").collect()) == {1: 1, 2: 0, 3: 0}
+    assert not workspace.has_document("served/metrics.json")
+
+
 def test_reports_on_the_production_model(spark, learnable_dir, production):
     workspace, predictions = production
-    fit_by_slice = {row.slice: row for row in serving.production_fit_metrics(spark, learnable_dir, workspace.root).collect()}
+    fit_metrics = serving.production_fit_metrics(spark, learnable_dir, workspace.root)
+    fit_by_slice = {row.slice: row for row in fit_metrics.collect()}
     assert fit_by_slice["val"].auc == pytest.approx(area_under_curve(predictions.canceled, predictions.probability))
     assert fit_by_slice["train"].log_loss < fit_by_slice["val"].log_loss
 
@@ -133,9 +173,10 @@ def test_reports_on_the_production_model(spark, learnable_dir, production):
     assert {row.feature for row in leading} == {"bookingtoarrivaldays", "confirmationtoarrivaldays", "specialrequests"}
 
 
-def test_boosted_trees_learn(spark, learnable_dir):
-    predictions = training.train_boosted_trees(spark, learnable_dir, settings={"n_estimators": 8}).toPandas()
-    assert area_under_curve(predictions.canceled, predictions.probability) > 0.9
+def test_boosted_trees_learn(spark, learnable_dir, bench, workspace):
+    predictions = training.train_boosted_trees(spark, learnable_dir, workspace.root, {"n_estimators": 8}).toPandas()
+    (run_id,) = list_names(spark, workspace.path("models"))
+    assert_is_a_good_model(Classifier.load(workspace, f"models/{run_id}"), predictions, bench.val)
 
 
 def test_logistic_coefficients_reach_the_minimum_that_newtons_method_finds(spark, learnable_dir, model_rows):
@@ -158,15 +199,18 @@ def test_replaying_the_stumps_gives_their_errors(spark, learnable_dir, model_row
     stumps = training.train_adaboost_stumps(spark, learnable_dir, n_estimators=40).orderBy("round_no").collect()
     train, val = model_rows["train"], model_rows["val"]
 
+    def predicted(stump, rows: pd.DataFrame) -> np.ndarray:
+        return np.where(rows[stump.feature] <= stump.threshold, stump.left_class, stump.right_class)
+
     assert len(stumps) == 40
     weights, score = np.ones(len(train)), np.zeros(len(val))
     for stump in stumps:
-        wrong = np.where(train[stump.feature] <= stump.threshold, stump.left_class, stump.right_class) != train.canceled
+        wrong = predicted(stump, train) != train.canceled
         error = weights[wrong].sum() / weights.sum()
         assert error < 0.5
         assert (stump.weighted_error, stump.stump_weight) == pytest.approx((error, np.log(1 / error - 1)), abs=1e-9)
         weights[wrong] *= np.exp(stump.stump_weight)
-        score += stump.stump_weight * np.where(val[stump.feature] <= stump.threshold, stump.left_class, stump.right_class)
+        score += stump.stump_weight * predicted(stump, val)
     assert area_under_curve(val.canceled, score) > 0.9
 
 

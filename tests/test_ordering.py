@@ -4,7 +4,7 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from staycast.operators.cuts import cut_conditions
+from staycast.operators.cuts import find_cuts
 from staycast.operators.ordering import OrderedGroups
 from staycast.operators.split import ArrivalSplit
 from staycast.sources.tables import small_table
@@ -16,7 +16,8 @@ def test_running_aggregates_carry_over_range_borders(spark, many_ranges):
     rows = [(draw.choice(["hot", "hot", None, f"g{i % 40}"]), i, draw.choice([None, *range(9)])) for i in range(400)]
     df = small_table(spark, rows, "name string, place int, amount bigint")
 
-    found = OrderedGroups(df, ["name"], [-F.col("place")]).with_earlier({"total": "amount"}, {"top": "amount"}).collect()
+    backwards = OrderedGroups(df, ["name"], [-F.col("place")])
+    found = backwards.with_earlier({"total": "amount"}, {"top": "amount"}).collect()
 
     assert len(found) == len(rows)
     for row in found:
@@ -34,25 +35,37 @@ def test_a_hot_group_is_spread_over_tasks(spark, many_ranges):
     assert largest_task <= 1.5 * 4000 / spark.sparkContext.defaultParallelism
 
 
-def test_cut_conditions_select_exactly_the_rows_before_each_position(spark):
+def test_cuts_select_exactly_the_rows_on_either_side_of_each_position(spark):
     hours = [None, NAN, -INF, INF, -0.0, 0.0, 1.5]
     rows = [([1, 2, None][i % 3], hours[i % 7], LONG_MAX - i) for i in range(3000)]
     df = small_table(spark, rows, "month bigint, hour double, id bigint")
     positions = [0, 1, 150, 950, 1999, 2900, 2999, 3000]
 
-    conditions = cut_conditions(df, df.columns, len(rows), positions)
+    cuts = find_cuts(df, df.columns, len(rows), positions)
 
     def missing_last(value):
         return (1, 0) if value is None or value != value else (0, value)
 
     ordered = [row[2] for row in sorted(rows, key=lambda row: [missing_last(value) for value in row])]
-    before = df.selectExpr(*(f"collect_set(IF({condition}, id, NULL))" for condition in conditions)).first()
+    before = df.selectExpr(*(f"collect_set(IF({cut.before}, id, NULL))" for cut in cuts)).first()
+    onward = df.selectExpr(*(f"collect_set(IF({cut.onward}, id, NULL))" for cut in cuts)).first()
     assert [set(ids) for ids in before] == [set(ordered[:position]) for position in positions]
+    assert [set(ids) for ids in onward] == [set(ordered[position:]) for position in positions]
+
+
+def test_a_missing_value_close_to_a_cut_sorts_last(spark):
+    rows = [(day, None if hour == 9 else float(hour)) for day in range(100) for hour in range(10)]
+    df = small_table(spark, rows, "day bigint, hour double")
+    positions = [305, 309, 800]
+
+    cuts = find_cuts(df, df.columns, len(rows), positions)
+
+    assert list(df.selectExpr(*(f"count_if({cut.before})" for cut in cuts)).first()) == positions
 
 
 def test_there_is_no_condition_for_a_cut_between_equal_keys(spark):
     df = small_table(spark, [(1,), (2,), (2,), (3,)], "id bigint")
-    assert cut_conditions(df, ["id"], 4, [2]) is None
+    assert find_cuts(df, ["id"], 4, [2]) is None
 
 
 @pytest.mark.parametrize(
@@ -72,6 +85,11 @@ def test_slices_agree_with_positions_whatever_the_layout(spark, many_ranges):
     assert sorted(by_cuts.collect()) == sorted((row.bookingid, row.slice) for row in numbered)
 
 
+def test_the_outer_slices_can_be_had_without_the_middle_one(spark):
+    rows = ArrivalSplit(bookings_table(spark, learnable_bookings(20))).rows("test", "train")
+    assert Counter(row.slice for row in rows.select("slice").collect()) == {"train": 16, "test": 2}
+
+
 def test_copies_of_one_row_are_numbered_by_many_tasks(spark, many_ranges):
     numbered = ArrivalSplit(bookings_table(spark, [booking(1)] * 800)).numbered_rows()
     rows = numbered.select("row_pos", F.spark_partition_id().alias("task")).collect()

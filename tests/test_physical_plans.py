@@ -15,20 +15,12 @@ from staycast.session import session_settings
 from staycast.sources.tables import read_table
 
 
-@pytest.fixture
-def plan_of(capsys):
-    def explain(df) -> str:
-        df.explain("formatted")
-        return capsys.readouterr().out
-
-    return explain
-
-
-def test_a_prepared_slice_is_a_filtered_scan(spark, sample_dir, plan_of):
-    plan = plan_of(prepare(booking_split(spark, sample_dir).rows("train")).select("totalstaydays"))
+@pytest.mark.parametrize(("name", "comparison"), [("train", "LessThanOrEqual"), ("test", "GreaterThanOrEqual")])
+def test_a_prepared_slice_is_a_filtered_scan(spark, sample_dir, plan_of, name, comparison):
+    plan = plan_of(prepare(booking_split(spark, sample_dir).rows(name)).select("totalstaydays"))
 
     assert "Exchange" not in plan and "Python" not in plan
-    assert re.search(r"PushedFilters: .*LessThan\(arrivalmonth", plan)
+    assert re.search(rf"PushedFilters: .*{comparison}\(arrivalmonth", plan)
     assert re.search(r"ReadSchema: (.*)", plan)[1].count(":") == 6
 
 

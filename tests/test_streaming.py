@@ -30,16 +30,17 @@ def test_a_copy_counts_once_however_late_it_comes(spark, workspace):
 
 def test_an_outcome_may_arrive_before_its_prediction(spark, workspace):
     predictions, outcomes = Feed(workspace, "prediction_log"), Feed(workspace, "booking_outcomes")
-    query = queries.match_outcomes(predictions.read(), outcomes.read(), workspace)
+    query = queries.match_outcomes(predictions.read(), outcomes.read(), workspace, hot_bookings={7: 2})
     reports = [(7, 1, day(number)) for number in (-1, 0, 45, 45.001)]
 
     deliver(outcomes, "first", reports)
     catch_up(spark, query.writer, state_partitions=2)
     deliver(outcomes, "again", reports)
-    deliver(predictions, "late", [(1, 7, 3, day(0), 1, 0.9)] * 2)
-    catch_up(spark, query.writer)
+    deliver(predictions, "late", [(prediction_id, 7, 3, day(0), 1, 0.9) for prediction_id in range(6)] * 2)
+    restarted_with_other_salts = queries.match_outcomes(predictions.read(), outcomes.read(), workspace, salts=50)
+    catch_up(spark, restarted_with_other_salts.writer)
 
-    assert sorted(row.reported_at for row in query.read().collect()) == [day(0), day(45)]
+    assert sorted(row.reported_at for row in query.read().collect()) == [day(0)] * 6 + [day(45)] * 6
 
 
 @pytest.mark.parametrize("job", [jobs.stream_booking_files, jobs.stream_feature_statistics])

@@ -3,6 +3,9 @@
 import json
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from typing import Any
 from urllib.parse import quote
 
@@ -13,6 +16,8 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 # A table counts as written once its marker exists, and replacing a table replaces all its partitions.
 WRITE_OPTIONS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true", "partitionOverwriteMode": "static"}
 
+_FOLDERS_IN_SCOPE: ContextVar[list[str]] = ContextVar("scratch_folders")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may do without the setting."""
@@ -32,14 +37,30 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 
 
 def scratch_folder(spark: SparkSession) -> str:
-    """Create a folder for intermediate results, which is removed when the application ends."""
+    """Create a folder for intermediate results. It lasts as long as the ``scratch_scope``, or else the application."""
     folder = fresh_folder(spark, "scratch")
     file_system, path = _locate(spark, folder)
     file_system.mkdirs(path)
     file_system.deleteOnExit(path)
+    _FOLDERS_IN_SCOPE.get([]).append(folder)
     return folder
 
 
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """At the end of the block, remove the scratch folders that it created. Nothing may read them afterwards."""
+    created: list[str] = []
+    token = _FOLDERS_IN_SCOPE.set(created)
+    try:
+        yield
+    finally:
+        _FOLDERS_IN_SCOPE.reset(token)
+        for folder in created:
+            file_system, path = _locate(spark, folder)
+            file_system.delete(path, True)
+            file_system.cancelDeleteOnExit(path)
+
+
 def materialize(df: DataFrame, partition_by: str | None = None) -> DataFrame:
     """Compute rows once and cut their lineage. The copy lies on shared storage and outlives any executor."""
     path = f"{scratch_folder(df.sparkSession)}/rows"

@@ -82,6 +82,17 @@ def folder_name(text: str) -> str:
     return quote(text, safe="").replace(".", "%2E")
 
 
+def qualified(spark: SparkSession, location: str) -> str:
+    """A location with its file system spelled out, so that it means the same on every machine."""
+    file_system, path = _locate(spark, str(location))
+    return file_system.makeQualified(path).toString()
+
+
+def make_folder(spark: SparkSession, location: str) -> None:
+    file_system, path = _locate(spark, location)
+    file_system.mkdirs(path)
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)

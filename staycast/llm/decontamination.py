@@ -79,7 +79,8 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch =
     suspects = texts.join(join_side(candidates.select("doc_id"), candidates.count()), "doc_id", "left_semi")
     margin = F.ceil(F.col("item_words") / 4).cast("int")
     first = F.greatest(F.col("start") - margin, F.lit(0))
-    weight = F.aggregate(F.array_except("shingles", shingles("passage", search.shingle_words)), F.lit(0.0), _add_weight)
+    absent = F.array_except("shingles", shingles("passage", search.shingle_words, F.col("item_words")))
+    weight = F.aggregate(absent, F.lit(0.0), lambda total, shingle: total + F.element_at("weights", shingle))
     return (
         candidates.join(suspects.select("doc_id", folded_words("text").alias("words")).hint("merge"), "doc_id")
         .withColumn("passage", F.slice("words", first + 1, F.col("item_words") + 2 * margin))
@@ -184,7 +185,3 @@ def _weighted_shingles(items: DataFrame, shingle_words: int) -> DataFrame:
             "aggregate(entries.weight, 0D, (total, weight) -> total + weight) AS total_weight",
         )
     )
-
-
-def _add_weight(total: Column, shingle: Column) -> Column:
-    return total + F.element_at("weights", shingle)

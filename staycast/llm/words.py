@@ -13,8 +13,8 @@ def verbatim_words(text: Column | str) -> Column:
 
 
 def folded_words(text: Column | str) -> Column:
-    """Runs of letters and digits, without regard to case. Going through upper case makes ``ß`` equal ``SS``."""
-    return F.array_remove(F.split(F.lower(F.upper(text)), r"[^\p{L}\p{M}\p{N}]+"), "")
+    """Runs of letters and digits, in lower case and with ``ß`` as ``ss``, which is what capitals make of it."""
+    return F.array_remove(F.split(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), r"[^\p{L}\p{M}\p{N}]+"), "")
 
 
 def positions(count: Column, step: int = 1) -> Column:
@@ -22,10 +22,17 @@ def positions(count: Column, step: int = 1) -> Column:
     return F.when(count > 0, F.sequence(F.lit(0), count - 1, F.lit(step))).otherwise(F.array().cast("array<int>"))
 
 
-def shingles(words: str, size: int) -> Column:
-    """The hashes of all runs of ``size`` words in the named array column, in order. Fewer words make one shingle."""
-    count = F.least(F.size(words), F.greatest(F.size(words) - size + 1, F.lit(1)))
-    return F.transform(positions(count), lambda i: F.xxhash64(*(F.get(words, i + shift) for shift in range(size))))
+def shingles(words: str, size: int, at_most: Column | None = None) -> Column:
+    """The hashes of all runs of ``size`` words in the named array column, in order. Fewer words make one shingle.
+
+    ``at_most`` can shorten the runs row by row.
+    """
+    length = F.lit(size) if at_most is None else F.least(F.lit(size), at_most)
+
+    def shingle(start: Column) -> Column:
+        return F.xxhash64(*(F.when(length > shift, F.get(words, start + shift)) for shift in range(size)))
+
+    return F.transform(positions(F.least(F.size(words), F.greatest(F.size(words) - length + 1, F.lit(1)))), shingle)
 
 
 def segments(values: str, length: int, step: int) -> Column:

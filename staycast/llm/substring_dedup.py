@@ -70,8 +70,8 @@ def cut_spans(docs: DataFrame, spans: DataFrame) -> DataFrame:
 def drop_repeated_passages(docs: DataFrame, window_words: int = 35) -> DataFrame:
     """The documents, with all their columns, without their ``repeated_spans``. One that loses every word is dropped."""
     cut = cut_spans(docs, repeated_spans(docs, window_words))
-    is_left = (F.col("n_removed") == 0) | (F.col("text") != "")
-    return cut.select(F.inline(F.when(is_left, F.array(F.col("row").withField("text", F.col("text"))))))
+    is_left = (F.col("n_removed") == 0) | (F.col("n_removed") < F.size(verbatim_words("row.text")))
+    return cut.where(is_left).select(F.col("row").withField("text", F.col("text")).alias("row")).select("row.*")
 
 
 def _anchor_words(window_words: int) -> int:

@@ -22,6 +22,8 @@ BLOCKS, BLOCK_BITS = 4, 16
 # Votes are counted in eight longs of eight one-byte counters each. That limits the words in a segment and a window.
 LANES, EVERY_BYTE = 8, 0x0101010101010101
 MAX_SEGMENT_WORDS, MAX_WINDOW_WORDS = 255, 112
+RUN_WORDS = 8
+SHORT_WORD_CHARS = 3
 
 # Rows of two numbers, which keeps the broadcast index below 300 MB.
 MAX_BROADCAST_INDEX_ROWS = 5_000_000
@@ -39,7 +41,7 @@ class LeakSearch:
     threshold: float = 0.75
     shingle_words: int = 5
     radius: int = 9
-    steps_per_window: int = 4
+    steps_per_window: int = 3
 
     def __post_init__(self):
         are_counts = min(self.shingle_words, self.steps_per_window) > 0
@@ -51,7 +53,8 @@ class LeakSearch:
 
     def window_words(self, item_words: int) -> int:
         sizes = range(1, MAX_WINDOW_WORDS + 1)
-        return max(size for size in sizes if size % self.step(size) == 0 and size + self.step(size) - 1 <= item_words)
+        fitting = (size for size in sizes if size % self.step(size) == 0 and size + self.step(size) <= item_words)
+        return max(fitting, default=1)
 
     def block_errors(self, block: int) -> list[int]:
         """The bit patterns by which a block may differ. If all blocks differ by more, the radius is exceeded."""
@@ -67,12 +70,14 @@ def benchmark_leaks(docs: DataFrame, benchmark: DataFrame, search: LeakSearch =
     Case and punctuation are ignored. ``similarity`` is the weighted share of the item's shingles in the best passage,
     which begins near the word ``start`` (the earliest of equally good ones). A shingle weighs less the more items have
     it, so shared instructions count little. Verbatim copies are always found, and edited ones if a window stays within
-    the radius. Texts that are null or have no words match nothing, on either side. Texts are read whole, rows with a
-    null or repeated id follow ``one_per_id``, and an empty table gives no rows.
+    the radius. Texts that are null or have no words match nothing, nor does an item that is one word of up to three
+    letters. Texts are read whole, rows with a null or repeated id follow ``one_per_id``, and an empty table gives no
+    rows.
     """
     texts = texts_by_id(docs)
     items = one_per_id(benchmark.select("item_id", "text"), "item_id")
-    items = store(items.select("item_id", folded_words("text").alias("words"))).where("size(words) > 0")
+    items = store(items.select("item_id", folded_words("text").alias("words")))
+    items = items.where(f"size(words) > 1 OR length(get(words, 0)) > {SHORT_WORD_CHARS}")
 
     near = near_windows(texts, items, search)
     candidates = store(near.selectExpr("doc_id", "item_id", "item_words", "start - offset AS start").distinct())
@@ -139,27 +144,49 @@ def window_fingerprints(rows: DataFrame, step_by_size: dict[int, int]) -> DataFr
     overlap, grid = max(step_by_size) - 1, max(step_by_size.values())
     advance = (MAX_SEGMENT_WORDS - overlap) // grid * grid
     shapes = _int_array([size << 8 | first for size, step in step_by_size.items() for first in range(0, advance, step)])
-    running_votes = f"""flatten(aggregate(segment, array(array_repeat({-(2**63)}L, {LANES})), (sums, word) -> concat(
-        sums, array(transform(element_at(sums, -1), (votes, lane) -> votes + (shiftright(word, lane) & {EVERY_BYTE})))
-    )))"""
 
     def majority(lane: int) -> Column:
         """Counters are raised so that exactly those with over half of the votes reach 64."""
-        votes = f"votes[(first + size) * {LANES} + {lane}] - votes[first * {LANES} + {lane}]"
+        votes = f"after[{lane}] - before[{lane}]"
         return F.expr(f"((({votes} + (63 - (size >> 1)) * {EVERY_BYTE}) >> 6) & {EVERY_BYTE}) << {lane}")
 
-    fingerprint = reduce(lambda left, right: left.bitwiseOR(right), map(majority, range(LANES)))
+    # Never being null keeps Spark from computing it again in a filter, which makes the code too long to be compiled.
+    fingerprint = F.coalesce(reduce(lambda left, right: left.bitwiseOR(right), map(majority, range(LANES))), F.lit(0))
     return (
-        rows.select(*keys, F.expr("transform(words, word -> xxhash64(word)) AS hashes"))
+        rows.select(*keys, F.transform("words", _feature).alias("hashes"))
         .select(*keys, F.posexplode(segments("hashes", advance + overlap, advance)).alias("number", "segment"))
-        .selectExpr(*keys, f"number * {advance} AS origin", f"{running_votes} AS votes")
+        .select(*keys, F.expr(f"number * {advance} AS origin"), _running_votes("segment").alias("votes"))
         .withColumn("shape", F.explode(shapes))
         .selectExpr(*keys, "origin", "votes", "shape >> 8 AS size", "shape & 255 AS first")
-        .where(f"(first + size) * {LANES} < coalesce(size(votes), 0)")
+        .where("first + size < coalesce(size(votes), 0)")
+        .withColumns({"before": F.expr("votes[first]"), "after": F.expr("votes[first + size]")})
         .select(*keys, "size", F.expr("origin + first AS start"), fingerprint.alias("fingerprint"))
     )
 
 
+def _feature(word: Column, place: Column) -> Column:
+    """Short words are so frequent that they would make unrelated windows alike, so they count with the next word."""
+    return F.xxhash64(word, F.when(F.length(word) <= SHORT_WORD_CHARS, F.get("words", place + 1)))
+
+
+def _running_votes(hashes: str) -> Column:
+    """The counters before each hash and after the last. Growing an array copies it, so it is grown in short runs."""
+
+    def add_hash(sums: Column, value: Column) -> Column:
+        def add_bits(votes: Column, lane: Column) -> Column:
+            return votes + F.call_function("shiftright", value, lane).bitwiseAND(EVERY_BYTE)
+
+        return F.array_append(sums, F.transform(F.element_at(sums, -1), add_bits))
+
+    def add_run(runs: Column, run: Column) -> Column:
+        sums = F.aggregate(run, F.slice(F.element_at(runs, -1), -1, 1), add_hash)
+        return F.array_append(runs, F.slice(sums, 2, RUN_WORDS))
+
+    # Starting from the least long leaves the highest counter all of its eight bits.
+    start = F.array(F.array(F.array_repeat(F.lit(-(2**63)), LANES))).cast("array<array<array<long>>>")
+    return F.flatten(F.aggregate(segments(hashes, RUN_WORDS, RUN_WORDS), start, add_run))
+
+
 def _block_keys(fingerprint: str) -> Column:
     """One join key per block: the window's size, the block's number and its bits."""
     bits = (f"({fingerprint} >> {block * BLOCK_BITS}) & {2**BLOCK_BITS - 1}" for block in range(BLOCKS))

@@ -8,7 +8,7 @@ number of bands follows from that floor and the wanted collision probability.
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.llm.license_notices import notice_rows
@@ -73,7 +73,7 @@ def find_licenses(docs: DataFrame, templates: DataFrame, scan: LicenseScan = Lic
     wordings = store(wordings.withColumn("template", F.monotonically_increasing_id()))
 
     pieces = _windows(wordings.drop("license"), scan.piece_shingles, 1)
-    is_full = F.size(F.array_distinct("window")) == scan.piece_shingles
+    is_full = F.size(F.array_distinct(F.array(*_shingles_of(pieces)))) == scan.piece_shingles
     keys = F.when(is_full, F.array("both")).otherwise(F.array("one", "two"))
     index = _bands(pieces, scan).select("template", F.explode(keys).alias("key"))
     candidates = store(
@@ -110,17 +110,29 @@ def _windows(rows: DataFrame, length: int, step: int) -> DataFrame:
     """A row per ``window`` of the shingles, until one reaches their end. Fewer than ``length`` make one window."""
     count = F.size("shingles")
     starts = positions(F.least(count, F.greatest(count - length + step, F.lit(1))), step)
-    return rows.withColumn("window", F.explode(F.transform(starts, lambda i: F.slice("shingles", i + 1, length))))
+
+    def window(start: Column) -> Column:
+        return F.struct(*(F.get("shingles", F.least(start + i, count - 1)).alias(f"s{i}") for i in range(length)))
+
+    return rows.withColumn("window", F.explode(F.transform(starts, window)))
+
+
+def _shingles_of(windows: DataFrame) -> list[Column]:
+    return [F.col("window")[name] for name in windows.schema["window"].dataType.names]
 
 
 def _bands(windows: DataFrame, scan: LicenseScan) -> DataFrame:
-    """A row per window and band, with the band's two least hashes ``one`` and ``two`` and a key for ``both``."""
-    shingle = [F.coalesce(F.get("window", i), F.get("window", 0), F.lit(0)) for i in range(scan.window_shingles)]
-    seeds = {"one": F.col("band"), "two": F.bitwise_not("band")}
+    """A row per window and band, with the band's two least hashes ``one`` and ``two`` and a key for ``both``.
+
+    The halves of a hash are independent, so swapping them gives the band's second order of the shingles.
+    """
+    hashes = {f"h{i}": F.xxhash64(value.bitwiseXOR(F.col("band"))) for i, value in enumerate(_shingles_of(windows))}
+    swapped = (F.expr(f"{name} << 32 | {name} >>> 32") for name in hashes)
     return (
         windows.withColumn("band", F.explode(F.lit(list(range(scan.bands)))))
-        .withColumns({name: F.least(*(F.xxhash64(seed, value) for value in shingle)) for name, seed in seeds.items()})
-        .withColumn("both", F.col("one").bitwiseXOR(F.col("two")))
+        .withColumns(hashes)
+        .withColumns({"one": F.least(*hashes), "two": F.least(*swapped)})
+        .withColumn("both", F.expr("one ^ two"))
     )
 
 

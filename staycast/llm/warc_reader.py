@@ -56,14 +56,15 @@ def read_index(spark: SparkSession, location: str, name_pattern: str = "*.wacz")
                 yield pa.RecordBatch.from_pylist([{"archive": archive, **row}], _LINES)
 
     fields = "url string, mime string, filename string, offset string, length string"
+    is_blank_or_comment = "line = '' OR startswith(line, '!') AND entry.offset IS NULL"
     problem = "if(position >= 0 AND length > 0, NULL, nvl(problem, 'no stored record for ' || line))"
     return (
         reader.load(location)
         .select("path")
         .mapInArrow(read, from_arrow_schema(_LINES))
         .withColumn("line", F.explode_outer(F.split("lines", "\n")))
-        .where("line IS NULL OR line RLIKE '^[^!\\\\s]'")
         .withColumn("entry", F.from_json(F.regexp_extract("line", r"^\S+ \S+ (.*)", 1), fields))
+        .where(f"line IS NULL OR NOT ({is_blank_or_comment})")
         .withColumn("position", F.expr("try_add(member_starts[entry.filename], try_cast(entry.offset AS long))"))
         .withColumn("length", F.expr("try_cast(entry.length AS long)"))
         .withColumn("problem", F.expr(problem))

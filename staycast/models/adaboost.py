@@ -17,7 +17,7 @@ from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.fragments import array_of, quoted
+from staycast.functions.fragments import array_of, number_literal, quoted
 from staycast.models.ensemble import NODE_COLUMNS, TreeEnsemble
 from staycast.models.training_set import TrainingSet
 from staycast.operators.profiles import stack_numbers
@@ -25,8 +25,6 @@ from staycast.schemas import LABEL
 from staycast.session import cached
 
 THRESHOLDS_PER_FEATURE = 64
-# The second scan returns at most 2^14 sums.
-POOL_SIZE = 14
 # A stump must beat chance by more than rounding could explain.
 LEAST_EDGE = 1e-9
 
@@ -43,8 +41,11 @@ class Stump:
     stump_weight: float
 
 
-def fit_stumps(train: TrainingSet, count: int) -> list[Stump]:
-    """Up to ``count`` stumps in boosting order; fewer if one is faultless or none beats chance."""
+def fit_stumps(train: TrainingSet, count: int, pool_size: int = 1) -> list[Stump]:
+    """Up to ``count`` stumps in boosting order; fewer if one is faultless or none beats chance.
+
+    Two scans serve up to ``pool_size`` stumps. With 1, every stump is the best of all under the weights at its turn.
+    """
     if train.size == 0 or not train.features:
         return []
     thresholds = _candidate_thresholds(train)
@@ -52,7 +53,7 @@ def fit_stumps(train: TrainingSet, count: int) -> list[Stump]:
     with cached(_binned(train, thresholds)) as binned:
         while len(stumps) < count and (not stumps or stumps[-1].weighted_error > 0):
             weighted = binned.withColumn("weight", _row_weight(stumps, thresholds))
-            pool = _best_splits(weighted, len(thresholds))
+            pool = _best_splits(weighted, len(thresholds))[:pool_size]
             found = _boost_within(weighted, pool, thresholds, min(len(pool), count - len(stumps)))
             if not found:
                 break
@@ -60,14 +61,16 @@ def fit_stumps(train: TrainingSet, count: int) -> list[Stump]:
     return stumps
 
 
-def as_ensemble(stumps: Sequence[Stump], features: Sequence[str]) -> TreeEnsemble:
-    """The stumps as trees; each adds its weight to the log-odds of the class that it predicts."""
+def as_ensemble(stumps: Sequence[Stump], train: TrainingSet) -> TreeEnsemble:
+    """The stumps as trees that know their training rows. Each adds its weight to the log-odds of its class."""
+    counts = (f"count_if({quoted(stump.feature)} <= {number_literal(stump.threshold)})" for stump in stumps)
+    left_rows = train.rows.agg(F.expr(array_of(counts, "bigint"))).first()[0]
     nodes = []
-    for tree_id, stump in enumerate(stumps):
-        nodes.append((tree_id, 1, stump.feature, stump.threshold, 0, 0.0, stump.stump_weight))
-        for node_no, predicted in ((2, stump.left_class), (3, stump.right_class)):
-            nodes.append((tree_id, node_no, None, None, 0, (2 * predicted - 1) * stump.stump_weight, 0.0))
-    return TreeEnsemble.of(features, pd.DataFrame(nodes, columns=NODE_COLUMNS), boosted=True)
+    for tree_id, (stump, left) in enumerate(zip(stumps, left_rows, strict=True)):
+        nodes.append((tree_id, 1, stump.feature, stump.threshold, train.size, 0.0, stump.stump_weight))
+        for node_no, predicted, rows in ((2, stump.left_class, left), (3, stump.right_class, train.size - left)):
+            nodes.append((tree_id, node_no, None, None, rows, (2 * predicted - 1) * stump.stump_weight, 0.0))
+    return TreeEnsemble.of(train.features, pd.DataFrame(nodes, columns=NODE_COLUMNS), boosted=True)
 
 
 def _candidate_thresholds(train: TrainingSet) -> dict[str, list[float]]:
@@ -99,7 +102,7 @@ def _row_weight(stumps: Sequence[Stump], thresholds: dict[str, list[float]]) ->
 
 
 def _best_splits(weighted: DataFrame, feature_count: int) -> list[tuple[int, int]]:
-    """The best threshold of each of the most promising features, as places in their lists."""
+    """The best threshold of each feature, the most promising first, as places in their lists."""
     bins = array_of((f"bin_{i}" for i in range(feature_count)), "int")
     signed = weighted.selectExpr(f"weight * (2 * {LABEL} - 1) AS balance", f"posexplode({bins}) AS (feature, bin)")
     balances = np.zeros((feature_count, THRESHOLDS_PER_FEATURE + 1))
@@ -107,7 +110,7 @@ def _best_splits(weighted: DataFrame, feature_count: int) -> list[tuple[int, int
         balances[feature, place] = balance
     left = balances.cumsum(axis=1)
     edges = np.abs(2 * left - left[:, -1:])
-    best_features = np.argsort(-edges.max(axis=1), kind="stable")[:POOL_SIZE]
+    best_features = np.argsort(-edges.max(axis=1), kind="stable")
     return [(int(feature), int(edges[feature].argmax())) for feature in best_features]
 
 

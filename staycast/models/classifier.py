@@ -6,12 +6,13 @@ from dataclasses import dataclass
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.fragments import number_literal, quoted
 from staycast.functions.metrics import predicted_class
 from staycast.models.ensemble import NODE_SCHEMA, TreeEnsemble, collect_nodes
+from staycast.models.mllib_trees import MllibTrees
 from staycast.operators.features import has_values, require_columns
 from staycast.sources.workspace import Workspace
 
@@ -30,9 +31,10 @@ class LinearModel:
             return cls(math.inf if probability else -math.inf, {})
         return cls(math.log(probability / (1 - probability)), {})
 
-    def probability(self, spark: SparkSession) -> Column:
+    def with_probability(self, df: DataFrame) -> DataFrame:
         terms = [f"{number_literal(weight)} * {quoted(name)}" for name, weight in self.coefficients.items()]
-        return F.expr(f"1 / (1 + exp(-({' + '.join([number_literal(self.intercept), *terms])})))")
+        log_odds = " + ".join([number_literal(self.intercept), *terms])
+        return df.withColumn("probability", F.expr(f"1 / (1 + exp(-({log_odds})))"))
 
     def importances(self) -> dict[str, float]:
         """None: coefficients in different units do not rank features."""
@@ -51,18 +53,21 @@ class Classifier:
     family: str
     settings: Mapping[str, Any]
     inputs: Mapping[str, str]
-    model: TreeEnsemble | LinearModel
+    model: MllibTrees | TreeEnsemble | LinearModel
 
     def score(self, df: DataFrame) -> DataFrame:
         """Add ``probability`` and ``y_pred`` to every row; both are null where an input is."""
         require_columns(df, list(self.inputs))
         complete = F.expr(has_values(list(self.inputs)))
-        return with_predictions(df, F.when(complete, self.model.probability(df.sparkSession)))
+        return with_predictions(self.model.with_probability(df), F.when(complete, F.col("probability")))
 
     def save(self, workspace: Workspace, name: str) -> None:
-        """Store the model as plain data: a JSON description and, for trees, a table of nodes."""
+        """Store the model under a new name as plain data: a JSON description and, for trees, Parquet tables."""
         description = {"family": self.family, "settings": dict(self.settings), "inputs": dict(self.inputs)}
-        if isinstance(self.model, TreeEnsemble):
+        if isinstance(self.model, MllibTrees):
+            self.model.fitted.save(workspace.path(f"{name}/mllib"))
+            description["mllib"] = {"boosted": self.model.boosted}
+        elif isinstance(self.model, TreeEnsemble):
             nodes = pa.Table.from_pandas(self.model.nodes, preserve_index=False)
             workspace.write_table(f"{name}/nodes", workspace.spark.createDataFrame(nodes, NODE_SCHEMA))
             description["trees"] = {"boosted": self.model.boosted}
@@ -73,7 +78,9 @@ class Classifier:
     @classmethod
     def load(cls, workspace: Workspace, name: str) -> "Classifier":
         saved = workspace.read_document(f"{name}/model.json")
-        if "trees" in saved:
+        if "mllib" in saved:
+            model = MllibTrees.load(workspace.spark, workspace.path(f"{name}/mllib"), saved["inputs"], **saved["mllib"])
+        elif "trees" in saved:
             nodes = collect_nodes(workspace.read_table(f"{name}/nodes"))
             model = TreeEnsemble.of(list(saved["inputs"]), nodes, saved["trees"]["boosted"])
         else:

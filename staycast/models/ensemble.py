@@ -1,8 +1,7 @@
 """Tree ensembles as tables of nodes.
 
-Saved forests arrive in this form, and freshly fitted ones are brought into it, so that one piece of code scores,
-prunes, stores and explains them all. Node 1 is a tree's root; node n has the children 2n and 2n + 1, and is a leaf
-unless both exist.
+Imported forests arrive in this form, the families that MLlib lacks are fitted in it, and all trees are explained in
+it. Node 1 is a tree's root; node n has the children 2n and 2n + 1, and is a leaf unless both exist.
 """
 
 from collections.abc import Iterator, Sequence
@@ -111,11 +110,8 @@ class TreeEnsemble:
         total = leaf_sum(feature_struct(self.features))
         return 1 / (1 + F.exp(-total)) if self.boosted else total / self.tree_count
 
-    def pruned(self, tree_count: int, min_samples_split: int = 2) -> "TreeEnsemble":
-        """The ensemble that fitting would have given with fewer trees, or without splitting small nodes."""
-        parent_rows = self.nodes.train_rows.to_numpy()[self._parents]
-        kept = (self.nodes.tree_id < tree_count) & ((self._parents < 0) | (parent_rows >= min_samples_split))
-        return replace(self, nodes=self.nodes[kept].reset_index(drop=True))
+    def with_probability(self, df: DataFrame) -> DataFrame:
+        return df.withColumn("probability", self.probability(df.sparkSession))
 
     def importances(self) -> dict[str, float]:
         """Each feature's share of the gain: averaged over a forest's trees that gain, summed over boosted trees."""

@@ -2,20 +2,22 @@
 
 A node tries a few random features, each at one random threshold within the node's range, and keeps the best. All
 trees grow together, one level per two scans of all rows: the first finds the ranges and the second counts the labels
-below the thresholds. Tasks reduce their rows to a few numbers per candidate split, so what is shuffled and collected
-depends on the size of the trees and not on the rows.
+on both sides of the thresholds. Spark draws the thresholds and picks the splits. The driver only passes the thresholds
+on to the second scan and receives one split per node.
 """
 
 import math
 from collections.abc import Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pandas as pd
 from numpy.typing import ArrayLike
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.models.ensemble import MAX_NODES, TreeEnsemble, collect_nodes, gini_gain
+from staycast.models.ensemble import MAX_NODES, TreeEnsemble, collect_nodes
 from staycast.models.settings import Settings
 from staycast.models.training_set import TrainingSet
 from staycast.models.tree_walk import TreeArrays, tried_values
@@ -37,15 +39,16 @@ def fit_extra_trees(train: TrainingSet, settings: Settings) -> TreeEnsemble:
         is_open = is_mixed & (nodes.node_no >= 2**depth) & (nodes.train_rows >= settings["min_samples_split"])
         if not is_open.any():
             break
-        if len(nodes) * max(tries, 2) > MAX_NODES:
-            raise ValueError(f"The trees have more than {MAX_NODES} candidate splits; limit their depth or number")
+        if len(nodes) + 2 * is_open.sum() > MAX_NODES:
+            raise ValueError(f"The trees may exceed {MAX_NODES} nodes; limit their depth or number")
         tried = draw.permuted(np.tile(varying, (len(nodes), 1)), axis=1)[:, :tries]
-        ranges = _ranges(rows, forest, tried)
-        ranges = ranges[is_open.to_numpy()[ranges.candidate // tries]]
-        thresholds = np.full(tried.size, np.nan)
-        thresholds[ranges.candidate] = draw.uniform(ranges.low, ranges.high)
-        candidates = _left_counts(rows, forest, tried, thresholds)
-        forest = _with_best_splits(forest, candidates, settings["min_samples_leaf"])
+        with _shared(rows, (tuple(forest.arrays), tried, is_open.to_numpy())) as level:
+            thresholds = _draw_thresholds(rows, level, settings["random_state"])
+            with _shared(rows, thresholds) as limits:
+                splits = _best_splits(rows, level, limits, settings["min_samples_leaf"])
+        place = splits.candidate.to_numpy()
+        names = np.array(forest.features, dtype=object)[tried.take(place)]
+        forest = _with_splits(forest, splits.assign(feature=names, threshold=thresholds[place]))
     return forest
 
 
@@ -60,54 +63,73 @@ def _subset_size(rule: str, feature_count: int) -> int:
     return max(1, math.ceil(size))
 
 
-def _ranges(rows: DataFrame, forest: TreeEnsemble, tried: np.ndarray) -> pd.DataFrame:
-    """The least and greatest value of each ``candidate``, a place in ``tried``, among the rows of its leaf."""
-    shared = rows.sparkSession.sparkContext.broadcast((tuple(forest.arrays), tried))
+@contextmanager
+def _shared(rows: DataFrame, value: object) -> Iterator[Broadcast]:
+    shared = rows.sparkSession.sparkContext.broadcast(value)
+    try:
+        yield shared
+    finally:
+        shared.destroy()
+
+
+def _draw_thresholds(rows: DataFrame, level: Broadcast, seed: int) -> np.ndarray:
+    """For each candidate, a place in the table of tried features: a threshold within its open leaf's range, or NaN."""
 
     def extremes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trees, features = shared.value
+        trees, features, is_open = level.value
         low, high = np.full(features.size, np.inf), np.full(features.size, -np.inf)
         for batch in batches:
             for candidates, values in tried_values(TreeArrays(*trees), batch.to_numpy(float), features):
                 np.minimum.at(low, candidates, values)
                 np.maximum.at(high, candidates, values)
-        seen = np.flatnonzero(low <= high)
+        seen = np.flatnonzero((low <= high) & is_open.repeat(features.shape[1]))
         yield pd.DataFrame({"candidate": seen, "low": low[seen], "high": high[seen]})
 
-    partial = rows.drop(LABEL).mapInPandas(extremes, "candidate bigint, low double, high double")
-    merged = partial.groupBy("candidate").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    return collect_nodes(merged.where("low < high")).sort_values("candidate")
-
-
-def _left_counts(rows: DataFrame, forest: TreeEnsemble, tried: np.ndarray, thresholds: np.ndarray) -> pd.DataFrame:
-    """Per candidate split: its node, feature and threshold, and the rows and cancellations that go left."""
-    shared = rows.sparkSession.sparkContext.broadcast((tuple(forest.arrays), tried, thresholds))
+    uniform = f"shiftrightunsigned(xxhash64({seed}L, candidate), 11) / power(2, 53)"
+    drawn = collect_nodes(
+        rows.drop(LABEL)
+        .mapInPandas(extremes, "candidate bigint, low double, high double")
+        .groupBy("candidate")
+        .agg(F.min("low").alias("low"), F.max("high").alias("high"))
+        .where("low < high")
+        .groupBy(F.expr(f"candidate div {level.value[1].shape[1]}"))
+        .agg(F.expr(f"collect_list(struct(candidate, low + (high - low) * ({uniform}) AS threshold)) AS drawn"))
+        .select("drawn.candidate", "drawn.threshold")
+    )
+    thresholds = np.full(level.value[1].size, np.nan)
+    if not drawn.empty:
+        thresholds[np.concatenate(drawn.candidate.to_numpy())] = np.concatenate(drawn.threshold.to_numpy())
+    return thresholds
+
+
+def _best_splits(rows: DataFrame, level: Broadcast, limits: Broadcast, min_leaf_rows: int) -> pd.DataFrame:
+    """Per ``node`` that can be split: the candidate of greatest gain, and the rows and cancellations on each side."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        trees, features, limits = shared.value
-        counts = np.zeros((features.size, 2), dtype=np.int64)
+        (trees, features, _), thresholds = level.value, limits.value
+        counts = np.zeros((features.size, 2, 2), dtype=np.int64)
         for batch in batches:
             labels = batch.pop(LABEL).to_numpy(np.int64)
             for candidates, values in tried_values(TreeArrays(*trees), batch.to_numpy(float), features):
-                goes_left = values <= limits.take(candidates)
-                np.add.at(counts.ravel(), 2 * candidates + labels, goes_left.astype(np.int64))
-        seen = np.flatnonzero(counts.any(axis=1))
-        yield pd.DataFrame({"candidate": seen, "n": counts[seen].sum(axis=1), "k": counts[seen, 1]})
-
-    partial = rows.mapInPandas(count, "candidate bigint, n bigint, k bigint")
-    found = collect_nodes(partial.groupBy("candidate").agg(F.sum("n").alias("n_left"), F.sum("k").alias("k_left")))
-    place = found.candidate.to_numpy()
-    names = np.array(forest.features, dtype=object)[tried.take(place)]
-    return found.assign(node=place // tried.shape[1], feature=names, threshold=thresholds[place])
-
-
-def _with_best_splits(forest: TreeEnsemble, candidates: pd.DataFrame, min_leaf_rows: int) -> TreeEnsemble:
-    splits = candidates.join(forest.nodes[["tree_id", "node_no", "train_rows", "value"]], on="node")
-    splits["n_right"] = splits.train_rows - splits.n_left
-    splits["k_right"] = (splits.value * splits.train_rows).round() - splits.k_left
-    splits["gain"] = gini_gain(*splits[["n_left", "k_left", "n_right", "k_right"]].to_numpy(float).T)
-    splits = splits[(splits.n_left >= min_leaf_rows) & (splits.n_right >= min_leaf_rows)]
-    best = splits.sort_values(["gain", "candidate"]).drop_duplicates("node", keep="last").set_index("node")
+                np.add.at(counts.ravel(), 4 * candidates + 2 * (values > thresholds.take(candidates)) + labels, 1)
+        seen = np.flatnonzero(counts.any(axis=(1, 2)) & ~np.isnan(thresholds))
+        yield pd.DataFrame(np.column_stack([seen, counts[seen].sum(axis=2), counts[seen, :, 1]]))
+
+    sides = ["n_left", "n_right", "k_left", "k_right"]
+    gain = "2 * power(k_left * n_right - k_right * n_left, 2) / (n_left * n_right * (n_left + n_right)) AS gain"
+    return collect_nodes(
+        rows.mapInPandas(count, ", ".join(f"{name} bigint" for name in ("candidate", *sides)))
+        .groupBy("candidate")
+        .agg(*(F.sum(name).cast("double").alias(name) for name in sides))
+        .where(F.least("n_left", "n_right") >= min_leaf_rows)
+        .groupBy(F.expr(f"candidate div {level.value[1].shape[1]} AS node"))
+        .agg(F.max(F.struct(F.expr(gain), "candidate", *sides)).alias("best"))
+        .select("node", "best.*")
+    ).astype(dict.fromkeys(sides, np.int64))
+
+
+def _with_splits(forest: TreeEnsemble, splits: pd.DataFrame) -> TreeEnsemble:
+    best = splits.join(forest.nodes[["tree_id", "node_no"]], on="node").set_index("node")
     if best.empty:
         return forest
     nodes = forest.nodes.copy()

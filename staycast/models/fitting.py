@@ -1,52 +1,23 @@
 """Fitting a classifier of a named family. Forests, boosted trees and logistic regression are fitted by MLlib."""
 
 from collections.abc import Mapping
-from functools import partial
 from typing import Any
 
-import numpy as np
-import pandas as pd
-from pyspark.ml.classification import (
-    GBTClassificationModel,
-    GBTClassifier,
-    LogisticRegression,
-    RandomForestClassificationModel,
-    RandomForestClassifier,
-)
+from pyspark.ml.classification import LogisticRegression
 
 from staycast.models import adaboost
 from staycast.models.classifier import Classifier, LinearModel
-from staycast.models.ensemble import TreeEnsemble, collect_nodes
+from staycast.models.ensemble import TreeEnsemble
 from staycast.models.extra_trees import fit_extra_trees
+from staycast.models.mllib_trees import BoostingEstimator, ForestEstimator, MllibTrees
 from staycast.models.settings import Settings, family_named, resolve
 from staycast.models.training_set import TrainingSet
-from staycast.session import concurrently
-from staycast.sources.storage import scratch_folder
 
-MIN_TREES_PER_PART = 25
+# Beyond this depth, keeping each row's node costs less than sending the growing trees to every task at every level.
+DEEP_TREE_LEVELS = 6
 
-# The relative progress below which a logistic fit stops. On nearly collinear features an L1 fit creeps on for hundreds
-# of passes without changing its predictions, so it stops at the tolerance usual for such solvers.
-SMOOTH_TOLERANCE = 1e-6
-L1_TOLERANCE = 1e-4
-
-
-# On creating an ensemble model, PySpark wraps each of its trees in a Python model, which takes longer than a shallow
-# fit itself. Nodes are read from the saved model here, so these subclasses leave the wrappers out.
-class _ForestModel(RandomForestClassificationModel):
-    trees = ()
-
-
-class _Forest(RandomForestClassifier):
-    _create_model = _ForestModel
-
-
-class _BoostingModel(GBTClassificationModel):
-    trees = ()
-
-
-class _Boosting(GBTClassifier):
-    _create_model = _BoostingModel
+# MLlib measures a split's gain per row of its node, as the variance of the gradients that it explains.
+GAIN_PER_GAMMA = 0.01
 
 
 def fit(family: str, train: TrainingSet, settings: Mapping[str, Any] | None = None) -> Classifier:
@@ -63,61 +34,40 @@ def forest_importances(train: TrainingSet, settings: Mapping[str, Any] | None =
     """Each feature's share of the impurity decrease in a new random forest; all 0 if no tree can split."""
     if not train.can_be_learned:
         return dict.fromkeys(train.features, 0.0)
-    fitted = _grow_forest(train, resolve("random_forest", settings))
-    return dict(zip(train.features, fitted.featureImportances.toArray().tolist(), strict=True))
+    return _fit_forest(train, resolve("random_forest", settings)).importances()
 
 
-def _grow_forest(train: TrainingSet, settings: Settings) -> _ForestModel:
-    return _Forest(
+def _fit_forest(train: TrainingSet, settings: Settings) -> MllibTrees:
+    """MLlib limits only the size of leaves, so ``min_samples_split`` is kept by asking half of it of each child."""
+    forest = ForestEstimator(
         numTrees=settings["n_estimators"],
         maxDepth=settings["max_depth"],
         featureSubsetStrategy=settings["max_features"],
-        minInstancesPerNode=settings["min_samples_leaf"],
+        minInstancesPerNode=max(settings["min_samples_leaf"], (settings["min_samples_split"] + 1) // 2),
         impurity=settings["criterion"],
         bootstrap=settings["bootstrap"],
         subsamplingRate=settings["max_samples"],
         seed=settings["random_state"],
         weightCol="weight",
-    ).fit(train.vectors(balanced=settings["class_weight"] == "balanced"))
-
-
-def _fit_forest(train: TrainingSet, settings: Settings) -> TreeEnsemble:
-    """Trees are independent, so parts of the forest grow side by side if the rows cannot keep all cores busy.
-
-    Each part learns from all rows. Large data makes a single part.
-    """
-    spark, tree_count = train.rows.sparkSession, settings["n_estimators"]
-    room = spark.sparkContext.defaultParallelism // train.partitions
-    parts = np.array_split(np.arange(tree_count), max(1, min(room, tree_count // MIN_TREES_PER_PART)))
+        cacheNodeIds=settings["max_depth"] > DEEP_TREE_LEVELS,
+    )
+    return MllibTrees(train.features, forest.fit(train.vectors(balanced=settings["class_weight"] == "balanced")))
 
-    def grow(tree_ids: np.ndarray) -> pd.DataFrame:
-        # MLlib adds the partition number to the seed, so the parts' seeds must lie that far apart.
-        seed = settings["random_state"] + int(tree_ids[0]) * train.partitions
-        fitted = _grow_forest(train, settings | {"n_estimators": len(tree_ids), "random_state": seed})
-        weight = "(impurityStats[0] + impurityStats[1])"
-        nodes = _nodes_of(fitted, train, f"try_divide(impurityStats[1], {weight})", weight)
-        # With very few rows, a tree's bootstrap sample can be empty.
-        return nodes.assign(tree_id=tree_ids[nodes.tree_id]).fillna({"value": train.positives / train.size})
 
-    nodes = pd.concat(concurrently(spark, [partial(grow, tree_ids) for tree_ids in parts]))
-    # MLlib has no lower limit on the rows of a split; undoing the small splits afterwards comes to the same.
-    return TreeEnsemble.of(train.features, nodes).pruned(tree_count, settings["min_samples_split"])
-
-
-def _fit_boosted_trees(train: TrainingSet, settings: Settings) -> TreeEnsemble:
-    fitted = _Boosting(
+def _fit_boosted_trees(train: TrainingSet, settings: Settings) -> MllibTrees:
+    """``colsample_bytree`` draws its share of the features anew for every split."""
+    feature_share = settings["colsample_bytree"]
+    boosting = BoostingEstimator(
         maxIter=settings["n_estimators"],
         maxDepth=settings["max_depth"],
         stepSize=settings["learning_rate"],
         subsamplingRate=settings["subsample"],
-        featureSubsetStrategy=settings["max_features"],
+        featureSubsetStrategy=str(feature_share) if feature_share < 1 else settings["max_features"],
+        minInfoGain=settings["gamma"] * GAIN_PER_GAMMA,
         minInstancesPerNode=settings["min_samples_leaf"],
         seed=settings["random_state"],
-    ).fit(train.vectors())
-    nodes = _nodes_of(fitted, train, "prediction", "rawCount")
-    # MLlib's margin is half of the log-odds.
-    log_odds = 2 * nodes.value * np.array(fitted.treeWeights)[nodes.tree_id]
-    return TreeEnsemble.of(train.features, nodes.assign(value=log_odds), boosted=True)
+    )
+    return MllibTrees(train.features, boosting.fit(train.vectors()))
 
 
 def _fit_logistic(train: TrainingSet, settings: Settings) -> LinearModel:
@@ -126,43 +76,14 @@ def _fit_logistic(train: TrainingSet, settings: Settings) -> LinearModel:
         regParam=0.0 if settings["penalty"] == "None" else 1 / (settings["C"] * train.size),
         elasticNetParam=1.0 if settings["penalty"] == "l1" else 0.0,
         maxIter=settings["max_iter"],
-        tol=L1_TOLERANCE if settings["penalty"] == "l1" else SMOOTH_TOLERANCE,
+        tol=settings["tol"],
         standardization=False,
     ).fit(train.vectors())
     return LinearModel(fitted.intercept, dict(zip(train.features, fitted.coefficients.toArray().tolist(), strict=True)))
 
 
 def _fit_adaboost(train: TrainingSet, settings: Settings) -> TreeEnsemble:
-    return adaboost.as_ensemble(adaboost.fit_stumps(train, settings["n_estimators"]), train.features)
-
-
-def _nodes_of(fitted: _ForestModel | _BoostingModel, train: TrainingSet, value: str, weight: str) -> pd.DataFrame:
-    """Python sees the nodes of an MLlib model only in its saved form, where each tree's ids count from 0."""
-    spark = train.rows.sparkSession
-    path = f"{scratch_folder(spark)}/model"
-    fitted.save(path)
-    saved = spark.read.parquet(f"{path}/data").selectExpr("bigint(treeID) AS tree_id", "nodeData.*")
-    nodes = collect_nodes(
-        saved.selectExpr(
-            "tree_id",
-            "id",
-            "leftChild",
-            "rightChild",
-            "split.featureIndex AS feature",
-            "get(split.leftCategoriesOrThreshold, 0) AS threshold",
-            "rawCount AS train_rows",
-            f"{value} AS value",
-            f"greatest(gain, 0) * {weight} AS gain",
-        )
-    ).sort_values(["tree_id", "id"], ignore_index=True)
-
-    root_of = np.arange(len(nodes)) - nodes.id.to_numpy()
-    left, right = nodes.leftChild.to_numpy(), nodes.rightChild.to_numpy()
-    node_no, level = np.ones(len(nodes), dtype=np.int64), np.unique(root_of)
-    while len(splits := level[left[level] >= 0]):
-        level = np.concatenate([root_of[splits] + left[splits], root_of[splits] + right[splits]])
-        node_no[level] = np.concatenate([2 * node_no[splits], 2 * node_no[splits] + 1])
-    return nodes.assign(node_no=node_no, feature=np.array([*train.features, None], dtype=object)[nodes.feature])
+    return adaboost.as_ensemble(adaboost.fit_stumps(train, settings["n_estimators"], settings["pool_size"]), train)
 
 
 _FITTERS = {

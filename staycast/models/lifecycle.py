@@ -88,16 +88,18 @@ class Workbench:
     def tune(
         self, family: str, trial_count: int = tuning.DEFAULT_TRIALS, grid: tuning.Grid | None = None
     ) -> tuple[list[tuning.Trial], SavedModel]:
-        """Search a family's grid, log every trial, and save the model of the best one."""
+        """Search a family's grid, log every trial, then refit the best settings and save that model."""
         family = family_named(family)
         with self.run.child(f"tune {family}", "tuning", model_name=self.model_name, model_family=family) as run:
             trials = tuning.search(family, self.train, self.val, trial_count, grid)
             for trial in trials:
                 run.log_metrics({TRIAL_METRIC: trial.scores.f1}, step=trial.number)
                 with run.child(f"trial {trial.number}", "tuning", model_family=family) as trial_run:
-                    trial_run.log_params(trial.classifier.settings)
+                    trial_run.log_params(trial.settings)
+                    if trial.repeat_of:
+                        trial_run.tags["repeat_of_trial"] = str(trial.repeat_of)
                     trial_run.log_metrics({"f1_val": trial.scores.f1})
-            return trials, self.save(run, tuning.best_of(trials).classifier)
+            return trials, self.save(run, fit(family, self.train, tuning.best_of(trials).settings))
 
     def save(self, run: Run, classifier: Classifier) -> SavedModel:
         """Store a classifier with example rows and its reports, and log its settings and metrics with ``run``."""
@@ -139,10 +141,10 @@ class Workbench:
         )
         self.workspace.write_document(CHAMPION_DOCUMENT, champion.to_document())
 
-    def challenge(self, production: SavedModel, challenger: SavedModel) -> SavedModel:
+    def challenge(self, holder: SavedModel, challenger: SavedModel) -> SavedModel:
         """Register both and return the champion: the challenger only if its validation F1 is strictly higher."""
-        champion = challenger if challenger.scores["val"].f1 > production.scores["val"].f1 else production
-        self.register([production, challenger], champion)
+        champion = challenger if challenger.scores["val"].f1 > holder.scores["val"].f1 else holder
+        self.register([holder, challenger], champion)
         if champion is challenger:
             config = {"family": champion.classifier.family, "settings": champion.classifier.settings}
             self.workspace.write_document(TRAINING_CONFIG_DOCUMENT, config)

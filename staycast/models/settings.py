@@ -11,6 +11,9 @@ Settings = dict[str, Any]
 MAX_DEPTH = 30
 DEFAULT_SEED = 42
 
+# A pool of n stumps brings up to 2^n sums to the driver.
+MAX_STUMP_POOL = 16
+
 DEFAULT_SETTINGS: dict[str, Settings] = {
     "random_forest": {
         "n_estimators": 100,
@@ -38,11 +41,13 @@ DEFAULT_SETTINGS: dict[str, Settings] = {
         "learning_rate": 0.1,
         "subsample": 1.0,
         "max_features": "all",
+        "colsample_bytree": 1.0,
+        "gamma": 0.0,
         "min_samples_leaf": 1,
         "random_state": DEFAULT_SEED,
     },
-    "logistic_regression": {"penalty": "l2", "C": 1.0, "max_iter": 100},
-    "adaboost": {"n_estimators": 100},
+    "logistic_regression": {"penalty": "l2", "C": 1.0, "max_iter": 100, "tol": 1e-6},
+    "adaboost": {"n_estimators": 100, "pool_size": 14},
 }
 
 # Estimator classes in the scikit-learn style, and the family that stands in for each.
@@ -96,6 +101,10 @@ def _positive(greatest: float = math.inf) -> Callable[[str], float]:
     return parse
 
 
+def _not_negative(text: str) -> float:
+    return 0.0 if float(text) == 0 else _positive()(text)
+
+
 def _one_of(*choices: str) -> Callable[[str], str]:
     def parse(text: str) -> str:
         if text not in choices:
@@ -115,7 +124,7 @@ def _feature_subset(text: str) -> str:
 # Every parser reads the text of a value, so settings from a run's log and from Python take the same way.
 _PARSERS: dict[str, Callable[[str], Any]] = {
     "n_estimators": _whole(1),
-    "max_depth": lambda text: MAX_DEPTH if text == "None" else min(_whole(1)(text), MAX_DEPTH),
+    "max_depth": lambda text: MAX_DEPTH if text == "None" else _whole(1, MAX_DEPTH)(text),
     "max_features": _feature_subset,
     "min_samples_split": _whole(2),
     "min_samples_leaf": _whole(1),
@@ -126,9 +135,13 @@ _PARSERS: dict[str, Callable[[str], Any]] = {
     "random_state": lambda text: DEFAULT_SEED if text == "None" else _whole(0, 2**32 - 1)(text),
     "learning_rate": _positive(1.0),
     "subsample": _positive(1.0),
+    "colsample_bytree": _positive(1.0),
+    "gamma": _not_negative,
     "penalty": _one_of("l1", "l2", "None"),
     "C": _positive(),
     "max_iter": _whole(1),
+    "tol": _positive(),
+    "pool_size": _whole(1, MAX_STUMP_POOL),
 }
 
 
@@ -152,6 +165,8 @@ def resolve(family: str, given: Mapping[str, Any] | None = None) -> Settings:
                 raise ValueError(f"Unusable setting {name}={value!r}: {error}") from error
         elif not _changes_nothing(name, text):
             raise ValueError(f"{family} does not offer {name}={value!r}; its settings are {list(settings)}")
+    if settings.get("colsample_bytree", 1) < 1 and settings["max_features"] != "all":
+        raise ValueError("colsample_bytree and max_features both sample the features of a split; set only one")
     return settings
 
 

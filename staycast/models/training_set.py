@@ -16,19 +16,18 @@ from staycast.session import cached
 
 # Every partition sends statistics for every open tree node, so tiny partitions cost more than they bring.
 MIN_PARTITION_ROWS = 25_000
-MIN_PARTITION_ROWS_IF_SHALLOW = 2_500
 MAX_PARTITION_ROWS = 500_000
+PREFERRED_PARTITIONS = 64
 
 
 @dataclass(frozen=True)
 class TrainingSet:
-    """``size`` rows cached in ``partitions``, ``positives`` of them canceled, of which a model sees ``features``."""
+    """``size`` cached rows, ``positives`` of them canceled, of which a model sees ``features``."""
 
     rows: DataFrame
     features: Sequence[str]
     size: int
     positives: int
-    partitions: int
 
     @property
     def can_be_learned(self) -> bool:
@@ -58,17 +57,15 @@ class TrainingSet:
 
 
 @contextmanager
-def training_set(rows: DataFrame, features: Sequence[str], shallow: bool = False) -> Iterator[TrainingSet]:
-    """Cache rows for the length of a block, in smaller partitions if only ``shallow`` trees will grow on them.
+def training_set(rows: DataFrame, features: Sequence[str]) -> Iterator[TrainingSet]:
+    """Cache rows for the length of a block.
 
     MLlib draws its bootstrap samples by partition and place. Laying the rows out by ``row_pos`` makes both depend
-    on the rows alone, so that a seed gives the same model however the input files are cut.
+    on the rows alone, so that a seed gives the same model on any cluster and however the files are cut.
     """
     require_columns(rows, ["row_pos", LABEL, *features])
     size, positives = rows.agg(F.count("*"), F.count_if(F.col(LABEL) == 1)).first()
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    least_rows = MIN_PARTITION_ROWS_IF_SHALLOW if shallow else MIN_PARTITION_ROWS
-    partitions = max(2, min(cores, size // least_rows), math.ceil(size / MAX_PARTITION_ROWS))
+    partitions = max(2, min(PREFERRED_PARTITIONS, size // MIN_PARTITION_ROWS), math.ceil(size / MAX_PARTITION_ROWS))
     laid_out = rows.repartition(partitions, "row_pos").sortWithinPartitions("row_pos")
     with cached(laid_out.selectExpr("row_pos", LABEL, *map(quoted, features))) as kept:
-        yield TrainingSet(kept, tuple(features), size, positives, partitions)
+        yield TrainingSet(kept, tuple(features), size, positives)

@@ -1,29 +1,24 @@
 """A search of a grid of settings for the best validation F1.
 
-Every trial learns from all training rows, so the search is frugal with fits instead (after Wu, Wang and Huang,
-"Frugal Optimization for Cost-related Hyperparameters", 2021). Half of the trials go to the cheapest grid points; the
-others spread out from the best of those. Trials that differ only in their number of trees or in the smallest node
-to split share one fit, from which each is pruned.
+The points are a seeded draw from the whole grid and do not depend on the data. Every trial is a fit of its own to all
+training rows, so its settings alone rebuild its model. Only its scores are kept.
 """
 
 import random
-from collections.abc import Callable, Mapping, Sequence
+from collections import Counter
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
-from itertools import product
+from itertools import cycle, product
 from typing import Any
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from staycast.functions.metrics import predicted_class
-from staycast.models.classifier import Classifier
-from staycast.models.ensemble import TreeEnsemble
 from staycast.models.fitting import fit
 from staycast.models.scores import Scores, scores_by
-from staycast.models.settings import Settings, resolve
+from staycast.models.settings import DEFAULT_SEED, Settings, resolve
 from staycast.models.training_set import TrainingSet
-from staycast.schemas import LABEL
 from staycast.session import concurrently
 
 Grid = Mapping[str, Sequence[Any]]
@@ -47,23 +42,29 @@ GRIDS: dict[str, Grid] = {
     },
     "logistic_regression": {"penalty": ("l1", "l2"), "C": (0.01, 0.1, 1, 10), "max_iter": (100, 200)},
 }
+REGULARISED_BOOSTING_GRID: Grid = {
+    "n_estimators": (50, 100, 200),
+    "max_depth": (3, 6, 10),
+    "learning_rate": (0.01, 0.1, 0.2),
+    "subsample": (0.8, 1.0),
+    "colsample_bytree": (0.8, 1.0),
+    "gamma": (0, 1),
+}
 DEFAULT_TRIALS = 20
 
-# Deep trees grow with the data. Points that could give more nodes than this are tried only if no other is left.
-MAX_TRIAL_NODES = 500_000
-
-_PRUNABLE = ("n_estimators", "min_samples_split")
-_COST_PER_GRID_STEP = 3
-
 
 @dataclass(frozen=True)
 class Trial:
-    """A grid ``point``, the classifier fitted with it, and its scores on the validation rows."""
+    """A grid ``point``, the full ``settings`` that it stands for, and their scores on the validation rows.
+
+    Once the grid is used up, a trial is no new fit but a ``repeat_of`` an earlier one.
+    """
 
     number: int
     point: Settings
-    classifier: Classifier
+    settings: Settings
     scores: Scores
+    repeat_of: int | None = None
 
 
 def best_of(trials: Sequence[Trial]) -> Trial:
@@ -71,103 +72,37 @@ def best_of(trials: Sequence[Trial]) -> Trial:
     return max(trials, key=lambda trial: trial.scores.f1)
 
 
+def draw_points(grid: Grid, count: int, seed: int = DEFAULT_SEED) -> list[Settings]:
+    """Up to ``count`` different random points, in which the values of each setting occur about equally often."""
+    remaining = [tuple(zip(grid, values, strict=True)) for values in product(*grid.values())]
+    random.Random(seed).shuffle(remaining)
+    drawn, uses = [], Counter()
+    while remaining and len(drawn) < count:
+        point = min(remaining, key=lambda choices: sum(uses[choice] for choice in choices))
+        remaining.remove(point)
+        uses.update(point)
+        drawn.append(dict(point))
+    return drawn
+
+
 def search(
     family: str,
     train: TrainingSet,
     val: DataFrame,
     trial_count: int = DEFAULT_TRIALS,
     grid: Grid | None = None,
-    seed: int = 42,
+    seed: int = DEFAULT_SEED,
 ) -> list[Trial]:
-    """Run ``trial_count`` trials, numbered from 1. Points are repeated only once the grid is used up."""
-    if trial_count < 1:
-        raise ValueError("A search needs at least one trial")
-    grid = GRIDS.get(family, {}) if grid is None else grid
-    fits = _SharedFits(family, train)
-    points = [dict(zip(grid, values, strict=True)) for values in product(*grid.values())]
-    points = [point for point in points if fits.most_nodes(point) <= MAX_TRIAL_NODES] or points
-    random.Random(seed).shuffle(points)
-
-    first = fits.cheapest(points, (trial_count + 1) // 2, lambda point: 1)
-    trials = _run_trials(fits, first, val, first_number=1)
-    leader = best_of(trials).point
-
-    def remoteness(point: Settings) -> float:
-        steps = sum(abs(values.index(point[name]) - values.index(leader[name])) for name, values in grid.items())
-        return _COST_PER_GRID_STEP**steps
-
-    second = fits.cheapest([point for point in points if point not in first], trial_count - len(first), remoteness)
-    trials += _run_trials(fits, second, val, first_number=len(trials) + 1)
-    return [replace(trials[i % len(trials)], number=i + 1) for i in range(trial_count)]
-
-
-def _run_trials(fits: "_SharedFits", points: Sequence[Settings], val: DataFrame, first_number: int) -> list[Trial]:
-    """Fit side by side, then judge all the classifiers in one scan of the validation rows."""
+    """Run ``trial_count`` trials, numbered from 1, several at a time."""
+    points = draw_points(GRIDS.get(family, {}) if grid is None else grid, trial_count, seed)
     if not points:
-        return []
-    classifiers = fits.classifiers(points)
-    verdicts = F.array(*(predicted_class(each.model.probability(val.sparkSession)) for each in classifiers))
-    scores = scores_by(val.select(LABEL, F.posexplode(verdicts).alias("trial", "y_pred")), "trial", range(len(points)))
-    return [Trial(first_number + i, points[i], classifiers[i], scores[i]) for i in range(len(points))]
-
-
-class _SharedFits:
-    """The largest classifier fitted so far for each combination of the settings that pruning cannot change."""
-
-    def __init__(self, family: str, train: TrainingSet):
-        self._family, self._train = family, train
-        self._fitted: dict[tuple, Classifier] = {}
-
-    def most_nodes(self, point: Settings) -> int:
-        settings = resolve(self._family, point)
-        return _tree_count(settings) * min(2 ** (settings.get("max_depth", 0) + 1), self._train.size)
-
-    def cheapest(self, points: Sequence[Settings], count: int, factor: Callable[[Settings], float]) -> list[Settings]:
-        """Pick points one by one, each time the one that adds the least fitting work, scaled by ``factor``."""
-        planned: dict[tuple, int] = {}
-
-        def added_work(point: Settings) -> float:
-            settings = resolve(self._family, point)
-            new_trees = max(0, _tree_count(settings) - planned.get(_fit_key(settings), 0))
-            return 0 if self._covers(settings) else new_trees * settings.get("max_depth", 1) ** 2 * factor(point)
-
-        remaining, chosen = list(points), []
-        while remaining and len(chosen) < count:
-            chosen.append(min(remaining, key=added_work))
-            remaining.remove(chosen[-1])
-            settings = resolve(self._family, chosen[-1])
-            if not self._covers(settings):
-                planned[_fit_key(settings)] = max(_tree_count(settings), planned.get(_fit_key(settings), 0))
-        return chosen
-
-    def classifiers(self, points: Sequence[Settings]) -> list[Classifier]:
-        wanted = [resolve(self._family, point) for point in points]
-        largest = {_fit_key(settings): settings for settings in sorted(wanted, key=_tree_count)}
-        missing = {
-            key: {name: value for name, value in settings.items() if name != "min_samples_split"}
-            for key, settings in largest.items()
-            if not self._covers(settings)
-        }
-        jobs = [partial(fit, self._family, self._train, settings) for settings in missing.values()]
-        self._fitted.update(zip(missing, concurrently(self._train.rows.sparkSession, jobs), strict=True))
-        return [_pruned_to(self._fitted[_fit_key(settings)], settings) for settings in wanted]
-
-    def _covers(self, settings: Settings) -> bool:
-        """Whether an earlier fit can be pruned to these settings. One with too few trees has to start afresh."""
-        fitted = self._fitted.get(_fit_key(settings))
-        return fitted is not None and _tree_count(fitted.settings) >= _tree_count(settings)
-
-
-def _tree_count(settings: Mapping[str, Any]) -> int:
-    return settings.get("n_estimators", 1)
-
-
-def _fit_key(settings: Settings) -> tuple:
-    return tuple(value for name, value in settings.items() if name not in _PRUNABLE)
-
-
-def _pruned_to(classifier: Classifier, settings: Settings) -> Classifier:
-    model = classifier.model
-    if isinstance(model, TreeEnsemble):
-        model = model.pruned(settings["n_estimators"], settings.get("min_samples_split", 0))
-    return replace(classifier, settings=settings, model=model)
+        raise ValueError("A search needs at least one trial, and one value for each setting of its grid")
+    planned = [Trial(i + 1, point, resolve(family, point), Scores()) for i, point in enumerate(points)]
+
+    def run(trial: Trial) -> Trial:
+        predictions = fit(family, train, trial.settings).score(val).withColumn("slice", F.lit("val"))
+        return replace(trial, scores=scores_by(predictions, "slice", ["val"])["val"])
+
+    trials = concurrently(val.sparkSession, [partial(run, trial) for trial in planned])
+    repeats = zip(range(len(trials) + 1, trial_count + 1), cycle(trials))
+    return trials + [replace(trial, number=number, repeat_of=trial.number) for number, trial in repeats]

@@ -12,6 +12,7 @@ from staycast.schemas import KEY, NUMERIC_PREPARED_COLUMNS
 from staycast.sources.tables import collect_bounded
 
 ENCODED_COLUMN = "arrivaltimeofday"
+CANDIDATE_GROUPS = ("categorical_features", "numerical_features")
 
 
 @dataclass(frozen=True)
@@ -27,7 +28,7 @@ class Encoding:
 
         Without ``encode_categoricals`` only the numerical group is used.
         """
-        names = ("categorical_features", "numerical_features") if encode_categoricals else ("numerical_features",)
+        names = CANDIDATE_GROUPS if encode_categoricals else ("numerical_features",)
         listed = dict.fromkeys(column for name in names if name in groups for column in groups[name].names)
         plain = [column for column in listed if column in NUMERIC_PREPARED_COLUMNS and column != KEY]
         if not encode_categoricals:

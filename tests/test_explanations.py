@@ -9,7 +9,9 @@ import pytest
 from staycast.jobs import explanation, serving
 from staycast.models.classifier import Classifier, LinearModel
 from staycast.models.ensemble import TreeEnsemble
+from staycast.models.fitting import fit
 from staycast.models.shapley import with_contributions
+from staycast.models.training_set import training_set
 from staycast.operators.permutation import shuffled_copies
 from staycast.schemas import MODEL_FEATURES
 from staycast.sources.tables import small_table
@@ -123,3 +125,12 @@ def test_shuffled_f1_is_close_to_the_f1_over_all_combinations(spark, tmp_path):
     expected = 2 * predicted.mean() * val.canceled.mean() / total
     assert used.shuffled_f1 == pytest.approx(expected, abs=2.5 / math.sqrt(len(val)))
     assert (found.f1_drop.drop("bookingtoarrivaldays") == 0).all()
+
+
+def test_an_uneven_stump_is_explained_by_its_real_training_rows(spark):
+    rows = spark.range(10).selectExpr("id AS row_pos", "bigint(id >= 8) AS canceled", "double(id) AS x")
+    with training_set(rows, ["x"]) as train:
+        found = with_contributions(rows, fit("adaboost", train).model).orderBy("x").toPandas()
+    # The one stump gives -1 to eight rows and +1 to two, so its mean is -0.6.
+    np.testing.assert_allclose(found.base_value, -0.6)
+    np.testing.assert_allclose(found.shap_x, [-0.4] * 8 + [1.6] * 2)

@@ -1,4 +1,4 @@
-"""The command line: list the jobs, run one, or load CSV exports from files."""
+"""The command line: list the jobs, run one, load CSV exports from files, or score bookings."""
 
 import argparse
 import datetime
@@ -10,7 +10,10 @@ from typing import Any, get_args
 
 from staycast.catalog import JOBS
 from staycast.jobs.loading import load_lines
+from staycast.jobs.serving import score_with_registered
+from staycast.models.lifecycle import MODEL_NAME
 from staycast.models.selection import SelectionSettings
+from staycast.operators.run_history import CHAMPION
 from staycast.plans.settings import RunSettings
 from staycast.session import build_session
 from staycast.sources.export_files import read_export_lines
@@ -34,6 +37,11 @@ def main(arguments: Sequence[str] | None = None) -> None:
     if options.command == "load":
         spark = build_session(options.master)
         result = load_lines(read_export_lines(spark, options.files), Workspace(spark, options.output))
+    elif options.command == "score":
+        spark = build_session(options.master)
+        workspace, bookings = Workspace(spark, options.output), spark.read.parquet(options.bookings)
+        version = int(options.version) if options.version.isdecimal() else options.version
+        result = score_with_registered(workspace, bookings, options.model, version)
     else:
         settings = [*options.set, *([f"output_dir={json.dumps(options.output)}"] if options.output else [])]
         try:
@@ -68,7 +76,13 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("files", help="a file, a folder or a pattern")
     load.add_argument("--output", required=True, help="folder for the bookings and the rejected lines")
 
-    for command in (run, load):
+    score = commands.add_parser("score", help="score a Parquet table of bookings with a registered model")
+    score.add_argument("bookings", help="a Parquet file or folder")
+    score.add_argument("--output", required=True, help="folder that holds the registry and gets the scored rows")
+    score.add_argument("--model", default=MODEL_NAME, help="the model's registered name")
+    score.add_argument("--version", default=CHAMPION, help="a version number or an alias")
+
+    for command in (run, load, score):
         command.add_argument("--master", help="Spark master, unless spark-submit sets it")
         command.add_argument("--result", help="new folder for the result as Parquet, instead of showing its first rows")
     return parser

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -60,6 +60,15 @@ class ModelRegistry:
         )
         self._table.merge(changes, one_row_per_key=True)
 
+    def find(self, model_name: str, version: int | str) -> Row:
+        """A model's version with a saved model, by its number or by its alias. Of several, the highest counts."""
+        column = "version_alias" if isinstance(version, str) else "version_no"
+        matching = self.versions().where((F.col("model_name") == model_name) & (F.col(column) == version))
+        found = matching.orderBy(F.desc("version_no")).first()
+        if found is None or found.model_path is None:
+            raise LookupError(f"The registry has no saved model {model_name!r} with {column} {version!r}")
+        return found
+
     def version_numbers(self, model_name: str, run_ids: Sequence[str]) -> dict[str, int]:
         """The highest version under which each of the runs is registered for the model."""
         versions = self.versions().where((F.col("model_name") == model_name) & F.col("run_id").isin(*run_ids))

@@ -1,4 +1,5 @@
 from collections.abc import Iterator
+from dataclasses import replace
 
 import numpy as np
 import pandas as pd
@@ -9,7 +10,7 @@ from pyspark.ml.functions import vector_to_array
 from staycast.jobs import serving, training
 from staycast.jobs.explanation import explain_production_model
 from staycast.jobs.runs import run_leaderboard
-from staycast.models import adaboost, lifecycle, tuning
+from staycast.models import adaboost, ensemble, lifecycle, tuning
 from staycast.models.classifier import Classifier, LinearModel
 from staycast.models.fitting import fit
 from staycast.models.settings import resolve, salvage
@@ -60,11 +61,12 @@ def assert_is_a_good_model(classifier: Classifier, predictions: pd.DataFrame, va
 
 def test_settings_are_checked_by_name_and_value():
     assert resolve("random_forest", {"max_depth": None, "max_features": 0.5})["max_depth"] == 30
-    for family, given in (("oracle", {}), ("adaboost", {"max_depth": 2}), ("gradient_boosting", {"subsample": 1.5})):
+    refused = {"adaboost": {"max_depth": 2}, "gradient_boosting": {"subsample": 1.5}, "extra_trees": {"max_depth": 31}}
+    for family, given in {"oracle": {}, **refused}.items():
         with pytest.raises(ValueError):
             resolve(family, given)
     logged = {"C": "nan", "penalty": "l1", "max_iter": "many", "target": "canceled"}
-    assert salvage("logistic_regression", logged) == {"penalty": "l1", "C": 1.0, "max_iter": 100}
+    assert salvage("logistic_regression", logged) == {"penalty": "l1", "C": 1.0, "max_iter": 100, "tol": 1e-6}
 
 
 def test_settings_written_for_an_estimator_class_are_understood():
@@ -75,10 +77,11 @@ def test_settings_written_for_an_estimator_class_are_understood():
         resolve("RandomForestClassifier", {"ccp_alpha": 0.1})
 
 
-def test_balanced_class_weights_give_both_labels_the_same_say(bench):
+def test_balanced_class_weights_give_both_labels_the_same_say(spark, bench):
     settings = {"n_estimators": 1, "max_depth": 1, "bootstrap": False, "class_weight": "balanced"}
     assert bench.train.positives / bench.train.size < 0.45
-    assert fit("RandomForestClassifier", bench.train, settings).model.nodes.value[0] == pytest.approx(0.5)
+    forest = fit("RandomForestClassifier", bench.train, settings).model
+    assert forest.as_ensemble(spark).nodes.value[0] == pytest.approx(0.5)
 
 
 @pytest.mark.parametrize(
@@ -88,7 +91,7 @@ def test_balanced_class_weights_give_both_labels_the_same_say(bench):
         ("gradient_boosting", lambda: GBTClassifier(maxIter=5, maxDepth=4, seed=42)),
     ],
 )
-def test_saved_node_tables_predict_as_mllib_does(bench, workspace, family, estimator):
+def test_saved_models_and_their_node_tables_predict_as_mllib_does(spark, bench, workspace, family, estimator):
     vectors = bench.train.vectors()
     expected = estimator().fit(vectors).transform(vectors).select(vector_to_array("probability")[1]).collect()
 
@@ -97,11 +100,13 @@ def test_saved_node_tables_predict_as_mllib_does(bench, workspace, family, estim
     loaded = Classifier.load(workspace, "model")
     assert list(loaded.inputs) == FEATURES
     assert probabilities(loaded, bench.train.rows) == pytest.approx([row[0] for row in expected], abs=1e-12)
+    as_nodes = replace(loaded, model=loaded.model.as_ensemble(spark))
+    assert probabilities(as_nodes, bench.train.rows) == pytest.approx([row[0] for row in expected], abs=1e-12)
     assert sum(loaded.model.importances().values()) == pytest.approx(1)
 
 
-def test_small_nodes_are_not_split(bench):
-    forest = fit("random_forest", bench.train, {"n_estimators": 3, "min_samples_split": 100}).model
+def test_small_nodes_are_not_split(spark, bench):
+    forest = fit("random_forest", bench.train, {"n_estimators": 3, "min_samples_split": 100}).model.as_ensemble(spark)
     is_split = forest.arrays.right != forest.nodes.index
     assert forest.nodes.train_rows[is_split].min() >= 100 > forest.nodes.train_rows[~is_split].min()
 
@@ -134,8 +139,47 @@ def test_later_labels_and_file_order_do_not_change_a_model(spark, tmp_path):
     results = []
     for name, bookings in (("plain", rows), ("flipped", flipped)):
         with training.open_workbench(spark, write_tables(tmp_path / name, bookings=bookings), None, name) as opened:
-            results.append(fit("random_forest", opened.train, {"n_estimators": 5, "max_depth": 4}).model.nodes)
-    pd.testing.assert_frame_equal(*results)
+            results.append(fit("random_forest", opened.train, {"n_estimators": 5, "max_depth": 4}).model)
+    pd.testing.assert_frame_equal(*(forest.as_ensemble(spark).nodes for forest in results))
+
+
+def test_the_number_of_cores_does_not_change_a_forest(spark, monkeypatch):
+    results = []
+    for cores in (1, 64):
+        monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", cores)
+        rows = spark.range(0, 80_000, 1, cores).selectExpr("id AS row_pos", "id % 97 AS x", "id % 97 % 2 AS canceled")
+        with training_set(rows, ["x"]) as train:
+            results.append(fit("random_forest", train, {"n_estimators": 50, "max_depth": 2}).model)
+    pd.testing.assert_frame_equal(*(forest.as_ensemble(spark).nodes for forest in results))
+
+
+def test_a_forest_of_full_depth_never_passes_through_python(spark, tmp_path, monkeypatch, plan_of):
+    monkeypatch.setattr(ensemble, "MAX_NODES", 0)
+    scored = training.train_full_depth_forest(spark, write_tables(tmp_path, bookings=learnable_bookings(300)))
+
+    assert "Python" not in plan_of(scored)
+    assert dict(scored.groupBy("slice").count().collect()) == {"train": 240, "val": 30}
+    assert scored.where("slice = 'train' AND y_pred != canceled").isEmpty()
+
+
+def test_new_bookings_are_scored_by_alias_or_number_with_or_without_labels(spark, bench, workspace):
+    own = replace(bench, workspace=workspace)
+    models = [own.train_model(family, {"n_estimators": 3}) for family in ("random_forest", "gradient_boosting")]
+    own.register(models, champion=models[0])
+    rows = [booking(1, bookingtoarrivaldays=360, canceled=1), booking(2), booking(3, dailyrateusd=None)]
+    bookings = bookings_table(spark, rows).selectExpr("*", "'a.csv' AS file_name")
+
+    by_alias = serving.score_with_registered(workspace, bookings)
+    by_number = serving.score_with_registered(workspace, bookings.drop("canceled"), version=2)
+
+    for number, (scored, model) in enumerate(zip((by_alias, by_number), models, strict=True), start=1):
+        expected = [("a.csv", number, value) for value in probabilities(model.classifier, prepare(bookings))]
+        assert scored.orderBy("bookingid").select("file_name", "version_no", "probability").collect() == expected
+    assert workspace.read_document("served_by/cancel_risk/v1/metrics.json")["accuracy"] == 1
+    assert not workspace.has_document("served_by/cancel_risk/v2/metrics.json")
+    for name, version in (("other", 1), ("cancel_risk", 3), ("cancel_risk", "candidate")):
+        with pytest.raises(LookupError):
+            serving.score_with_registered(workspace, bookings, name, version)
 
 
 def test_the_test_slice_is_scored_by_the_stored_model(spark, learnable_dir, production, model_rows):
@@ -221,14 +265,33 @@ def test_boosting_ends_with_a_faultless_stump(spark):
         assert [p > 0.5 for p in probabilities(fit("adaboost", train), rows)] == [True] * 3 + [False] * 3
 
 
-def test_a_trial_pruned_from_a_larger_fit_equals_its_own_fit(bench):
-    grid = {"n_estimators": (2, 4), "max_depth": (2,)}
-    trials = tuning.search("gradient_boosting", bench.train, bench.val, trial_count=3, grid=grid)
+@pytest.mark.parametrize("grid", [*tuning.GRIDS.values(), tuning.REGULARISED_BOOSTING_GRID])
+def test_the_drawn_points_differ_and_use_every_value_about_equally(grid):
+    points = pd.DataFrame(tuning.draw_points(grid, tuning.DEFAULT_TRIALS), dtype=object)
+    assert len(points) >= 16 and not points.duplicated().any()
+    for name, values in grid.items():
+        assert all(abs((points[name] == value).sum() - len(points) / len(values)) <= 1 for value in values)
+
+
+@pytest.mark.parametrize("family", ["random_forest", "gradient_boosting"])
+def test_logged_settings_rebuild_every_trial_and_the_winner(bench, family):
+    trials, winner = bench.tune(family, trial_count=3, grid={"n_estimators": (2, 4), "max_depth": (2,)})
 
-    assert [(trial.number, trial.point["n_estimators"]) for trial in trials] == [(1, 2), (2, 4), (3, 2)]
-    alone = fit("gradient_boosting", bench.train, trials[0].point)
-    assert probabilities(trials[0].classifier, bench.val) == pytest.approx(probabilities(alone, bench.val))
-    assert trials[0].scores.tp == alone.score(bench.val).where("y_pred = 1 AND canceled = 1").count()
+    assert [(trial.number, trial.repeat_of) for trial in trials] == [(1, None), (2, None), (3, 1)]
+    for trial in trials[:2]:
+        alone = fit(family, bench.train, trial.settings).score(bench.val).where("y_pred = 1")
+        assert dict(alone.groupBy("canceled").count().collect()) == {1: trial.scores.tp, 0: trial.scores.fp}
+    stored = Classifier.load(bench.workspace, winner.folder)
+    assert probabilities(fit(family, bench.train, stored.settings), bench.val) == probabilities(stored, bench.val)
+
+
+def test_feature_sampling_and_the_least_gain_change_boosted_trees(spark, bench):
+    plain, sampled, thrifty = (
+        fit("XGBClassifier", bench.train, {"n_estimators": 2, "max_depth": 5, **more}).model.as_ensemble(spark).nodes
+        for more in ({}, {"colsample_bytree": 0.5}, {"gamma": 1})
+    )
+    assert list(sampled.feature) != list(plain.feature)
+    assert len(thrifty) < len(plain)
 
 
 def test_tuning_logs_every_trial_and_marks_the_first_best(spark, learnable_dir, workspace):
@@ -240,8 +303,9 @@ def test_tuning_logs_every_trial_and_marks_the_first_best(spark, learnable_dir,
     assert read_table(spark, workspace.root, "run_params").where("param_key = 'random_state'").count() == 4 + 1
 
 
-def test_the_best_family_wins(spark, learnable_dir):
-    families = ["random_forest", "logistic_regression"]
+def test_the_best_family_wins(spark, learnable_dir, monkeypatch):
+    monkeypatch.setitem(tuning.GRIDS, "gradient_boosting", {"n_estimators": (5,)})
+    families = ["random_forest", "gradient_boosting", "logistic_regression"]
     best = training.tune_model_families(spark, learnable_dir, families=families, trial_count=1).toPandas()
 
     assert list(best.family) == families

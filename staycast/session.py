@@ -37,13 +37,6 @@ def build_session(master: str | None = None, conf: Mapping[str, str] | None = No
     return (builder.master(master) if master else builder).getOrCreate()
 
 
-def tune_for_wide_tables(spark: SparkSession) -> None:
-    """Apply those of ``WIDE_TABLE_SETTINGS`` that the session's owner has left unset."""
-    for key, value in WIDE_TABLE_SETTINGS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
-
-
 @contextmanager
 def session_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change runtime settings for the length of a block."""

@@ -93,6 +93,12 @@ def make_folder(spark: SparkSession, location: str) -> None:
     file_system.mkdirs(path)
 
 
+def rename(spark: SparkSession, source: str, target: str) -> None:
+    file_system, path = _locate(spark, source)
+    if not file_system.rename(path, _locate(spark, target)[1]):
+        raise OSError(f"Could not rename {source} to {target}")
+
+
 def exists(spark: SparkSession, location: str) -> bool:
     file_system, path = _locate(spark, location)
     return file_system.exists(path)

@@ -9,7 +9,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from staycast.schemas import TABLE_SCHEMAS
-from staycast.session import tune_for_wide_tables
+from staycast.sources import storage
 
 MAX_CONFIGURATION_ROWS = 200_000
 
@@ -20,7 +20,6 @@ def table_path(data_dir: str, name: str) -> str:
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """An input table under its declared schema."""
-    tune_for_wide_tables(spark)
     return spark.read.schema(TABLE_SCHEMAS[name]).parquet(table_path(data_dir, name))
 
 
@@ -29,10 +28,18 @@ def read_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
 
     The columns in which loading notes where a row came from are not part of the data.
     """
-    tune_for_wide_tables(spark)
     return spark.read.parquet(table_path(data_dir, name)).drop("file_name", "line_no")
 
 
+def input_files(spark: SparkSession, data_dir: str, *names: str) -> DataFrame:
+    """The ``path``, ``length`` and time of ``change`` of every file of the named tables, without opening any."""
+    present = [path for path in (table_path(data_dir, name) for name in names) if storage.exists(spark, path)]
+    if not present:
+        return small_table(spark, [], "path string, length bigint, change bigint")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(present)
+    return files.selectExpr("path", "length", "unix_millis(modificationTime) AS change")
+
+
 def spread(df: DataFrame, source: DataFrame) -> DataFrame:
     """Deal rows out to all cores ahead of costly per-row work, if the table they stem from is read by few tasks."""
     cores = df.sparkSession.sparkContext.defaultParallelism

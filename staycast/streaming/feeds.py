@@ -1,7 +1,7 @@
 """Feeds: folders in which deliveries of rows land, and the running of a streaming query over them."""
 
-import math
-from collections.abc import Mapping, Sequence
+import uuid
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,9 +9,12 @@ from pyspark.sql.streaming import DataStreamWriter
 
 from staycast.schemas import TABLE_SCHEMAS
 from staycast.session import session_settings
+from staycast.sources import storage
+from staycast.sources.tables import input_files, small_table, table_path
 from staycast.sources.workspace import Workspace
 
-ROWS_PER_STATE_PARTITION = 20_000
+# Fixed at a query's first start, so choose it for the volume to come. It defaults to the session's shuffle partitions.
+STATE_PARTITIONS_SETTING = "spark.staycast.statePartitions"
 
 _STATE_STORE = "spark.sql.streaming.stateStore"
 
@@ -30,28 +33,45 @@ class Feed:
     workspace: Workspace
     table: str
 
+    @property
+    def folder(self) -> str:
+        return self.workspace.path(f"feeds/{self.table}")
+
     def read(self) -> DataFrame:
         """The feed as a stream, under the table's declared schema."""
         reader = self.workspace.spark.readStream.schema(TABLE_SCHEMAS[self.table])
-        return reader.parquet(self.workspace.path(f"feeds/{self.table}/*"))
-
-    def deliver(self, name: str, rows: DataFrame) -> bool:
-        """Land a delivery unless it has landed before; tells whether it was new."""
-        folder = f"feeds/{self.table}/{name}"
-        is_new = not self.workspace.has_table(folder)
-        if is_new:
-            self.workspace.write_table(folder, rows)
-        return is_new
-
-
-def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: int | None = None) -> None:
-    """Start a query from its checkpoint, process all that has landed, and stop.
-
-    ``state_partitions`` counts only at the first start; it defaults to the session's shuffle partitions.
-    """
+        return reader.parquet(f"{self.folder}/*")
+
+    def deliver(self, rows: DataFrame) -> None:
+        """Land rows as a new delivery. It is written aside first, so that the stream sees all of it or none."""
+        spark, name = self.workspace.spark, uuid.uuid4().hex
+        self.workspace.write_table(f"unfinished_deliveries/{name}", rows)
+        storage.make_folder(spark, self.folder)
+        storage.rename(spark, self.workspace.path(f"unfinished_deliveries/{name}"), f"{self.folder}/{name}")
+
+    def new_files(self, data_dir: str) -> DataFrame:
+        """The ``input_files`` of the table that have not been replayed, or have changed since."""
+        spark, ledger = self.workspace.spark, self.workspace.path(self._ledger)
+        if not storage.exists(spark, table_path(data_dir, self.table)):
+            raise FileNotFoundError(table_path(data_dir, self.table))
+        files = input_files(spark, data_dir, self.table)
+        if storage.exists(spark, ledger):
+            files = files.subtract(spark.read.schema(files.schema).parquet(ledger))
+        return files
+
+    def mark_replayed(self, files: DataFrame) -> None:
+        self.workspace.append_table(self._ledger, files)
+
+    @property
+    def _ledger(self) -> str:
+        return f"replayed_files/{self.table}"
+
+
+def catch_up(spark: SparkSession, writer: DataStreamWriter) -> None:
+    """Start a query from its checkpoint, process all that has landed, and stop."""
     settings = dict(DISK_STATE_SETTINGS)
-    if state_partitions:
-        settings["spark.sql.shuffle.partitions"] = str(state_partitions)
+    if partitions := spark.conf.get(STATE_PARTITIONS_SETTING, None):
+        settings["spark.sql.shuffle.partitions"] = partitions
     with session_settings(spark, settings):
         query = writer.trigger(availableNow=True).start()
     try:
@@ -60,17 +80,26 @@ def catch_up(spark: SparkSession, writer: DataStreamWriter, state_partitions: in
         query.stop()
 
 
-def replay(writer: DataStreamWriter, deliveries: Mapping[Feed, Sequence[DataFrame]]) -> None:
-    """Backfill a streaming query from stored rows: land one delivery per feed, catch up, and so on.
+def replay(
+    writer: DataStreamWriter, data_dir: str, cuts: Mapping[Feed, Callable[[DataFrame], Sequence[DataFrame]]]
+) -> None:
+    """Bring a streaming query up to date with stored tables: cut their new files into deliveries and land them in turn.
 
-    A replay that was stopped can be started again; deliveries that had landed are not repeated.
+    Files count as replayed only at the end. After a stop, or when a file was rewritten, rows therefore land again, and
+    the queries recognise them as copies. The list of files passes through the driver, as it does for any scan.
     """
-    spark = next(iter(deliveries)).workspace.spark
-    steps = list(zip(*deliveries.values(), strict=True))
-    expected_rows = len(steps) * sum(rows.count() for rows in steps[0])
-    most_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    partitions = max(1, min(most_partitions, math.ceil(expected_rows / ROWS_PER_STATE_PARTITION)))
-    for number, step in enumerate(steps, start=1):
-        landed = [feed.deliver(f"replay-{number}", rows) for feed, rows in zip(deliveries, step, strict=True)]
-        if any(landed) or number == len(steps):
-            catch_up(spark, writer, partitions)
+    spark = next(iter(cuts)).workspace.spark
+    if all(storage.exists(spark, feed.folder) for feed in cuts):
+        catch_up(spark, writer)
+    listings, deliveries = {}, []
+    for feed, cut in cuts.items():
+        new = feed.new_files(data_dir)
+        files, schema = new.collect(), TABLE_SCHEMAS[feed.table]
+        listings[feed] = small_table(spark, files, new.schema)
+        deliveries.append(cut(spark.read.schema(schema).parquet(*(file.path for file in files))))
+    for step in zip(*deliveries, strict=True):
+        for feed, rows in zip(cuts, step, strict=True):
+            feed.deliver(rows)
+        catch_up(spark, writer)
+    for feed, files in listings.items():
+        feed.mark_replayed(files)

@@ -17,13 +17,14 @@ from staycast.models.classifier import with_predictions
 from staycast.models.ensemble import TreeEnsemble
 from staycast.operators import drift, exports
 from staycast.operators.features import prepare
-from staycast.operators.keys import union_all
+from staycast.operators.keys import lookup_stored, union_all
 from staycast.operators.profiles import summaries
 from staycast.operators.rules import Rule, bind_suites
 from staycast.operators.run_history import trials
 from staycast.operators.validation import fault_counts
 from staycast.schemas import BOOKING_SCHEMA, CHANGE_ORDER, EVENT_TIME, KEY, LABEL, MODEL_FEATURES
 from staycast.session import cached, concurrently
+from staycast.sources.storage import scratch_scope
 from staycast.sources.workspace import Workspace
 from staycast.stores.feature_store import FeatureStore
 from staycast.stores.keyed_table import KeyedTable
@@ -42,12 +43,14 @@ ARRIVAL_COLUMNS = (
     "arrivaltimeofday",
 )
 OUTCOME_HORIZON_DAYS = 45
+DEFAULT_SALTS = 16
 
 _SALTS_DOCUMENT = "checkpoints/labeled_predictions_salts.json"
 _FILE_SUMMARY_SCHEMA = (
     "file_name string, accepted_rows bigint, rejected_lines bigint, untimed_rows bigint, "
     "first_arrival timestamp_ntz, last_arrival timestamp_ntz"
 )
+_PROGRESS_SCHEMA = "file_name string, batch_id bigint, last_line bigint"
 _VERDICT_SCHEMA = "week_start date, column_name string, week_count bigint, total_variation double, drifted boolean"
 
 
@@ -62,24 +65,35 @@ def _keyed_table(workspace: Workspace, name: str, schema: str, key: Sequence[str
 def load_arriving_files(lines: DataFrame, workspace: Workspace) -> Maintained:
     """Add the rows of exports, each arriving whole, to ``prepared`` and their bad lines to ``rejected_lines``.
 
-    Each batch owns one partition of both tables, which a retry replaces. The kept table sums up each file.
+    Each batch owns one partition of both tables, which a retry replaces. The kept table sums up each file. An
+    export that arrives again adds only the lines by which it has grown.
     """
     files = _keyed_table(workspace, "loaded_files", _FILE_SUMMARY_SCHEMA, ["file_name"])
+    progress = _keyed_table(workspace, "loaded_lines", _PROGRESS_SCHEMA, ["file_name", "batch_id"])
+
+    def parse(batch: DataFrame, batch_id: int) -> DataFrame:
+        earlier = progress.read().where(F.col("batch_id") < batch_id)
+        earlier = earlier.join(batch.select("file_name").distinct(), "file_name")
+        loaded = earlier.groupBy("file_name").agg(F.max("last_line").alias("last_line"))
+        return lookup_stored(exports.parse_bookings(batch), loaded, ["file_name"], "left")
 
     def load(batch: DataFrame, batch_id: int) -> None:
-        with cached(exports.parse_bookings(batch)) as parsed:
-            accepted = prepare(exports.accepted_rows(parsed), ["file_name", "line_no"])
-            rejected = exports.rejected_lines(parsed)
+        with scratch_scope(batch.sparkSession), cached(parse(batch, batch_id)) as parsed:
+            timed = prepare(exports.accepted_rows(parsed), ["file_name"])
             outcomes = [
                 batch.select("file_name"),
-                accepted.selectExpr("file_name", "true AS accepted", EVENT_TIME),
-                rejected.selectExpr("file_name", "false AS accepted"),
+                timed.selectExpr("file_name", "true AS accepted", EVENT_TIME),
+                exports.rejected_lines(parsed).selectExpr("file_name", "false AS accepted"),
             ]
             summary = union_all(outcomes).groupBy("file_name").agg(*_file_figures())
+            ends = batch.groupBy("file_name").agg(F.max("line_no").alias("last_line"), F.expr(f"{batch_id}L batch_id"))
+            new = parsed.where("last_line IS NULL OR line_no > last_line")
+            accepted = prepare(exports.accepted_rows(new), ["file_name", "line_no"])
             writes = [
                 lambda: workspace.write_table(f"prepared/batch_id={batch_id}", accepted),
-                lambda: workspace.write_table(f"rejected_lines/batch_id={batch_id}", rejected),
+                lambda: workspace.write_table(f"rejected_lines/batch_id={batch_id}", exports.rejected_lines(new)),
                 lambda: files.merge(summary, one_row_per_key=True),
+                lambda: progress.merge(ends, one_row_per_key=True),
             ]
             concurrently(batch.sparkSession, writes)
 
@@ -161,15 +175,15 @@ def match_outcomes(
     predictions: DataFrame,
     outcomes: DataFrame,
     workspace: Workspace,
-    salts: int = 1,
+    salts: int = DEFAULT_SALTS,
     hot_bookings: Mapping[int, int] | None = None,
 ) -> Maintained:
     """Append to ``labeled_predictions`` each prediction with each outcome reported within the horizon after it.
 
     Either side may come first. A stream join cannot split a hot key by itself, so a booking's predictions are dealt
-    to several partitions and its few outcomes are sent to all of them. ``hot_bookings`` gives that number for the
-    bookings known to be scored very often, and ``salts`` for all others. The stored state is laid out by these
-    numbers, so those of the first start stay in force.
+    to several partitions and its few outcomes are sent to all of them. ``salts`` is that number for every booking,
+    as any may turn hot, and ``hot_bookings`` can raise it for some. The stored state is laid out by these numbers, so
+    those of the first start stay in force.
     """
     if not workspace.has_document(_SALTS_DOCUMENT):
         workspace.write_document(_SALTS_DOCUMENT, {"usual": salts, "hot": dict(hot_bookings or {})})

@@ -1,19 +1,31 @@
 """Late copies and restarts. The results of all streaming jobs are compared with SQL among the other jobs."""
 
+import shutil
+
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from staycast.catalog import JOBS
 from staycast.schemas import TABLE_SCHEMAS
+from staycast.session import session_settings
+from staycast.sources.storage import list_names, shared_folder
 from staycast.sources.tables import small_table
 from staycast.stores.keyed_table import KeyedTable
 from staycast.streaming import jobs, queries
-from staycast.streaming.feeds import Feed, catch_up
+from staycast.streaming.feeds import STATE_PARTITIONS_SETTING, Feed, catch_up
 from tests.comparison import assert_same_rows, run_sql
 from tests.made_up_tables import day
 
 
-def deliver(feed: Feed, name: str, rows: list[tuple]) -> None:
-    feed.deliver(name, small_table(feed.workspace.spark, rows, TABLE_SCHEMAS[feed.table]))
+@pytest.fixture(autouse=True)
+def two_state_partitions(spark):
+    with session_settings(spark, {STATE_PARTITIONS_SETTING: "2"}):
+        yield
+
+
+def deliver(feed: Feed, rows: list[tuple]) -> None:
+    feed.deliver(small_table(feed.workspace.spark, rows, TABLE_SCHEMAS[feed.table]))
 
 
 def test_a_copy_counts_once_however_late_it_comes(spark, workspace):
@@ -21,11 +33,12 @@ def test_a_copy_counts_once_however_late_it_comes(spark, workspace):
     query = queries.follow_searches(feed.read(), workspace)
     old, new, older = (("run", "val_f1_score", 0.5, day(number), 0) for number in (1, 900, 0))
 
-    for name, rows in (("first", [old, new]), ("second", [old, older])):
-        deliver(feed, name, rows)
-        catch_up(spark, query.writer, state_partitions=2)
+    for rows in ([old, new], [old, older]):
+        deliver(feed, rows)
+        catch_up(spark, query.writer)
 
     assert query.read().collect() == [("run", 3, 0.5, day(0), day(900))]
+    assert list_names(spark, workspace.path("checkpoints/best_trials/state/0")) == ["0", "1", "_metadata"]
 
 
 def test_an_outcome_may_arrive_before_its_prediction(spark, workspace):
@@ -33,10 +46,10 @@ def test_an_outcome_may_arrive_before_its_prediction(spark, workspace):
     query = queries.match_outcomes(predictions.read(), outcomes.read(), workspace, hot_bookings={7: 2})
     reports = [(7, 1, day(number)) for number in (-1, 0, 45, 45.001)]
 
-    deliver(outcomes, "first", reports)
-    catch_up(spark, query.writer, state_partitions=2)
-    deliver(outcomes, "again", reports)
-    deliver(predictions, "late", [(prediction_id, 7, 3, day(0), 1, 0.9) for prediction_id in range(6)] * 2)
+    deliver(outcomes, reports)
+    catch_up(spark, query.writer)
+    deliver(outcomes, reports)
+    deliver(predictions, [(prediction_id, 7, 3, day(0), 1, 0.9) for prediction_id in range(6)] * 2)
     restarted_with_other_salts = queries.match_outcomes(predictions.read(), outcomes.read(), workspace, salts=50)
     catch_up(spark, restarted_with_other_salts.writer)
 
@@ -60,3 +73,22 @@ def test_a_batch_that_was_stored_but_not_confirmed_is_not_doubled(spark, hostile
     assert_same_rows(result, run_sql(hostile_dir, f"FROM @{job.__name__}"))
     if job is jobs.stream_booking_files:
         assert spark.read.parquet(workspace.path("prepared")).count() == sum(result["accepted_rows"].to_pylist())
+
+
+@pytest.mark.parametrize("name", [name for name in JOBS if name.startswith("stream_")])
+def test_a_second_run_after_the_input_grew_equals_one_run_over_all_rows(spark, hostile_dir, workspace, tmp_path, name):
+    tables = shutil.copytree(hostile_dir, tmp_path / "tables")
+    for table in ("booking_lines", "booking_updates", "booking_outcomes", "prediction_log", "run_metrics"):
+        rows = pq.read_table(tables / f"{table}.parquet")
+        rows = rows.sort_by("line_no") if table == "booking_lines" else rows
+        pq.write_table(rows[: len(rows) // 2], tables / f"{table}.parquet")
+    scratch_before = list_names(spark, f"{shared_folder(spark)}/staycast")
+    JOBS[name](spark, str(tables), workspace.root, deliveries=1)
+    shutil.copytree(hostile_dir, tables, dirs_exist_ok=True)
+
+    result = JOBS[name](spark, str(tables), workspace.root, deliveries=1).toArrow()
+
+    assert_same_rows(result, run_sql(hostile_dir, f"FROM @{name}"))
+    assert list_names(spark, f"{shared_folder(spark)}/staycast") == scratch_before
+    if name == "stream_booking_files":
+        assert spark.read.parquet(workspace.path("prepared")).count() == sum(result["accepted_rows"].to_pylist())

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from staycast.functions.fragments import finite, is_floating, quoted
-from staycast.operators.keys import first_per_mostly_unique_key
+from staycast.operators.keys import first_per_mostly_unique_key, lookup, repeat_rows
 from staycast.operators.ordering import sort_values
 from staycast.operators.split import ARRIVAL_ORDER
 from staycast.schemas import BOOKING_COLUMNS, EVENT_TIME, HEADER_RENAMES, KEY, LABEL, MODEL_FEATURES, PREPARED_COLUMNS
@@ -96,10 +96,14 @@ def current_rows(bookings: DataFrame, within: Sequence[str] = ()) -> DataFrame:
 
 
 def timed_labels(labels: DataFrame, prepared: DataFrame) -> DataFrame:
-    """Give each label the arrival time of every prepared row with its id in the same slice."""
+    """Give each label the arrival time of every prepared row with its id in the same slice.
+
+    Equal labels are counted first, so the pairs of a much repeated id arise in many tasks and not in the join.
+    """
     require_columns(labels, [LABEL])
     on = ["slice", KEY]
-    return labels.select(*on, LABEL).join(prepared.select(*on, EVENT_TIME), on)
+    timed = lookup(prepared.select(*on, EVENT_TIME), labels.groupBy(*on, LABEL).count(), on)
+    return repeat_rows(timed.select(*on, LABEL, EVENT_TIME, "count"), "count")
 
 
 def has_values(names: Sequence[str]) -> str:

@@ -1,9 +1,7 @@
 """Work by key that stays balanced when one key holds a large share of the rows."""
 
-import math
 from collections.abc import Iterable, Sequence
 from functools import reduce
-from typing import Any
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -12,6 +10,7 @@ from staycast.sources.storage import materialize_counted
 
 # Rows of a few hundred bytes at most, which keeps a broadcast below 100 MB.
 MAX_BROADCAST_ROWS = 200_000
+COPIES_PER_CHUNK = 10_000
 
 
 def first_per_key(df: DataFrame, key: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -43,27 +42,35 @@ def lookup(facts: DataFrame, per_key: DataFrame, key: Sequence[str], how: str =
     the partitioning of the aggregate. Restating the key hides that partitioning, so the hot key is split. Whether
     ``per_key`` is small enough to broadcast is left to Spark's check of its size.
     """
-    return facts.join(per_key.withColumns({name: F.greatest(name, name) for name in key}), list(key), how)
+    return facts.join(_restated(per_key, key), list(key), how)
+
+
+def _restated(df: DataFrame, key: Sequence[str]) -> DataFrame:
+    return df.withColumns({name: F.greatest(name, name) for name in key})
 
 
 def lookup_stored(facts: DataFrame, per_key: DataFrame, key: Sequence[str], how: str = "inner") -> DataFrame:
     """Like ``lookup`` for a narrow table that is usually small, which Spark cannot tell before it has computed it.
 
     The table is stored and counted first. Few rows are broadcast, so that ``facts`` is not shuffled at all; many are
-    joined with skew handling.
+    joined with skew handling. Spark gives that up to spare a later aggregate on the same key its shuffle, so the
+    result's partitioning is hidden too.
     """
     stored, size = materialize_counted(per_key)
-    return facts.join(stored.hint("broadcast" if size <= MAX_BROADCAST_ROWS else "merge"), list(key), how)
+    if size <= MAX_BROADCAST_ROWS:
+        return facts.join(F.broadcast(stored), list(key), how)
+    return _restated(facts.join(stored.hint("merge"), list(key), how), key)
 
 
-def hot_keys(df: DataFrame, key: str, pieces: int) -> dict[Any, int]:
-    """If the rows were cut into equal ``pieces``: the keys that fill more than one, and how many each of them needs.
+def repeat_rows(df: DataFrame, copies: str) -> DataFrame:
+    """Each row as many times as its positive column ``copies`` says, without that column.
 
-    There are fewer such keys than pieces.
+    Rows are dealt out in chunks before they multiply. Spark cannot do that itself, as it sees only how small they are.
     """
-    piece_rows = math.ceil(df.count() / pieces)
-    crowded = df.groupBy(key).count().where(F.col("count") > piece_rows)
-    return {value: math.ceil(rows / piece_rows) for value, rows in crowded.collect()}
+    chunks = df.withColumn("_left", F.explode(F.expr(f"sequence({copies}, 1, -{COPIES_PER_CHUNK})")))
+    dealt = chunks.repartition(int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")))
+    each_copy = F.explode(F.expr(f"sequence(1, least(_left, {COPIES_PER_CHUNK}))"))
+    return dealt.withColumn("_copy", each_copy).drop(copies, "_left", "_copy")
 
 
 def union_all(tables: Iterable[DataFrame]) -> DataFrame:

@@ -32,6 +32,8 @@ def test_the_first_row_of_a_key_is_the_same_either_way(rows, can_broadcast):
     assert sorted(found.collect()) == sorted(rows.groupBy("key").max("id").collect())
 
 
-def test_a_hot_key_needs_pieces_in_proportion_to_its_rows(rows):
-    assert keys.hot_keys(rows, "key", pieces=30) == {0: 10}
-    assert keys.hot_keys(rows.limit(0), "key", pieces=30) == {}
+def test_the_copies_of_one_row_arise_in_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(keys, "COPIES_PER_CHUNK", 10)
+    copies = keys.repeat_rows(spark.range(0, 2, 1, 1).selectExpr("id", "1 + 804 * id AS copies"), "copies")
+    assert dict(copies.groupBy("id").count().collect()) == {0: 1, 1: 805}
+    assert max(rows for _, rows in copies.groupBy(F.spark_partition_id()).count().collect()) <= 110

@@ -6,13 +6,25 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.jobs.inputs import booking_split
+from staycast.jobs.loading import csv_header_check, csv_type_inference
 from staycast.jobs.monitoring import confusion_matrices
+from staycast.jobs.quality import repeated_booking_ids
+from staycast.operators import keys
 from staycast.operators.features import current_rows, prepare
 from staycast.operators.keys import lookup
 from staycast.operators.rules import Rule, bind
 from staycast.operators.validation import fault_counts
 from staycast.session import session_settings
 from staycast.sources.tables import read_table
+from tests.comparison import assert_same_rows, run_sql
+from tests.made_up_tables import booking, write_tables
+
+AS_IF_LARGE = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
+}
 
 
 @pytest.mark.parametrize(("name", "comparison"), [("train", "LessThanOrEqual"), ("test", "GreaterThanOrEqual")])
@@ -42,13 +54,23 @@ def test_evaluation_reads_only_the_columns_it_needs(spark, sample_dir, plan_of):
 def test_a_lookup_splits_a_hot_key(spark, plan_of):
     facts = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 2 = 0, 0, id) AS key", "xxhash64(id) AS payload")
     per_key = spark.range(60_000).groupBy(F.expr("id div 2 AS key")).count()
-    as_if_large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "10k",
-        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
-        "spark.sql.adaptive.advisoryPartitionSizeInBytes": "10k",
-    }
-    with session_settings(spark, as_if_large):
+    with session_settings(spark, AS_IF_LARGE):
         joined = lookup(facts, per_key, ["key"], "left")
         assert len(joined.collect()) == 60_000
         assert "skew=true" in plan_of(joined)
+
+
+@pytest.mark.parametrize("job", [csv_header_check, csv_type_inference, repeated_booking_ids])
+def test_a_job_splits_a_hot_key_that_it_cannot_broadcast(spark, tmp_path, monkeypatch, plan_of, job):
+    files = ["huge" if i % 2 else f"file{i % 100}" for i in range(4000)]
+    lines = [(name, i, f"{i**3},{i**5}") for i, name in enumerate(files)]
+    bookings = [booking(i % 2 * (i // 4), arrivalhour=i / 200, dailyrateusd=i / 7) for i in range(4000)]
+    whole = write_tables(tmp_path / "whole", booking_lines=lines, bookings=bookings)
+    for table in ("booking_lines", "bookings"):
+        read_table(spark, whole, table).repartition(8).write.parquet(str(tmp_path / f"{table}.parquet"))
+    monkeypatch.setattr(keys, "MAX_BROADCAST_ROWS", 1)
+
+    with session_settings(spark, AS_IF_LARGE):
+        result = job(spark, str(tmp_path))
+        assert_same_rows(result.toArrow(), run_sql(whole, f"FROM @{job.__name__}"))
+        assert "skew=true" in plan_of(result)

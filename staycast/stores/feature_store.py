@@ -2,7 +2,7 @@
 
 from collections import defaultdict
 from collections.abc import Mapping, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -33,10 +33,11 @@ def load_group_schemas(feature_columns: DataFrame, available: StructType) -> dic
 
 @dataclass(frozen=True)
 class FeatureGroup:
-    """One version of a group. Its table also keeps the key and the event time if ``columns`` leaves them out."""
+    """One version of a group. Beside ``columns``, its table keeps the key, the event time and what orders its rows."""
 
     name: str
     version: int
+    description: str
     columns: Sequence[str]
     event_time: str
     table: KeyedTable
@@ -45,12 +46,44 @@ class FeatureGroup:
     def fields(self) -> list[StructField]:
         return [self.table.schema[name] for name in self.columns]
 
+    @property
+    def schema(self) -> StructType:
+        return StructType(self.fields)
+
     def read(self) -> DataFrame:
         return self.table.read()
 
-    def merge(self, rows: DataFrame, one_row_per_key: bool = False) -> None:
+    def merge(self, rows: DataFrame, one_row_per_key: bool = False, skip_unchanged: bool = False) -> None:
         """Insert or replace rows by key; other keys and other versions stay as they are."""
-        self.table.merge(rows.to(self.table.schema), one_row_per_key)
+        self.table.merge(rows.to(self.table.schema), one_row_per_key, skip_unchanged)
+
+
+def join_groups(groups: Sequence[FeatureGroup]) -> DataFrame:
+    """The keys that all of at least one group hold, with each column from the first group that lists it."""
+    joined = None
+    for group in groups:
+        taken = [KEY] if joined is None else joined.columns
+        features = group.read().select(KEY, *(name for name in group.columns if name not in taken))
+        joined = features if joined is None else joined.join(features, KEY)
+    return joined
+
+
+@dataclass(frozen=True)
+class GroupSettings:
+    """Where an ingest goes: the prefix of the table names, and by group name the version and its description."""
+
+    prefix: str = ""
+    versions: Mapping[str, int] = field(default_factory=dict)
+    descriptions: Mapping[str, str] = field(default_factory=dict)
+
+    def table_name(self, group: str) -> str:
+        return f"{self.prefix}_{group}" if self.prefix else group
+
+    def version(self, group: str) -> int:
+        return self.versions.get(group, DEFAULT_VERSION)
+
+    def description(self, group: str) -> str:
+        return self.descriptions.get(group, "")
 
 
 @dataclass(frozen=True)
@@ -65,18 +98,23 @@ class FeatureStore:
         features: StructType,
         version: int = DEFAULT_VERSION,
         precedence: Sequence[str] = (EVENT_TIME,),
+        description: str = "",
     ) -> FeatureGroup:
-        """A group, created if it is absent. Of two rows with one key, the greater in ``precedence`` is kept."""
-        stored = StructType([StructField(field.name, field.dataType, metadata=field.metadata) for field in features])
-        for column, data_type in ((KEY, "long"), (EVENT_TIME, "timestamp_ntz")):
+        """A group, created if it is absent. Of two rows with one key, the greater in ``precedence`` is kept.
+
+        A version keeps the description that it was created with.
+        """
+        stored = StructType([StructField(each.name, each.dataType, metadata=each.metadata) for each in features])
+        for column in (KEY, EVENT_TIME, *precedence):
             if column not in stored.names:
-                stored.add(column, data_type)
-        if self.workspace.has_document(_definition_path(name, version)):
+                stored.add(column, "timestamp_ntz" if column == EVENT_TIME else "long")
+        if self.has(name, version):
             group = self.get(name, version)
             if group.table.schema.simpleString() != stored.simpleString():
                 raise ValueError(f"Version {version} of {name} has other columns; store these as a new version")
             return group
         definition = {
+            "description": description,
             "primary_key": [KEY],
             "event_time": EVENT_TIME,
             "precedence": list(precedence),
@@ -86,14 +124,32 @@ class FeatureStore:
         self.workspace.write_document(_definition_path(name, version), definition)
         return self._group(name, version, definition)
 
+    def declare(
+        self, schemas: Mapping[str, StructType], settings: GroupSettings, precedence: Sequence[str] = (EVENT_TIME,)
+    ) -> list[FeatureGroup]:
+        """``get_or_create`` for the groups of an ingest."""
+        return [
+            self.get_or_create(
+                settings.table_name(name), schema, settings.version(name), precedence, settings.description(name)
+            )
+            for name, schema in schemas.items()
+        ]
+
+    def has(self, name: str, version: int = DEFAULT_VERSION) -> bool:
+        return self.workspace.has_document(_definition_path(name, version))
+
     def get(self, name: str, version: int = DEFAULT_VERSION) -> FeatureGroup:
         return self._group(name, version, self.workspace.read_document(_definition_path(name, version)))
 
-    def groups(self, version: int = DEFAULT_VERSION) -> list[FeatureGroup]:
-        """All groups that have the version, found from the store alone."""
-        names = map(unquote, storage.list_names(self.workspace.spark, self.workspace.path(_FOLDER)))
-        defined = [name for name in names if self.workspace.has_document(_definition_path(name, version))]
-        return [self.get(name, version) for name in defined]
+    def groups(self) -> list[FeatureGroup]:
+        """All versions of all groups, found from the store alone."""
+        spark, root = self.workspace.spark, self.workspace.path(_FOLDER)
+        found = [
+            (unquote(folder), int(version.removeprefix("v")))
+            for folder in storage.list_names(spark, root)
+            for version in storage.list_names(spark, f"{root}/{folder}")
+        ]
+        return [self.get(*place) for place in found if self.has(*place)]
 
     def _group(self, name: str, version: int, definition: Mapping) -> FeatureGroup:
         table = KeyedTable(
@@ -103,7 +159,8 @@ class FeatureStore:
             definition["primary_key"],
             definition["precedence"],
         )
-        return FeatureGroup(name, version, definition["columns"], definition["event_time"], table)
+        description = definition.get("description", "")
+        return FeatureGroup(name, version, description, definition["columns"], definition["event_time"], table)
 
 
 def _group_path(name: str, version: int) -> str:

@@ -14,6 +14,11 @@ from staycast.sources.tables import small_table
 
 MAX_PENDING_MERGES = 50
 
+# Keys of a few numbers or a short text, which keeps a broadcast below 150 MB.
+MAX_BROADCAST_KEYS = 1_000_000
+
+_EXACT_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS", "timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"}
+
 
 @dataclass(frozen=True)
 class KeyedTable:
@@ -35,19 +40,36 @@ class KeyedTable:
         return bool(self._live_folders())
 
     def read(self) -> DataFrame:
-        """The current rows; none if nothing has been merged."""
+        """The current rows; none if nothing has been merged.
+
+        Unless the changes are very many, only rows with a changed key are shuffled; the others pass straight through.
+        """
         reader = self.spark.read.schema(self.schema)
         parts = [reader.parquet(f"{self.path}/{folder}") for folder in self._live_folders()]
         if len(parts) < 2:
             return parts[0] if parts else small_table(self.spark, [], self.schema)
-        history = union_all(part.withColumn("_merge_no", F.lit(i)) for i, part in enumerate(parts))
-        return self._winners(history, "_merge_no").drop("_merge_no")
-
-    def merge(self, changes: DataFrame, one_row_per_key: bool = False) -> None:
-        """Insert new keys and replace rows that the changes outrank. ``one_row_per_key`` spares a shuffle."""
+        snapshot, *merges = (part.withColumn("_merge_no", F.lit(i)) for i, part in enumerate(parts))
+        changes = union_all(merges)
+        if changes.count() > MAX_BROADCAST_KEYS:
+            return self._winners(union_all([snapshot, changes]), "_merge_no").drop("_merge_no")
+        keys = F.broadcast(changes.selectExpr(*(f"{quoted(name)} AS _key_{i}" for i, name in enumerate(self.key))))
+        same_key = F.expr(" AND ".join(f"{quoted(name)} <=> _key_{i}" for i, name in enumerate(self.key)))
+        untouched, touched = (snapshot.join(keys, same_key, how) for how in ("left_anti", "left_semi"))
+        return union_all([untouched, self._winners(union_all([touched, changes]), "_merge_no")]).drop("_merge_no")
+
+    def merge(self, changes: DataFrame, one_row_per_key: bool = False, skip_unchanged: bool = False) -> None:
+        """Insert new keys and replace rows that the changes outrank. ``one_row_per_key`` spares a shuffle.
+
+        ``skip_unchanged`` reads the table to leave out the rows that it already holds, which suits full reloads.
+        """
         rows = changes.selectExpr(*map(quoted, self.schema.names))
+        rows = rows if one_row_per_key else self._winners(rows)
         live = self._live_folders()
-        self._add_folder(rows if one_row_per_key else self._winners(rows), "changes" if live else "snapshot")
+        if live and skip_unchanged:
+            digest = F.unhex(F.sha2(F.to_json(F.struct("*"), _EXACT_JSON), 256))
+            held = self.read().select(digest.alias("_digest"))
+            rows = rows.withColumn("_digest", digest).join(held, "_digest", "left_anti").drop("_digest")
+        self._add_folder(rows, "changes" if live else "snapshot")
         if len(live) >= MAX_PENDING_MERGES:
             self.compact()
 

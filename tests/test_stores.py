@@ -6,6 +6,7 @@ from pyspark.sql.types import StructType
 
 from staycast.jobs import feature_groups, runs
 from staycast.sources.tables import collect_bounded, read_table, small_table
+from staycast.stores import keyed_table
 from staycast.stores.feature_store import FeatureStore
 from staycast.stores.keyed_table import KeyedTable
 from staycast.stores.tracking import tracked_run
@@ -33,6 +34,18 @@ def test_the_greatest_precedence_wins_and_replaces_the_whole_row(spark, table):
     assert all("-snapshot/" in file for file in table.read().inputFiles())
 
 
+@pytest.mark.parametrize("key_limit", [0, 10])
+def test_after_a_small_merge_only_changed_keys_are_shuffled(spark, table, monkeypatch, plan_of, key_limit):
+    monkeypatch.setattr(keyed_table, "MAX_BROADCAST_KEYS", key_limit)
+    table.merge(small_table(spark, [(None, 0, "keyless")], ROWS))
+    table.compact()
+    table.merge(small_table(spark, [(None, 1, "later"), (2, 6, "later")], ROWS))
+
+    assert set(table.read().collect()) == {(1, None, "first"), (2, 6, "later"), (None, 1, "later")}
+    before_any_shuffle, _, below_the_shuffle = plan_of(table.read()).partition("+- Exchange")
+    assert ("LeftAnti" in before_any_shuffle and "LeftSemi" in below_the_shuffle) == bool(key_limit)
+
+
 def test_a_merge_that_stops_midway_leaves_the_earlier_state(spark, table):
     failing = spark.range(0, 8, 1, 8).selectExpr("id", "9L AS revision", "IF(id < 7, 'x', raise_error('lost')) AS note")
     with pytest.raises(PySparkException, match="lost"):
@@ -63,6 +76,7 @@ def test_ingesting_adds_to_the_stored_keys_and_describes_the_whole_group(spark,
         summary = feature_groups.ingest_feature_groups(spark, guest_tables(tmp_path / name, ids), workspace.root)
 
     assert dict(summary.select("table_name", "row_count").collect()) == {"train_guests": 13, "val_guests": 2}
+    assert spark.read.parquet(workspace.path("feature_store/train_guests/v2/0*")).count() == 13
     summaries, pairs = (
         workspace.read_table(f"feature_statistics/{name}").where("table_name = 'train_guests'").orderBy("computed_at")
         for name in ("summaries", "correlations")
@@ -84,6 +98,7 @@ def test_the_store_switch_turns_all_writes_off(spark, workspace, tmp_path):
     [
         feature_groups.upsert_feature_group,
         feature_groups.merge_late_labels,
+        feature_groups.ingest_group_versions,
         runs.append_run_log,
         runs.register_model_versions,
     ],

@@ -19,7 +19,7 @@ from staycast.jobs import (
     serving,
     training,
 )
-from staycast.plans import data_run, full_run
+from staycast.plans import data_run, full_run, store_run
 from staycast.streaming import jobs as streams
 
 _DATA_MODULES = (loading, preparation, quality, profiling, feature_groups, drift)
@@ -33,7 +33,7 @@ def _is_job(function: Callable) -> bool:
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     name: function
-    for module in (*_DATA_MODULES, *_MODEL_MODULES, streams, data_run, full_run)
+    for module in (*_DATA_MODULES, *_MODEL_MODULES, streams, data_run, full_run, store_run)
     for name, function in vars(module).items()
     if getattr(function, "__module__", None) == module.__name__ and not name.startswith("_") and _is_job(function)
 }

@@ -5,8 +5,6 @@ The distinct n-grams of a block are joined with the count tables, and the block
 However frequent an n-gram is, it thus crosses the network once per block and not once per occurrence.
 """
 
-from collections.abc import Iterator
-
 import numpy as np
 import pandas as pd
 import pyarrow as pa

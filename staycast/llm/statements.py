@@ -1,26 +1,31 @@
 """What the corpus jobs with exact results compute, in DuckDB's SQL and with no regard for scale. Tests compare them."""
 
 NEAR_COPY_GROUPS = r"""
-WITH RECURSIVE words AS (
+WITH RECURSIVE texts AS (
     SELECT doc_id, regexp_extract_all(
         translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[^\x20\x09-\x0D]+'
     ) AS w
     FROM documents
-), sets AS (
-    SELECT doc_id, list_sort(list_distinct(
-        [array_to_string(w[i:i + 4], ' ') FOR i IN range(1, least(len(w), greatest(len(w) - 4, 1)) + 1)]
-    )) AS shingles
-    FROM words
+), words AS (
+    SELECT doc_id, unnest(w) AS word, unnest(range(len(w))) AS place, len(w) AS n_words FROM texts
+), shingles AS (
+    SELECT DISTINCT doc_id, string_agg(word, ' ') OVER (
+        PARTITION BY doc_id ORDER BY place ROWS BETWEEN CURRENT ROW AND 4 FOLLOWING
+    ) AS shingle
+    FROM words QUALIFY place = 0 OR place + 5 <= n_words
 ), elements AS (
-    SELECT doc_id, len(shingles) AS size, unnest(shingles) AS shingle FROM sets
-), links AS (
+    SELECT *, count(*) OVER (PARTITION BY doc_id) AS size FROM shingles
+), sets AS (
+    SELECT doc_id, count(shingle) AS n_shingles, string_agg(shingle, chr(10) ORDER BY shingle) AS content
+    FROM documents LEFT JOIN shingles USING (doc_id) GROUP BY doc_id
+), links AS MATERIALIZED (
     SELECT a.doc_id AS a, b.doc_id AS b FROM elements a JOIN elements b USING (shingle)
     GROUP BY a.doc_id, b.doc_id, a.size, b.size HAVING 100 * count(*) >= 75 * (a.size + b.size - count(*))
 ), reached(doc_id, other) AS (
     SELECT doc_id, doc_id FROM documents UNION SELECT doc_id, b FROM reached JOIN links ON other = a
 )
-SELECT doc_id, len(shingles) AS n_shingles, component_id,
-       if(len(shingles) = 0, doc_id, min(doc_id) OVER (PARTITION BY shingles)) AS class_id
+SELECT doc_id, n_shingles, component_id,
+       if(n_shingles = 0, doc_id, min(doc_id) OVER (PARTITION BY content)) AS class_id
 FROM sets JOIN (SELECT doc_id, min(other) AS component_id FROM reached GROUP BY doc_id) USING (doc_id)
 """
 

@@ -20,13 +20,16 @@ from pyspark.sql import functions as F
 from staycast.llm.arrays import run_hashes, text_chunks, word_hashes
 from staycast.llm.tables import join_side, one_per_id, per_document, store, stored_result, texts_by_id, tile
 from staycast.llm.words import BLANK, NOT_BLANK, verbatim_words
-from staycast.operators.keys import lookup
+from staycast.operators.keys import lookup, union_all
 
 CHUNK_BYTES = 4_000_000
 MAX_PASSAGE_WINDOWS = 512
 AUTOMATON_CHARS = 1_000_000
 STREAMED_CHARS_PER_TASK = 8_000_000
 
+# Counting windows is by far the largest shuffle. Doing it in parts divides the disk that it needs at any one time.
+COUNTING_PASSES = 3
+
 _LONG_WORD = re.compile(r" [^ ]{65,}")
 
 
@@ -122,19 +125,7 @@ def _recurring_passages(texts: DataFrame, anchors: DataFrame, window_words: int)
     stretches = store(distinct.withColumn("stretch", F.monotonically_increasing_id()))
     stretches = stretches.select("stretch", "copies", F.split("text", " ").alias("words"))
 
-    windows = (
-        stretches.withColumn("start", F.explode(F.expr(f"sequence(0, greatest(size(words) - {window_words}, 0))")))
-        .withColumn("window", F.array_join(F.slice("words", F.col("start") + 1, window_words), " "))
-        .withColumn("before", F.xxhash64(F.get("words", F.col("start") - 1)))
-        .groupBy(F.xxhash64("window"), F.xxhash64(F.lit(1), "window"))
-        .agg(
-            F.sum("copies").alias("occurrences"),
-            F.min(F.struct("stretch", "start")).alias("first"),
-            (F.min("before") == F.max("before")).alias("has_one_way_in"),
-        )
-        .where("occurrences > 1")
-        .select("first.*", "occurrences", "has_one_way_in")
-    )
+    windows = union_all(store(_repeated_windows(stretches, window_words, part)) for part in range(COUNTING_PASSES))
     in_order = Window.partitionBy("stretch").orderBy("start")
     prolongs = (
         F.col("has_one_way_in")
@@ -154,6 +145,26 @@ def _recurring_passages(texts: DataFrame, anchors: DataFrame, window_words: int)
     return passages.select("passage", F.inline(first_anchor))
 
 
+def _repeated_windows(stretches: DataFrame, window_words: int, part: int) -> DataFrame:
+    """One occurrence of each repeated window whose first and last word put it into this part."""
+    ends = f"xxhash64(get(words, start), get(words, start + {window_words - 1}))"
+    return (
+        stretches.withColumn("start", F.explode(F.expr(f"sequence(0, greatest(size(words) - {window_words}, 0))")))
+        .where(f"pmod({ends}, {COUNTING_PASSES}) = {part}")
+        .withColumn("window", F.array_join(F.slice("words", F.col("start") + 1, window_words), " "))
+        .withColumn("before", F.xxhash64(F.get("words", F.col("start") - 1)))
+        .groupBy(F.xxhash64("window"), F.xxhash64(F.lit(1), "window"))
+        .agg(
+            F.sum("copies").alias("occurrences"),
+            F.min("stretch").alias("stretch"),
+            F.min_by("start", "stretch").alias("start"),
+            (F.min("before") == F.max("before")).alias("has_one_way_in"),
+        )
+        .where("occurrences > 1")
+        .select("stretch", "start", "occurrences", "has_one_way_in")
+    )
+
+
 def _occurrences(texts: DataFrame, anchors: DataFrame, passages: DataFrame) -> DataFrame:
     """Every occurrence of every passage. A shard's automaton reads all text near the anchors of its passages."""
     chars, count = passages.agg(F.coalesce(F.sum(F.length("passage")), F.lit(1)), F.count("*")).first()

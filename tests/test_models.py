@@ -13,7 +13,7 @@ from staycast.jobs.runs import run_leaderboard
 from staycast.models import adaboost, ensemble, lifecycle, tuning
 from staycast.models.classifier import Classifier, LinearModel
 from staycast.models.fitting import fit
-from staycast.models.settings import resolve, salvage
+from staycast.models.settings import DEFAULT_SETTINGS, resolve, salvage
 from staycast.models.training_set import training_set
 from staycast.operators.features import prepare
 from staycast.schemas import MODEL_FEATURES
@@ -356,3 +356,28 @@ def test_a_drifted_month_leads_to_a_refit(spark, tmp_path):
     assert [month.month for month in months.trained_through] == [1] * 3 + [4] * 8
     assert months.train_rows.iloc[-1] == sum(row["arrivalmonth"] <= 4 for row in rows)
     assert 2 * months.tp.sum() / (months.tp + months.fp + months.positives).sum() > 0.7
+
+
+def test_exported_bookings_are_scored_by_the_next_two_versions(spark, tmp_path, monkeypatch):
+    for family in ("random_forest", "gradient_boosting"):
+        monkeypatch.setitem(DEFAULT_SETTINGS, family, DEFAULT_SETTINGS[family] | {"n_estimators": 2, "max_depth": 2})
+    rows = [booking(1, bookingtoarrivaldays=360, canceled=""), booking(2, dailyrateusd="NA")]
+    lines = [("new.csv", i, ",".join(map(str, fields))) for i, fields in enumerate([rows[0], *map(dict.values, rows)])]
+    versions = [(1, "cancel_risk", 4, None, day(0), "champion")]
+    data_dir = write_tables(tmp_path, bookings=learnable_bookings(300), booking_lines=lines, model_versions=versions)
+
+    scored = serving.score_new_bookings(spark, data_dir)
+
+    assert sorted(scored.select("chosen_by", "line_no", "version_no", "canceled", "y_pred").collect()) == [
+        ("alias", 1, 5, None, 1),
+        ("alias", 2, 5, 0, None),
+        ("version", 1, 6, None, 1),
+        ("version", 2, 6, 0, None),
+    ]
+
+
+def test_a_search_of_regularised_boosting_reports_all_its_settings(spark, learnable_dir):
+    grid = {"n_estimators": (2,), "max_depth": (2,), "colsample_bytree": (0.8,), "gamma": (0, 1)}
+    trials = training.tune_regularised_boosting(spark, learnable_dir, trial_count=2, grid=grid).collect()
+    assert sorted(row[1:7] for row in trials) == [(2, 2, 0.1, 1.0, 0.8, 0.0), (2, 2, 0.1, 1.0, 0.8, 1.0)]
+    assert sum(row.is_best for row in trials) == 1

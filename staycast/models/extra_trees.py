@@ -2,8 +2,8 @@
 
 A node tries a few random features, each at one random threshold within the node's range, and keeps the best. All
 trees grow together, one level per two scans of all rows: the first finds the ranges and the second counts the labels
-on both sides of the thresholds. Spark draws the thresholds and picks the splits. The driver only passes the thresholds
-on to the second scan and receives one split per node.
+on both sides of the thresholds. Spark draws the thresholds and picks the splits. Only the thresholds, for the second
+scan, and one split per node are collected.
 """
 
 import math

@@ -11,7 +11,7 @@ Settings = dict[str, Any]
 MAX_DEPTH = 30
 DEFAULT_SEED = 42
 
-# A pool of n stumps brings up to 2^n sums to the driver.
+# A pool of n stumps has up to 2^n sums collected.
 MAX_STUMP_POOL = 16
 
 DEFAULT_SETTINGS: dict[str, Settings] = {

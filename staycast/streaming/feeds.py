@@ -86,7 +86,7 @@ def replay(
     """Bring a streaming query up to date with stored tables: cut their new files into deliveries and land them in turn.
 
     Files count as replayed only at the end. After a stop, or when a file was rewritten, rows therefore land again, and
-    the queries recognise them as copies. The list of files passes through the driver, as it does for any scan.
+    the queries recognise them as copies. The list of files is held in memory, as it is for any scan.
     """
     spark = next(iter(cuts)).workspace.spark
     if all(storage.exists(spark, feed.folder) for feed in cuts):

@@ -28,7 +28,7 @@ SENTENCE_END = r"[.!?\n]+"
 class ToxicityTraining:
     """Training draws by hash at most ``max_examples`` documents of each label and ``max_pairs`` swapped sentences.
 
-    With the ``max_terms`` terms most associated with toxicity, these bound what the driver holds. ``sparsity`` is
+    With the ``max_terms`` terms most associated with toxicity, these bound what is collected. ``sparsity`` is
     about the number of examples that a term must explain to get a weight.
     """
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from staycast.llm.tables import join_side, one_per_id, store, stored_result, texts_by_id
-from staycast.llm.words import folded_words, segments, shingles
+from staycast.llm.words import folded_words, positions, segments, shingles
 from staycast.operators.keys import lookup
 
 BLOCKS, BLOCK_BITS = 4, 16
@@ -22,10 +22,10 @@ BLOCKS, BLOCK_BITS = 4, 16
 # Votes are counted in eight longs of eight one-byte counters each. That limits the words in a segment and a window.
 LANES, EVERY_BYTE = 8, 0x0101010101010101
 MAX_SEGMENT_WORDS, MAX_WINDOW_WORDS = 255, 112
-RUN_WORDS = 8
+RUN_TILES = 10
 SHORT_WORD_CHARS = 3
 
-# Rows of two numbers, which keeps the broadcast index below 300 MB.
+# Rows of two numbers, which keeps the broadcast index below 400 MB.
 MAX_BROADCAST_INDEX_ROWS = 5_000_000
 
 
@@ -138,10 +138,13 @@ def near_windows(texts: DataFrame, items: DataFrame, search: LeakSearch) -> Data
 def window_fingerprints(rows: DataFrame, step_by_size: dict[int, int]) -> DataFrame:
     """Replace the column ``words`` by a row per window, with its ``size``, ``start`` and ``fingerprint``.
 
-    Running vote counts are summed once per word, so a window of any size costs eight subtractions.
+    Running vote counts are summed once per word, so a window of any size costs eight subtractions. Steps are powers of
+    two, and counts are kept only between tiles of the least step, where windows can begin and end.
     """
     keys = [name for name in rows.columns if name != "words"]
     overlap, grid = max(step_by_size) - 1, max(step_by_size.values())
+    unit = min(step_by_size.values())
+    shift = unit.bit_length() - 1
     advance = (MAX_SEGMENT_WORDS - overlap) // grid * grid
     shapes = _int_array([size << 8 | first for size, step in step_by_size.items() for first in range(0, advance, step)])
 
@@ -152,14 +155,21 @@ def window_fingerprints(rows: DataFrame, step_by_size: dict[int, int]) -> DataFr
 
     # Never being null keeps Spark from computing it again in a filter, which makes the code too long to be compiled.
     fingerprint = F.coalesce(reduce(lambda left, right: left.bitwiseOR(right), map(majority, range(LANES))), F.lit(0))
+
+    def tile(start: Column) -> Column:
+        return F.struct(*(F.get("hashes", start + i).alias(f"h{i}") for i in range(unit)))
+
+    tiles = F.transform(positions(F.size("hashes") - unit + 1, unit), tile)
+    numbered_segments = F.posexplode(segments("tiles", (advance + overlap) // unit, advance // unit))
     return (
         rows.select(*keys, F.transform("words", _feature).alias("hashes"))
-        .select(*keys, F.posexplode(segments("hashes", advance + overlap, advance)).alias("number", "segment"))
-        .select(*keys, F.expr(f"number * {advance} AS origin"), _running_votes("segment").alias("votes"))
+        .select(*keys, tiles.alias("tiles"))
+        .select(*keys, numbered_segments.alias("number", "segment"))
+        .select(*keys, F.expr(f"number * {advance} AS origin"), _running_votes("segment", unit).alias("votes"))
         .withColumn("shape", F.explode(shapes))
         .selectExpr(*keys, "origin", "votes", "shape >> 8 AS size", "shape & 255 AS first")
-        .where("first + size < coalesce(size(votes), 0)")
-        .withColumns({"before": F.expr("votes[first]"), "after": F.expr("votes[first + size]")})
+        .where(f"(first + size) >> {shift} < coalesce(size(votes), 0)")
+        .selectExpr("*", f"votes[first >> {shift}] AS before", f"votes[(first + size) >> {shift}] AS after")
         .select(*keys, "size", F.expr("origin + first AS start"), fingerprint.alias("fingerprint"))
     )
 
@@ -169,22 +179,23 @@ def _feature(word: Column, place: Column) -> Column:
     return F.xxhash64(word, F.when(F.length(word) <= SHORT_WORD_CHARS, F.get("words", place + 1)))
 
 
-def _running_votes(hashes: str) -> Column:
-    """The counters before each hash and after the last. Growing an array copies it, so it is grown in short runs."""
+def _running_votes(tiles: str, tile_words: int) -> Column:
+    """The counters before each tile and after the last. Growing an array copies it, so it is grown in short runs."""
 
-    def add_hash(sums: Column, value: Column) -> Column:
+    def add_tile(sums: Column, tile: Column) -> Column:
         def add_bits(votes: Column, lane: Column) -> Column:
-            return votes + F.call_function("shiftright", value, lane).bitwiseAND(EVERY_BYTE)
+            shifted = (F.call_function("shiftright", tile[f"h{i}"], lane) for i in range(tile_words))
+            return sum((bits.bitwiseAND(EVERY_BYTE) for bits in shifted), votes)
 
         return F.array_append(sums, F.transform(F.element_at(sums, -1), add_bits))
 
     def add_run(runs: Column, run: Column) -> Column:
-        sums = F.aggregate(run, F.slice(F.element_at(runs, -1), -1, 1), add_hash)
-        return F.array_append(runs, F.slice(sums, 2, RUN_WORDS))
+        sums = F.aggregate(run, F.slice(F.element_at(runs, -1), -1, 1), add_tile)
+        return F.array_append(runs, F.slice(sums, 2, RUN_TILES))
 
     # Starting from the least long leaves the highest counter all of its eight bits.
     start = F.array(F.array(F.array_repeat(F.lit(-(2**63)), LANES))).cast("array<array<array<long>>>")
-    return F.flatten(F.aggregate(segments(hashes, RUN_WORDS, RUN_WORDS), start, add_run))
+    return F.flatten(F.aggregate(segments(tiles, RUN_TILES, RUN_TILES), start, add_run))
 
 
 def _block_keys(fingerprint: str) -> Column:

@@ -85,7 +85,7 @@ class _Shard:
         gap = 2 * (np.linalg.norm(self.directions, axis=1).max() + DIAMETER)
         self.origins = gap * np.arange(search.projections)
         self.axis = (np.take_along_axis(projected, order, axis=1) + self.origins[:, None]).ravel()
-        self.rows = order.ravel()
+        self.rows = memoryview(order.astype(np.min_scalar_type(len(self.ids))).ravel())
 
     def search(self, queries: pa.Table, k: int) -> pa.Table:
         query_ids = queries["vec_id"].to_numpy()
@@ -102,14 +102,15 @@ class _Shard:
         while True:
             if radius < DIAMETER:
                 lower, higher = (np.searchsorted(self.axis, centres + side).tolist() for side in (-radius, radius))
-                gained = [self.rows[start:stop] for start, stop in zip(lower + high, low + higher, strict=True)]
-                collisions += np.bincount(np.concatenate(gained), minlength=len(self.ids))
+                gained = b"".join([self.rows[start:stop] for start, stop in zip(lower + high, low + higher)])
+                np.add.at(collisions, np.frombuffer(gained, self.rows.format), 1)
                 low, high = lower, higher
             due = np.flatnonzero(is_open & ((collisions >= self.threshold) | (radius >= DIAMETER)))
             is_open[due] = False
-            cosines = (self.vectors[due] * query).sum(axis=1) / (self.norms[due] * norm)
+            cosines = np.einsum("ij,j->i", self.vectors.take(due, axis=0), query) / (self.norms[due] * norm)
             best, scores = np.concatenate([best, due]), np.concatenate([scores, cosines])
-            kept = np.lexsort((self.ids[best], -scores))[:k]
+            leading = np.flatnonzero(scores >= (np.partition(scores, -k)[-k] if len(scores) > k else -np.inf))
+            kept = leading[np.lexsort((self.ids[best[leading]], -scores[leading]))[:k]]
             best, scores = best[kept], scores[kept]
 
             enough = math.sqrt(min(max(2 - 2 * scores[-1], 0), DIAMETER**2)) if len(best) == k else DIAMETER

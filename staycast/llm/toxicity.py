@@ -4,23 +4,25 @@ Its features are a text's words and their stems. Terms can only raise a score, s
 During training the identity terms of labelled sentences are swapped, and any change of the score is penalised.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from dataclasses import dataclass
 
 import numpy as np
-import pandas as pd
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from staycast.llm.arrays import text_chunks
 from staycast.llm.identity_terms import IDENTITY_TERMS
 from staycast.llm.logit_pairing import SparseRows, fit_weights
 from staycast.llm.tables import join_side, one_per_id, store, texts_by_id
+from staycast.llm.term_counts import count_terms
 from staycast.llm.words import folded_words
 from staycast.operators.keys import union_all
 from staycast.sources.storage import scratch_scope
-from staycast.sources.tables import small_table
 
-STEM_LENGTHS = (4, 5, 6, 7)
+CHUNK_BYTES = 4_000_000
 SENTENCE_END = r"[.!?\n]+"
 
 
@@ -57,25 +59,17 @@ def train_toxicity(
     """
     with scratch_scope(docs.sparkSession):
         examples = store(_sample(docs, labels, settings.max_examples))
-        known = examples.select("doc_id", "toxic").toArrow().to_pandas().sort_values("doc_id")
-        toxic = known["toxic"].to_numpy()
-        if len(set(toxic)) < 2:
+        sizes = dict(examples.groupBy("toxic").count().collect())
+        if len(sizes) < 2:
             return ToxicityModel(0.0, {})
-        identities = {word for group in settings.identity_terms for word in group}
-        terms = sorted(identities.union(_telling_terms(examples, toxic.mean(), settings.max_terms)))
-        columns = F.broadcast(small_table(docs.sparkSession, enumerate(terms), "column int, term string"))
+        total, identities = sum(sizes.values()), {word for group in settings.identity_terms for word in group}
+        terms = sorted(identities.union(_telling_terms(examples, sizes[1] / total, settings.max_terms)))
 
-        features = _features(examples, ["doc_id"], columns).withColumnRenamed("doc_id", "row")
+        features, toxic = _collect_features(examples.selectExpr("doc_id AS key", "toxic AS tag", "text"), terms)
         pairs = store(counterfactual_pairs(examples, settings.identity_terms).orderBy("pair").limit(settings.max_pairs))
-        sides = pairs.selectExpr("pair AS row", "stack(2, 1, sentence, -1, swapped) AS (sign, text)")
-        changes = _features(sides, ["row", "sign"], columns).withColumn("value", F.expr("sign * value"))
-        weights, intercept = fit_weights(
-            _collect_matrix(features, known["doc_id"].to_numpy()),
-            toxic,
-            _collect_matrix(changes, np.unique(pairs.select("pair").toArrow()["pair"].to_numpy())),
-            np.full(len(terms), settings.sparsity / len(toxic)),
-            settings.counterfactual_weight,
-        )
+        changes = _collect_changes(pairs, terms)
+    costs = np.full(len(terms), settings.sparsity / total)
+    weights, intercept = fit_weights(features, toxic, changes, costs, settings.counterfactual_weight)
     return ToxicityModel(intercept, {term: weight for term, weight in zip(terms, weights.tolist()) if weight > 0})
 
 
@@ -83,19 +77,14 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Per document: ``doc_id`` and a ``score`` from 0 to 1 that depends on its whole text and on nothing else.
 
     A null or empty text gets the score of a text without known terms. Rows with a null or repeated id follow
-    ``one_per_id``, and no rows give no rows.
+    ``one_per_id``, and no rows give no rows. Texts are scored where they are read.
     """
-    weights = small_table(docs.sparkSession, [("", 0.0), *model.weights.items()], "term string, weight double")
-    # Decimals add up to the same sum in any order.
-    logit = F.sum(F.expr("CAST(weight * value AS decimal(18, 12))")).cast("double") + model.intercept
-    features = _features(texts_by_id(docs), ["doc_id"], F.broadcast(weights))
-    return features.groupBy("doc_id").agg((1 / (1 + F.exp(-logit))).alias("score"))
+    return texts_by_id(docs).select("doc_id", _score(F.col("text"), model).alias("score"))
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float = 0.7) -> DataFrame:
     """The documents, with all their columns, whose score is below ``threshold``."""
-    rejected = score_toxicity(docs, model).where(F.col("score") >= threshold).select("doc_id")
-    return one_per_id(docs).join(join_side(rejected), "doc_id", "left_anti")
+    return one_per_id(docs).where(_score(F.col("text"), model) < threshold)
 
 
 def counterfactual_pairs(docs: DataFrame, identity_terms: Sequence[Sequence[str]] = IDENTITY_TERMS) -> DataFrame:
@@ -129,25 +118,36 @@ def _sample(docs: DataFrame, labels: DataFrame, per_label: int) -> DataFrame:
     return examples.groupBy("text", "toxic").agg(F.min("doc_id").alias("doc_id"))
 
 
-def _terms(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """A row per occurrence of a word or of a stem, which ends in a hyphen. Every text also has the empty term."""
-    words = rows.select(*keys, F.explode(F.array_append(folded_words("text"), "")).alias("word"))
-    stems = (F.when(F.length("word") >= n, F.concat(F.left("word", F.lit(n)), F.lit("-"))) for n in STEM_LENGTHS)
-    return words.select(*keys, F.explode(F.array("word", *stems)).alias("term")).where("term IS NOT NULL")
+def _score(text: Column, model: ToxicityModel) -> Column:
+    terms, weights = pa.array(model.weights.keys(), pa.string()), np.array(list(model.weights.values()))
 
+    def score_chunk(texts: pa.Array) -> np.ndarray:
+        _, rows, columns, counts = count_terms(texts, terms)
+        logits = SparseRows(len(texts), rows, columns, np.log1p(counts)).times(weights) + model.intercept
+        return np.exp(-np.logaddexp(0, -logits))
 
-def _features(rows: DataFrame, keys: Sequence[str], terms: DataFrame) -> DataFrame:
-    known = _terms(rows, keys).join(terms, "term")
-    return known.groupBy(*keys, *terms.columns).agg(F.log1p(F.count("*")).alias("value"))
+    @F.arrow_udf("double")
+    def toxicity(texts: pa.Array) -> pa.Array:
+        chunks = text_chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
+        return pa.array(np.concatenate([score_chunk(chunk["text"]) for chunk in chunks]))
+
+    return toxicity(text)
+
+
+def _documents_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in text_chunks(batches, CHUNK_BYTES):
+        terms, rows, columns, _ = count_terms(batch["text"])
+        in_toxic = columns[batch["toxic"].to_numpy()[rows] == 1]
+        toxic, total = (np.bincount(found, minlength=len(terms)) for found in (in_toxic, columns))
+        yield pa.record_batch({"term": terms, "toxic": toxic, "total": total})
 
 
 def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[str]:
     """The terms whose documents are most surely more often toxic than the rest, by the likelihood ratio."""
     counts = (
-        _terms(examples.repartition("doc_id"), ["doc_id", "toxic"])
-        .distinct()
+        examples.mapInArrow(_documents_per_term, "term string, toxic long, total long")
         .groupBy("term")
-        .agg(F.sum("toxic").alias("toxic"), F.count("*").alias("total"))
+        .agg(F.sum("toxic").alias("toxic"), F.sum("total").alias("total"))
         .where(f"toxic > greatest(1, total * {toxic_share}D)")
     )
     parts = ((F.col("toxic"), toxic_share), (F.expr("total - toxic"), 1 - toxic_share))
@@ -155,8 +155,26 @@ def _telling_terms(examples: DataFrame, toxic_share: float, limit: int) -> list[
     return [row.term for row in counts.orderBy(F.desc(evidence), "term").limit(limit).collect()]
 
 
-def _collect_matrix(entries: DataFrame, row_ids: np.ndarray) -> SparseRows:
-    table = entries.select("row", "column", "value").toArrow()
-    table = table.sort_by([(name, "ascending") for name in table.column_names])
-    rows = pd.Index(row_ids).get_indexer(table["row"].to_numpy())
-    return SparseRows(len(row_ids), rows, table["column"].to_numpy(), table["value"].to_numpy())
+def _collect_features(sample: DataFrame, terms: Sequence[str]) -> tuple[SparseRows, np.ndarray]:
+    """The features of each ``text`` of a bounded sample and its ``tag``, in the order of ``key`` and ``tag``."""
+    known = pa.array(terms, pa.string())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in text_chunks(batches, CHUNK_BYTES):
+            _, rows, columns, counts = count_terms(batch["text"], known)
+            offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1))
+            lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (columns, counts))
+            yield pa.record_batch([batch["key"], batch["tag"], *lists], ["key", "tag", "columns", "counts"])
+
+    table = sample.mapInArrow(count, "key long, tag int, columns array<int>, counts array<int>").toArrow()
+    table = table.sort_by([("key", "ascending"), ("tag", "ascending")])
+    columns, counts = (table[name].combine_chunks() for name in ("columns", "counts"))
+    rows, values = pc.list_parent_indices(columns).to_numpy(), np.log1p(counts.flatten().to_numpy())
+    return SparseRows(table.num_rows, rows, columns.flatten().to_numpy(), values), table["tag"].to_numpy()
+
+
+def _collect_changes(pairs: DataFrame, terms: Sequence[str]) -> SparseRows:
+    """Per pair, the features of the sentence less those of its counterfactual."""
+    sides = pairs.selectExpr("pair AS key", "stack(2, 1, sentence, -1, swapped) AS (tag, text)")
+    features, signs = _collect_features(sides, terms)
+    return SparseRows(features.count // 2, features.rows // 2, features.columns, features.values * signs[features.rows])

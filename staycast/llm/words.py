@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 BLANK = r"[\x20\x09-\x0D]"
 NOT_BLANK = r"[^\x20\x09-\x0D]"
+BETWEEN_WORDS = r"[^\p{L}\p{M}\p{N}]+"
 
 
 def verbatim_words(text: Column | str) -> Column:
@@ -14,7 +15,7 @@ def verbatim_words(text: Column | str) -> Column:
 
 def folded_words(text: Column | str) -> Column:
     """Runs of letters and digits, in lower case and with ``ß`` as ``ss``, which is what capitals make of it."""
-    return F.array_remove(F.split(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), r"[^\p{L}\p{M}\p{N}]+"), "")
+    return F.array_remove(F.split(F.replace(F.lower(text), F.lit("ß"), F.lit("ss")), BETWEEN_WORDS), "")
 
 
 def positions(count: Column, step: int = 1) -> Column:

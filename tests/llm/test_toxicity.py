@@ -2,10 +2,14 @@
 
 import random
 import zlib
+from collections import Counter
 
+import pyarrow as pa
 import pytest
+import regex
 
 from staycast.llm.jobs import toxicity_scores
+from staycast.llm.term_counts import STEM_LENGTHS, count_terms
 from staycast.llm.toxicity import (
     ToxicityModel,
     ToxicityTraining,
@@ -66,6 +70,20 @@ def test_a_term_is_swapped_for_every_other_of_its_list(spark):
     assert sorted(pairs.collect()) == [("red hat tall man", text) for text in swapped]
 
 
+@pytest.mark.parametrize("known", [None, [], ["idiot", "stra-", "absent"]])
+@pytest.mark.parametrize("texts", [[None], ["", " ?! "], ["Idiot,idiots IDIOT", None, "Straße\u00a0é 4", prose(500, 0)]])
+def test_terms_are_counted_as_if_word_by_word(texts, known):
+    expected = Counter()
+    for row, text in enumerate(texts):
+        for word in regex.findall(r"[\p{L}\p{M}\p{N}]+", (text or "").casefold()):
+            own = [word, *(f"{word[:n]}-" for n in STEM_LENGTHS if len(word) >= n)]
+            expected.update((row, term) for term in own if known is None or term in known)
+
+    found = count_terms(pa.array(texts, pa.string()), None if known is None else pa.array(known, pa.string()))
+
+    assert dict(zip(zip(found.rows, found.terms.take(found.columns).to_pylist()), found.counts)) == expected
+
+
 def test_whole_texts_are_scored_and_empty_ones_pass(spark):
     model = ToxicityModel(-3.0, {"idio-": 8.0})
     texts = [None, "", prose(30_000, 0), f"{prose(30_000, 0)} IDIOTS!", "idiot"]

@@ -7,18 +7,15 @@ import duckdb
 import numpy as np
 import pyarrow as pa
 
-from staycast.schemas import TABLE_SCHEMAS
 from staycast.sql_statements import expand
 
 
 def run_sql(data_dir: str, text: str) -> pa.Table:
     """Run a statement in DuckDB over the input tables in a folder."""
     with duckdb.connect() as connection:
-        for name in TABLE_SCHEMAS:
-            path = Path(data_dir, f"{name}.parquet")
-            if path.exists():
-                files = path / "*.parquet" if path.is_dir() else path
-                connection.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{files}')")
+        for path in Path(data_dir).glob("*.parquet"):
+            files = path / "*.parquet" if path.is_dir() else path
+            connection.execute(f"CREATE VIEW {path.stem} AS SELECT * FROM read_parquet('{files}')")
         return pa.table(connection.sql(expand(text)))
 
 

@@ -7,6 +7,7 @@ import pytest
 from staycast.models import fitting
 from staycast.models.fitting import fit
 from staycast.models.large_forest import copy_lots, fit_large_forest
+from staycast.models.selection import eliminate
 from staycast.models.settings import resolve
 from staycast.models.training_set import training_set
 from staycast.models.tree_growth import bag, lots
@@ -37,3 +38,12 @@ def test_bootstrap_samples_are_poisson_and_independent():
         copies[tree_id, rows] = weights
     assert np.bincount(copies[0])[:4] / len(keys) == pytest.approx(np.exp(-1) / [1, 1, 2, 6], abs=0.005)
     assert abs(np.corrcoef(copies)[0, 1]) < 0.01
+
+
+def test_all_fits_of_an_elimination_share_one_binning(spark, monkeypatch):
+    monkeypatch.delattr(fitting, "ForestEstimator")
+    with training_set(noisy_rows(spark, 60_000), FEATURES[::-1]) as train:
+        blocks = train.blocks()
+        assert list(eliminate(train, keep=1, forest_depth=3)) == ["idle", "weak"]
+        assert train.narrowed(["strong"]).binned()[1] is blocks
+    assert not blocks.is_cached

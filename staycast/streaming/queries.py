@@ -7,6 +7,7 @@ nor on the borders between batches.
 import datetime
 import json
 from collections.abc import Mapping, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -17,18 +18,18 @@ from staycast.models.classifier import with_predictions
 from staycast.models.ensemble import TreeEnsemble
 from staycast.operators import drift, exports
 from staycast.operators.features import prepare
-from staycast.operators.keys import lookup_stored, union_all
+from staycast.operators.keys import MAX_BROADCAST_ROWS, lookup_stored, union_all
 from staycast.operators.profiles import summaries
 from staycast.operators.rules import Rule, bind_suites
 from staycast.operators.run_history import trials
 from staycast.operators.validation import fault_counts
 from staycast.schemas import BOOKING_SCHEMA, CHANGE_ORDER, EVENT_TIME, KEY, LABEL, MODEL_FEATURES
 from staycast.session import cached, concurrently
-from staycast.sources.storage import scratch_scope
+from staycast.sources.storage import materialize_counted, scratch_scope
 from staycast.sources.workspace import Workspace
 from staycast.stores.feature_store import FeatureStore
 from staycast.stores.keyed_table import KeyedTable
-from staycast.streaming.sinks import Maintained, appended, kept_current, writer_for
+from staycast.streaming.sinks import BatchLog, Maintained, appended, kept_current, writer_for
 
 ARRIVAL_COLUMNS = (
     EVENT_TIME,
@@ -44,8 +45,8 @@ ARRIVAL_COLUMNS = (
 )
 OUTCOME_HORIZON_DAYS = 45
 DEFAULT_SALTS = 16
+HOT_PREDICTIONS = 100_000
 
-_SALTS_DOCUMENT = "checkpoints/labeled_predictions_salts.json"
 _FILE_SUMMARY_SCHEMA = (
     "file_name string, accepted_rows bigint, rejected_lines bigint, untimed_rows bigint, "
     "first_arrival timestamp_ntz, last_arrival timestamp_ntz"
@@ -180,27 +181,56 @@ def match_outcomes(
 ) -> Maintained:
     """Append to ``labeled_predictions`` each prediction with each outcome reported within the horizon after it.
 
-    Either side may come first. A stream join cannot split a hot key by itself, so a booking's predictions are dealt
-    to several partitions and its few outcomes are sent to all of them. ``salts`` is that number for every booking,
-    as any may turn hot, and ``hot_bookings`` can raise it for some. The stored state is laid out by these numbers, so
-    those of the first start stay in force.
+    Either side may come first, so both are kept as tables, and each batch joins what is new on one side with all of
+    the other. The predictions of a booking that turns hot are dealt to ``salts`` partitions, and its few outcomes are
+    sent to all of them. ``hot_bookings`` sets that number for bookings that are known beforehand.
     """
-    if not workspace.has_document(_SALTS_DOCUMENT):
-        workspace.write_document(_SALTS_DOCUMENT, {"usual": salts, "hot": dict(hot_bookings or {})})
-    layout = workspace.read_document(_SALTS_DOCUMENT)
-    hot = F.from_json(F.lit(json.dumps(layout["hot"])), "map<string, int>").cast("map<bigint, int>")
-    salt_count = F.coalesce(F.try_element_at(hot, F.col(KEY)), F.lit(layout["usual"]))
-
-    served = predictions.where("y_pred IN (0, 1)").drop("score").dropDuplicates(["prediction_id"])
-    served = served.withColumn("salt", F.pmod(F.hash("prediction_id"), salt_count))
-    reported = outcomes.where(f"{LABEL} IN (0, 1)").dropDuplicates()
-    reported = reported.withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count - 1)))
-    matches = (
-        served.join(reported, [KEY, "salt"])
+    served, reported = predictions.where("y_pred IN (0, 1)").drop("score"), outcomes.where(f"{LABEL} IN (0, 1)")
+    events = union_all([served.withColumn("is_served", F.lit(True)), reported.withColumn("is_served", F.lit(False))])
+    served_log = BatchLog(workspace, "seen_predictions", served.schema)
+    reported_log = BatchLog(workspace, "seen_outcomes", reported.schema)
+    matches = BatchLog(workspace, "labeled_predictions", _matches(served, reported, {}).schema)
+
+    def match(batch: DataFrame, batch_id: int) -> None:
+        with scratch_scope(batch.sparkSession):
+            rows, size = materialize_counted(batch)
+
+            def earlier(log: BatchLog, key: Sequence[str]) -> DataFrame:
+                """A small batch narrows the stored rows to its own keys, so that the others are not shuffled."""
+                held = log.read(before=batch_id)
+                return _by_key(held, F.broadcast(rows), key, "left_semi") if size <= MAX_BROADCAST_ROWS else held
+
+            def add_unseen(log: BatchLog, side: str, key: Sequence[str]) -> DataFrame:
+                unseen = _by_key(rows.where(side).select(log.schema.names), earlier(log, key), key, "left_anti")
+                return log.write(batch_id, unseen.dropDuplicates(key))
+
+            sides = [(served_log, "is_served", ["prediction_id"]), (reported_log, "NOT is_served", reported.columns)]
+            new_served, new_reported = concurrently(workspace.spark, [partial(add_unseen, *side) for side in sides])
+            old_served, old_reported = earlier(served_log, [KEY]), earlier(reported_log, [KEY])
+            crowded = old_served.union(new_served).groupBy(KEY).count().where(F.col("count") > HOT_PREDICTIONS).dropna()
+            hot = {booking: salts for booking, _ in crowded.collect()} | dict(hot_bookings or {})
+            pairings = [(new_served, old_reported.union(new_reported)), (old_served, new_reported)]
+            matches.write(batch_id, union_all(_matches(*pairing, hot) for pairing in pairings))
+
+    return Maintained(writer_for(events, workspace, "matched_outcomes").foreachBatch(match), matches.read)
+
+
+def _by_key(rows: DataFrame, others: DataFrame, key: Sequence[str], how: str) -> DataFrame:
+    """A semi or anti join in which null equals null, as it does among copies."""
+    same = F.expr(" AND ".join(f"{name} <=> other_{name}" for name in key))
+    return rows.join(others.selectExpr(*(f"{name} AS other_{name}" for name in key)), same, how)
+
+
+def _matches(served: DataFrame, reported: DataFrame, salts: Mapping[int, int]) -> DataFrame:
+    """Bookings that ``salts`` does not list have one salt, so their outcomes are not copied."""
+    listed = F.from_json(F.lit(json.dumps(salts)), "map<string, int>").cast("map<bigint, int>")
+    salt_count = F.coalesce(F.try_element_at(listed, F.col(KEY)), F.lit(1))
+    return (
+        served.withColumn("salt", F.pmod(F.hash("prediction_id"), salt_count))
+        .join(reported.withColumn("salt", F.explode(F.sequence(F.lit(0), salt_count - 1))), [KEY, "salt"])
         .where(f"reported_at BETWEEN scored_at AND scored_at + INTERVAL {OUTCOME_HORIZON_DAYS} DAYS")
         .selectExpr("prediction_id", "reported_at", LABEL, KEY, "version_id", "y_pred", f"y_pred = {LABEL} AS correct")
     )
-    return appended(matches, workspace, "labeled_predictions")
 
 
 def follow_searches(metrics: DataFrame, workspace: Workspace) -> Maintained:

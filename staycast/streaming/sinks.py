@@ -1,11 +1,15 @@
 """Sinks that neither lose nor double a row when a query stops and starts again."""
 
+import math
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
+from pyspark.sql.types import StructType
 
+from staycast.sources.storage import list_names
+from staycast.sources.tables import small_table
 from staycast.sources.workspace import Workspace
 from staycast.stores.keyed_table import KeyedTable
 
@@ -18,6 +22,34 @@ class Maintained:
     read: Callable[[], DataFrame]
 
 
+@dataclass(frozen=True)
+class BatchLog:
+    """A table in which each batch owns one folder. A folder counts once it is complete, and never changes again."""
+
+    workspace: Workspace
+    name: str
+    schema: StructType
+
+    def write(self, batch_id: int, rows: DataFrame) -> DataFrame:
+        """Store a batch's rows, unless an earlier attempt did, and return them as stored."""
+        if not self.workspace.has_table(self._folder(batch_id)):
+            self.workspace.write_table(self._folder(batch_id), rows)
+        return self._read([self._folder(batch_id)])
+
+    def read(self, before: float = math.inf) -> DataFrame:
+        names = list_names(self.workspace.spark, self.workspace.path(self.name))
+        batch_ids = (int(name.removeprefix("batch_id=")) for name in names if name.startswith("batch_id="))
+        folders = (self._folder(batch_id) for batch_id in batch_ids if batch_id < before)
+        return self._read(list(filter(self.workspace.has_table, folders)))
+
+    def _read(self, folders: Sequence[str]) -> DataFrame:
+        spark, paths = self.workspace.spark, map(self.workspace.path, folders)
+        return spark.read.schema(self.schema).parquet(*paths) if folders else small_table(spark, [], self.schema)
+
+    def _folder(self, batch_id: int) -> str:
+        return f"{self.name}/batch_id={batch_id}"
+
+
 def writer_for(stream: DataFrame, workspace: Workspace, name: str) -> DataStreamWriter:
     """A writer whose progress and state are checkpointed in the workspace."""
     return stream.writeStream.option("checkpointLocation", workspace.path(f"checkpoints/{name}"))

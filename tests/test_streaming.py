@@ -92,3 +92,23 @@ def test_a_second_run_after_the_input_grew_equals_one_run_over_all_rows(spark, h
     assert list_names(spark, f"{shared_folder(spark)}/staycast") == scratch_before
     if name == "stream_booking_files":
         assert spark.read.parquet(workspace.path("prepared")).count() == sum(result["accepted_rows"].to_pylist())
+
+
+def test_an_outcome_is_kept_once_even_for_a_booking_that_turns_hot(spark, workspace, monkeypatch):
+    monkeypatch.setattr(queries, "HOT_PREDICTIONS", 3)
+    monkeypatch.setattr(queries, "MAX_BROADCAST_ROWS", 0)
+    predictions, outcomes = Feed(workspace, "prediction_log"), Feed(workspace, "booking_outcomes")
+    query = queries.match_outcomes(predictions.read(), outcomes.read(), workspace)
+    deliver(predictions, [(prediction_id, 7, 3, day(0), 1, 0.9) for prediction_id in range(3)])
+    deliver(outcomes, [(7, 1, day(1))])
+    catch_up(spark, query.writer)
+    deliver(predictions, [(prediction_id, 7, 3, day(0), 1, 0.9) for prediction_id in range(9)])
+    deliver(outcomes, [(7, 1, day(1)), (7, 0, day(2))])
+
+    with monkeypatch.context() as stop_before_matching, pytest.raises(StreamingQueryException):
+        stop_before_matching.delattr(queries, "_matches")
+        catch_up(spark, query.writer)
+    catch_up(spark, query.writer)
+
+    assert sorted(query.read().select("prediction_id", "canceled").collect()) == [divmod(i, 2) for i in range(18)]
+    assert spark.read.parquet(workspace.path("seen_outcomes")).count() == 2

@@ -12,6 +12,9 @@ import xxhash
 GOLDEN = np.uint64(0x9E3779B97F4A7C15)
 _MULTIPLIERS = np.uint64(0xBF58476D1CE4E5B9), np.uint64(0x94D049BB133111EB)
 
+# Taking texts apart needs some thirty times their size, so it is done for this many bytes at a time.
+SPLIT_BYTES = 1_000_000
+
 
 def mix(values: np.ndarray, seed: int = 0) -> np.ndarray:
     """A keyed one-to-one scrambling of 64-bit integers."""
@@ -27,23 +30,33 @@ def offsets_of(lengths: np.ndarray) -> np.ndarray:
 
 
 def text_chunks(batches: Iterable[pa.RecordBatch], chunk_bytes: int) -> Iterator[pa.RecordBatch]:
-    """Cut batches between rows so that each holds about ``chunk_bytes`` of ``text``, which bounds a task's memory."""
+    """Cut batches between rows so that each holds about ``chunk_bytes`` of ``text``, which bounds a task's memory.
+
+    A worker outlives its task, so what Arrow has freed is handed back to the system after every batch.
+    """
     for batch in batches:
         starts = offsets_of(pc.binary_length(batch["text"]).fill_null(0).to_numpy())[:-1]
         cuts = np.flatnonzero(np.diff(starts // chunk_bytes, prepend=-1))
         for start, stop in pairwise([*cuts, batch.num_rows]):
             yield batch.slice(start, stop - start)
+        pa.default_memory_pool().release_unused()
 
 
 def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The hashes of the words between ASCII white space in all texts, end to end, and each text's offsets in them."""
+    chunks = [chunk["text"] for chunk in text_chunks([pa.record_batch({"text": texts})], SPLIT_BYTES)]
+    hashes, counts = map(np.concatenate, zip(*map(_hashes_and_counts, chunks or [texts]), strict=True))
+    return hashes, offsets_of(counts)
+
+
+def _hashes_and_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     split = pc.ascii_split_whitespace(texts)
     pieces = split.flatten()
     is_word = pc.not_equal(pieces, "")
     counts = np.bincount(pc.list_parent_indices(split).filter(is_word).to_numpy(), minlength=len(texts))
     words = pieces.filter(is_word).cast(pa.binary()).dictionary_encode()
     distinct = np.fromiter(map(xxhash.xxh3_64_intdigest, words.dictionary.to_numpy(zero_copy_only=False)), np.uint64)
-    return distinct[words.indices.to_numpy()], offsets_of(counts)
+    return distinct[words.indices.to_numpy()], counts
 
 
 def run_hashes(hashes: np.ndarray, length: int) -> np.ndarray:

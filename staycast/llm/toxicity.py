@@ -13,7 +13,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from staycast.llm.arrays import text_chunks
+from staycast.llm.arrays import SPLIT_BYTES, text_chunks
 from staycast.llm.identity_terms import IDENTITY_TERMS
 from staycast.llm.logit_pairing import SparseRows, fit_weights
 from staycast.llm.tables import join_side, one_per_id, store, texts_by_id
@@ -22,7 +22,6 @@ from staycast.llm.words import folded_words
 from staycast.operators.keys import union_all
 from staycast.sources.storage import scratch_scope
 
-CHUNK_BYTES = 4_000_000
 SENTENCE_END = r"[.!?\n]+"
 
 
@@ -128,14 +127,14 @@ def _score(text: Column, model: ToxicityModel) -> Column:
 
     @F.arrow_udf("double")
     def toxicity(texts: pa.Array) -> pa.Array:
-        chunks = text_chunks([pa.record_batch({"text": texts})], CHUNK_BYTES)
+        chunks = text_chunks([pa.record_batch({"text": texts})], SPLIT_BYTES)
         return pa.array(np.concatenate([score_chunk(chunk["text"]) for chunk in chunks]))
 
     return toxicity(text)
 
 
 def _documents_per_term(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in text_chunks(batches, CHUNK_BYTES):
+    for batch in text_chunks(batches, SPLIT_BYTES):
         terms, rows, columns, _ = count_terms(batch["text"])
         in_toxic = columns[batch["toxic"].to_numpy()[rows] == 1]
         toxic, total = (np.bincount(found, minlength=len(terms)) for found in (in_toxic, columns))
@@ -160,7 +159,7 @@ def _collect_features(sample: DataFrame, terms: Sequence[str]) -> tuple[SparseRo
     known = pa.array(terms, pa.string())
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in text_chunks(batches, CHUNK_BYTES):
+        for batch in text_chunks(batches, SPLIT_BYTES):
             _, rows, columns, counts = count_terms(batch["text"], known)
             offsets = np.searchsorted(rows, np.arange(batch.num_rows + 1))
             lists = (pa.ListArray.from_arrays(offsets, values.astype(np.int32)) for values in (columns, counts))

@@ -47,3 +47,16 @@ def test_growing_a_level_does_not_go_through_the_earlier_ones_again(monkeypatch)
     seen = []
     monkeypatch.setattr(branches, "mixed_nodes", lambda tree, *rest: seen.append(len(tree)) or mixed_nodes(tree, *rest))
     assert len(grown(SplitRules(42, 4, 2, 30, 1))) >= sum(seen) > 100
+
+
+def test_small_parcels_pass_a_branch_together_and_get_the_same_votes(monkeypatch):
+    monkeypatch.setattr(branches, "WALK_ROWS", 250)
+    branch, keys = grown(SplitRules(42, 4, 2, 30, 1)), np.arange(600) * 500
+    parcels = [(keys[first::60], ROW_BINS[:, first::60].copy()) for first in range(60)]
+    bundles = list(branches.bundled(iter(parcels)))
+
+    def votes(parts: list[tuple]) -> dict[int, list[int]]:
+        return dict(branches.tally(ballot for part in parts for ballot in branches.votes_by_range(branch, *part)))
+
+    assert [len(keys) for keys, _ in bundles] == [250, 250, 100]
+    assert votes(bundles) == votes(parcels)

@@ -29,3 +29,19 @@ def test_many_rows_are_boosted_from_blocks_with_rows_and_features_sampled(spark,
     assert plain.train_rows[0] == 70_000
     assert sampled.train_rows[0] == pytest.approx(56_000, rel=0.02)
     assert list(sampled.feature) != list(plain.feature)
+
+
+def test_below_the_root_a_pass_counts_at_most_half_of_the_rows(spark, monkeypatch):
+    counted, sum_gradients = [], large_boosting._sum_gradients
+
+    def recording(*arguments):
+        histogram = sum_gradients(*arguments)
+        counted.append(histogram[0].real.sum())
+        return histogram
+
+    monkeypatch.setattr(large_boosting, "_sum_gradients", recording)
+    monkeypatch.setattr(large_boosting, "MAX_COLLECTED_CELLS", 200)
+    with training_set(noisy_rows(spark, 4_000), FEATURES) as train:
+        nodes = large_boosting.fit_large_boosting(train, resolve("gradient_boosting", {"n_estimators": 1})).nodes
+    assert counted[0] == 4_000 and len(counted) == 3 and max(counted[1:]) <= 2_000
+    assert nodes.train_rows[nodes.feature.isna()].sum() == 4_000

@@ -15,7 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.fragments import quoted
-from staycast.models.tree_walk import UNKNOWN_FEATURE, TreeArrays, leaves_reached, summed_leaf_values
+from staycast.models.tree_walk import UNKNOWN_FEATURE, TreeArrays, Walk
 from staycast.schemas import LABEL
 
 NODE_SCHEMA = (
@@ -104,8 +104,10 @@ class TreeEnsemble:
         shared = self.broadcast(spark)
 
         @F.pandas_udf("double")
-        def leaf_sum(rows: pd.DataFrame) -> pd.Series:
-            return pd.Series(summed_leaf_values(TreeArrays(*shared.value), rows.to_numpy(float)))
+        def leaf_sum(batches: Iterator[pd.DataFrame]) -> Iterator[pd.Series]:
+            walk = Walk.through(TreeArrays(*shared.value))
+            for batch in batches:
+                yield pd.Series(walk.summed_leaf_values(batch.to_numpy(float).T))
 
         total = leaf_sum(feature_struct(self.features))
         return 1 / (1 + F.exp(-total)) if self.boosted else total / self.tree_count
@@ -139,10 +141,10 @@ class TreeEnsemble:
         shared, size = self.broadcast(labeled.sparkSession), len(self.nodes)
 
         def count_arrivals(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-            counts = np.zeros((size, 2), dtype=np.int64)
+            walk, counts = Walk.through(TreeArrays(*shared.value)), np.zeros((size, 2), dtype=np.int64)
             for batch in batches:
                 labels = batch.pop(LABEL).to_numpy(np.int64)
-                for leaves in leaves_reached(TreeArrays(*shared.value), batch.to_numpy(float)):
+                for leaves in walk.leaves(batch.to_numpy(float).T):
                     np.add.at(counts.ravel(), 2 * leaves + labels, 1)
             found = np.flatnonzero(counts.any(axis=1))
             yield pd.DataFrame({"node": found, "n": counts[found].sum(axis=1), "k": counts[found, 1]})

@@ -9,12 +9,19 @@ from typing import NamedTuple
 
 import numpy as np
 
+from staycast.models.routing import PATH_LEVELS, nodes_by_path, paths_taken, pick
 from staycast.session import ship_with_tasks
 
 ship_with_tasks(__name__)
 
 UNKNOWN_FEATURE = -1
 
+# A level is passed by bits if it brings at most this many new questions per tree; beyond that, walking is faster.
+MAX_NEW_QUESTIONS = 12
+
+# Bounds the answers that are kept for a batch to 512 bytes a row.
+MAX_QUESTIONS = 4096
+
 
 class TreeArrays(NamedTuple):
     """Per tree its root and height; per node the rest.
@@ -32,23 +39,70 @@ class TreeArrays(NamedTuple):
     value: np.ndarray
 
 
+class Walk(NamedTuple):
+    """Trees laid out for many batches, with the distinct ``features`` and ``thresholds`` that their tops ask about.
+
+    ``questions[level][tree, path]`` is a place among those, and ``path_ends[tree, path]`` is the node below the top.
+    """
+
+    trees: TreeArrays
+    features: list[int]
+    thresholds: list[float]
+    questions: list[np.ndarray]
+    path_ends: np.ndarray
+
+    @classmethod
+    def through(cls, trees: TreeArrays) -> "Walk":
+        decides = ~np.isnan(trees.threshold)
+        asked = np.where(decides, trees.feature, UNKNOWN_FEATURE).astype(complex)
+        asked.imag[decides] = trees.threshold[decides]
+        most_levels = min(trees.heights.max(initial=0), PATH_LEVELS)
+        nodes = nodes_by_path(trees.roots, trees.right - decides, trees.right, most_levels)
+        known, levels = asked[:0], 0
+        while levels < most_levels:
+            more = np.union1d(known, asked[nodes[levels]])
+            if len(more) > min(len(known) + MAX_NEW_QUESTIONS * len(trees.roots), MAX_QUESTIONS):
+                break
+            known, levels = more, levels + 1
+        questions = [np.searchsorted(known, asked[level]) for level in nodes[:levels]]
+        return cls(trees, known.real.astype(int).tolist(), known.imag.tolist(), questions, nodes[levels])
+
+    def leaves(self, columns: np.ndarray) -> Iterator[np.ndarray]:
+        """For each tree, the leaf of each row. ``columns`` is indexed by feature and then by row; NaN goes right."""
+        trees, columns, rows = self.trees, np.ascontiguousarray(columns), np.arange(columns.shape[1])
+        answers, starts = self._answers(columns), np.maximum(trees.feature, 0) * len(rows)
+        for tree, height in enumerate(trees.heights):
+            paths = paths_taken(answers, [level[tree] for level in self.questions[:height]], len(rows))
+            node = pick(self.path_ends[tree], paths)
+            for _ in range(height - len(self.questions)):
+                cells = pick(starts, node)
+                cells += rows
+                goes_left = pick(columns, cells) <= pick(trees.threshold, node)
+                node = pick(trees.right, node)
+                node -= goes_left
+            yield node
+
+    def summed_leaf_values(self, columns: np.ndarray) -> np.ndarray:
+        total = np.zeros(columns.shape[1])
+        for leaves in self.leaves(columns):
+            total += pick(self.trees.value, leaves)
+        return total
+
+    def _answers(self, columns: np.ndarray) -> np.ndarray:
+        goes_left = np.zeros((len(self.features), (columns.shape[1] + 7) // 8), np.uint8)
+        for bits, feature, threshold in zip(goes_left, self.features, self.thresholds, strict=True):
+            if feature != UNKNOWN_FEATURE:
+                bits[:] = np.packbits(columns[feature] <= threshold)
+        return ~goes_left
+
+
 def leaves_reached(trees: TreeArrays, rows: np.ndarray) -> Iterator[np.ndarray]:
     """For each tree, the leaf of each row. ``rows`` has a column per feature; NaN goes to the right."""
-    cells = np.ascontiguousarray(rows).ravel()
-    row_starts = np.arange(len(rows)) * rows.shape[1]
-    for root, height in zip(trees.roots, trees.heights, strict=True):
-        node = np.full(len(rows), root)
-        for _ in range(height):
-            goes_left = cells.take(row_starts + trees.feature.take(node)) <= trees.threshold.take(node)
-            node = trees.right.take(node) - goes_left
-        yield node
+    return Walk.through(trees).leaves(rows.T)
 
 
 def summed_leaf_values(trees: TreeArrays, rows: np.ndarray) -> np.ndarray:
-    total = np.zeros(len(rows))
-    for leaves in leaves_reached(trees, rows):
-        total += trees.value.take(leaves)
-    return total
+    return Walk.through(trees).summed_leaf_values(rows.T)
 
 
 def tried_values(trees: TreeArrays, rows: np.ndarray, tried: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:

@@ -10,6 +10,7 @@ import math
 from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from functools import partial
 from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -26,6 +27,7 @@ MAX_SAMPLED_KEYS = 1_000_000
 SAMPLED_KEYS_PER_RANGE = 200
 
 _RANGE = "_range"
+_KEY = "_sort_key"
 _IDENTITY = "_identity"
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -69,17 +71,34 @@ class _KeyRanges:
         """The range that a row falls in, by binary search over the bounds."""
         if self.count == 1:
             return F.lit(0)
-        steps = F.lit([2**power for power in reversed(range((self.count - 1).bit_length()))])
 
         def search(key: Column) -> Column:
-            def advance(low: Column, step: Column) -> Column:
-                return F.when(F.get(self.bounds, low + step - 1) <= key, low + step).otherwise(low)
-
-            return F.aggregate(steps, F.lit(0), advance)
+            return F.aggregate(F.lit(self._steps()), F.lit(0), lambda low, step: self._advance(key, low, step))
 
         # Passing the key through a one-element array builds it once per row instead of once per step.
         return F.transform(F.array(self.key), search)[0]
 
+    def rows_in(self, df: DataFrame, first: int, last: int) -> DataFrame:
+        """The rows of the ranges ``first`` to ``last``, each with its ``index`` as a column.
+
+        Here every step of the search is a projection, which Spark compiles, unlike the lambdas of ``index``. Do not
+        filter on that column: the optimizer would copy each step into the next.
+        """
+        if first > 0:
+            df = df.where(F.get(self.bounds, first - 1) <= self.key)
+        if last < self.count - 1:
+            df = df.where(self.key < F.get(self.bounds, last))
+        rows = df.withColumns({_KEY: self.key, _RANGE: F.lit(0)})
+        for step in self._steps():
+            rows = rows.withColumn(_RANGE, self._advance(F.col(_KEY), F.col(_RANGE), F.lit(step)))
+        return rows.drop(_KEY)
+
+    def _steps(self) -> list[int]:
+        return [2**power for power in reversed(range((self.count - 1).bit_length()))]
+
+    def _advance(self, key: Column, low: Column, step: Column) -> Column:
+        return F.when(F.get(self.bounds, low + step - 1) <= key, low + step).otherwise(low)
+
 
 class OrderedGroups:
     """Running aggregates over groups of any size.
@@ -160,17 +179,14 @@ class TotalOrder:
             # Bounds must then cut between equal rows, which takes an identity that no retry can change.
             df = materialize(df.withColumn(_IDENTITY, F.monotonically_increasing_id()))
             ranges = _KeyRanges.sample(df, _missing_last_key(df, [*self._order, _IDENTITY]), size)
-        self._ranged = df.withColumn(_RANGE, ranges.index())
-        sizes = dict(self._ranged.groupBy(_RANGE).count().collect()) if ranges.count > 1 else {}
+        self._rows_in = partial(ranges.rows_in, df)
+        sizes = dict(self._rows_in(0, ranges.count - 1).groupBy(_RANGE).count().collect()) if ranges.count > 1 else {}
         self._starts = list(accumulate((sizes.get(i, 0) for i in range(ranges.count - 1)), initial=0))
 
     def numbered(self, name: str, start: int, stop: int) -> DataFrame:
         """The rows at positions ``start`` to ``stop - 1`` with their position. Only their ranges are shuffled."""
         first, last = self._range_at(start), self._range_at(max(start, stop - 1))
-        rows = self._ranged
-        if last - first + 1 < len(self._starts):
-            rows = rows.where(F.col(_RANGE).between(first, last))
-        rows = _one_task_per_range(rows, last - first + 1)
+        rows = _one_task_per_range(self._rows_in(first, last), last - first + 1)
         ascending = [value.asc_nulls_last() for value in sort_values(rows, self._order)]
         within_range = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*ascending)) - 1
         range_start = F.get(_constant(json.dumps(self._starts), "array<bigint>"), F.col(_RANGE))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from staycast.operators.cuts import find_cuts
-from staycast.operators.ordering import OrderedGroups
+from staycast.operators.ordering import OrderedGroups, TotalOrder
 from staycast.operators.split import ArrivalSplit
 from staycast.sources.tables import small_table
 from tests.made_up_tables import INF, LONG_MAX, NAN, booking, bookings_table, learnable_bookings
@@ -101,3 +101,10 @@ def test_copies_of_one_row_are_numbered_by_many_tasks(spark, many_ranges):
 def test_impossible_shares_are_refused(spark):
     with pytest.raises(ValueError, match="at most 1"):
         ArrivalSplit(bookings_table(spark, []), 0.8, 0.3)
+
+
+def test_a_part_of_the_order_is_numbered_without_interpreted_lambdas(spark, many_ranges, plan_of):
+    rows = spark.range(200).selectExpr("nullif(199 - id, 199) AS value")
+    numbered = TotalOrder(rows, ["value"], 200).numbered("place", 60, 140)
+    assert sorted(numbered.collect()) == [(place, place) for place in range(60, 140)]
+    assert "lambdafunction" not in plan_of(numbered)

@@ -9,7 +9,7 @@ import numpy as np
 import pandas as pd
 import pyarrow as pa
 from pyspark import RDD, Row, StorageLevel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from staycast.functions.fragments import quoted
@@ -27,7 +27,7 @@ Edges = Mapping[str, np.ndarray]
 def bin_edges(rows: DataFrame, features: Sequence[str], size: int) -> Edges:
     """Per feature, the ascending thresholds between its bins. They depend on the rows but not on their layout."""
     drawn = rows.where(F.pmod(F.xxhash64("row_pos"), F.lit(max(size, 1))) < EDGE_SAMPLE_ROWS)
-    sample = drawn.select(*_as_doubles(features)).toArrow()
+    sample = drawn.select(*as_doubles(features)).toArrow()
     return {name: _edges(column.to_numpy()) for name, column in zip(features, sample.columns, strict=True)}
 
 
@@ -44,14 +44,19 @@ def _edges(sample: np.ndarray) -> np.ndarray:
     return midpoints[distinct[distinct < len(midpoints)]]
 
 
-def _as_doubles(features: Iterable[str]) -> list[Column]:
+def as_doubles(features: Iterable[str]) -> list[Column]:
     return [F.expr(f"nvl(double({quoted(name)}), double('nan')) AS x{i}") for i, name in enumerate(features)]
 
 
+def task_count(spark: SparkSession, size: int) -> int:
+    """How many tasks share a pass over ``size`` rows. Each sends sums for all open nodes, so fewer are better."""
+    cores = spark.sparkContext.defaultParallelism
+    return max(2, min(size // MIN_TASK_ROWS, cores * math.ceil(size / cores / MAX_TASK_ROWS)))
+
+
 def binned_blocks(rows: DataFrame, key: Column, label: Column, edges: Edges, size: int) -> RDD:
     """All ``size`` rows in blocks of keys, labels and bins, dealt out evenly. Null and NaN fall into the last bin."""
-    thresholds, cores = list(edges.values()), rows.sparkSession.sparkContext.defaultParallelism
-    tasks = max(2, min(size // MIN_TASK_ROWS, cores * math.ceil(size / cores / MAX_TASK_ROWS)))
+    thresholds, tasks = list(edges.values()), task_count(rows.sparkSession, size)
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -67,7 +72,7 @@ def binned_blocks(rows: DataFrame, key: Column, label: Column, edges: Edges, siz
             columns = np.hstack([np.frombuffer(part, np.uint8).reshape(len(thresholds), -1) for part in bins])
             yield np.frombuffer(b"".join(keys), np.int64), np.frombuffer(b"".join(labels), np.uint8), columns
 
-    chosen = rows.select(key.alias("key"), label.cast("tinyint").alias("label"), *_as_doubles(edges))
+    chosen = rows.select(key.alias("key"), label.cast("tinyint").alias("label"), *as_doubles(edges))
     packed = chosen.mapInArrow(pack, "keys binary, labels binary, bins binary")
     return packed.repartition(tasks).rdd.mapPartitions(unpack)
 

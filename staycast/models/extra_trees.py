@@ -3,22 +3,25 @@
 A node tries a few random features, each at one random threshold within the node's range, and keeps the best. All
 trees grow together, one level per two scans of all rows: the first finds the ranges and the second counts the labels
 on both sides of the thresholds. Spark draws the thresholds and picks the splits. Only the thresholds, for the second
-scan, and one split per node are collected.
+scan, and one split per node are collected. Tasks order their rows by leaf, so that both scans reduce whole runs.
 """
 
 from collections.abc import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from numpy.typing import ArrayLike
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from staycast.models.binning import as_doubles, task_count
 from staycast.models.ensemble import MAX_NODES, TreeEnsemble, collect_nodes
+from staycast.models.routing import pick
 from staycast.models.settings import Settings, subset_size
 from staycast.models.training_set import TrainingSet
-from staycast.models.tree_walk import TreeArrays, tried_values
+from staycast.models.tree_walk import TreeArrays, Walk, column_blocks, open_leaf_runs
 from staycast.operators.profiles import summaries
 from staycast.schemas import LABEL
 from staycast.session import shared
@@ -27,7 +30,8 @@ from staycast.session import shared
 def fit_extra_trees(train: TrainingSet, settings: Settings) -> TreeEnsemble:
     """Every tree sees every row, so the result depends on the rows and the seed but not on their layout."""
     draw, context = np.random.default_rng(settings["random_state"]), train.rows.sparkSession.sparkContext
-    rows, varying = train.rows.select(LABEL, *train.features), _varying_features(train)
+    rows = train.rows.select(F.col(LABEL).cast("double").alias(LABEL), *as_doubles(train.features))
+    rows, varying = rows.coalesce(task_count(rows.sparkSession, train.size)), _varying_features(train)
     tries = min(subset_size(settings["max_features"], len(train.features)), len(varying))
     roots = _leaves(np.arange(settings["n_estimators"]), 1, train.size, train.positives)
     forest = TreeEnsemble.of(train.features, roots)
@@ -59,20 +63,23 @@ def _varying_features(train: TrainingSet) -> list[int]:
 def _draw_thresholds(rows: DataFrame, level: Broadcast, seed: int) -> np.ndarray:
     """For each candidate, a place in the table of tried features: a threshold within its open leaf's range, or NaN."""
 
-    def extremes(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    def extremes(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees, features, is_open = level.value
-        low, high = np.full(features.size, np.inf), np.full(features.size, -np.inf)
-        for batch in batches:
-            for candidates, values in tried_values(TreeArrays(*trees), batch.to_numpy(float), features):
-                np.minimum.at(low, candidates, values)
-                np.maximum.at(high, candidates, values)
-        seen = np.flatnonzero((low <= high) & is_open.repeat(features.shape[1]))
-        yield pd.DataFrame({"candidate": seen, "low": low[seen], "high": high[seen]})
+        walk = Walk.through(TreeArrays(*trees))
+        low, high = np.full(features.shape, np.inf), np.full(features.shape, -np.inf)
+        for columns in column_blocks(batches):
+            for runs in open_leaf_runs(walk, columns, is_open):
+                for attempt, feature_of in enumerate(features.T):
+                    values, at = runs.values(columns, feature_of), (runs.leaves, attempt)
+                    low[at] = np.minimum(low[at], np.minimum.reduceat(values, runs.starts))
+                    high[at] = np.maximum(high[at], np.maximum.reduceat(values, runs.starts))
+        seen = np.flatnonzero(low <= high)
+        yield pa.record_batch({"candidate": seen, "low": low.take(seen), "high": high.take(seen)})
 
     uniform = f"shiftrightunsigned(xxhash64({seed}L, candidate), 11) / power(2, 53)"
     drawn = collect_nodes(
         rows.drop(LABEL)
-        .mapInPandas(extremes, "candidate bigint, low double, high double")
+        .mapInArrow(extremes, "candidate bigint, low double, high double")
         .groupBy("candidate")
         .agg(F.min("low").alias("low"), F.max("high").alias("high"))
         .where("low < high")
@@ -88,21 +95,28 @@ def _draw_thresholds(rows: DataFrame, level: Broadcast, seed: int) -> np.ndarray
 
 def _best_splits(rows: DataFrame, level: Broadcast, limits: Broadcast, min_leaf_rows: int) -> pd.DataFrame:
     """Per ``node`` that can be split: the candidate of greatest gain, and the rows and cancellations on each side."""
+    sides = ["n_left", "n_right", "k_left", "k_right"]
 
-    def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        (trees, features, _), thresholds = level.value, limits.value
-        counts = np.zeros((features.size, 2, 2), dtype=np.int64)
-        for batch in batches:
-            labels = batch.pop(LABEL).to_numpy(np.int64)
-            for candidates, values in tried_values(TreeArrays(*trees), batch.to_numpy(float), features):
-                np.add.at(counts.ravel(), 4 * candidates + 2 * (values > thresholds.take(candidates)) + labels, 1)
-        seen = np.flatnonzero(counts.any(axis=(1, 2)) & ~np.isnan(thresholds))
-        yield pd.DataFrame(np.column_stack([seen, counts[seen].sum(axis=2), counts[seen, :, 1]]))
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        trees, features, is_open = level.value
+        walk, thresholds = Walk.through(TreeArrays(*trees)), limits.value.reshape(features.shape)
+        # The low half of a tally counts rows, and its high half canceled rows.
+        whole, right = np.zeros(len(features), np.int64), np.zeros(features.shape, np.int64)
+        for block in column_blocks(batches):
+            tally_of, columns = 1 + (block[0].astype(np.int64) << 32), block[1:]
+            for runs in open_leaf_runs(walk, columns, is_open):
+                tallies = pick(tally_of, runs.rows)
+                whole[runs.leaves] += np.add.reduceat(tallies, runs.starts)
+                for attempt, feature_of in enumerate(features.T):
+                    goes_right = runs.values(columns, feature_of) > thresholds[runs.leaves, attempt].repeat(runs.sizes)
+                    right[runs.leaves, attempt] += np.add.reduceat(tallies * goes_right, runs.starts)
+        seen = np.flatnonzero((whole > 0)[:, None] & ~np.isnan(thresholds))
+        k, n = np.divmod([(whole[:, None] - right).take(seen), right.take(seen)], 2**32)
+        yield pa.record_batch([seen, *n, *k], ["candidate", *sides])
 
-    sides = ["n_left", "n_right", "k_left", "k_right"]
     gain = "2 * power(k_left * n_right - k_right * n_left, 2) / (n_left * n_right * (n_left + n_right)) AS gain"
     return collect_nodes(
-        rows.mapInPandas(count, ", ".join(f"{name} bigint" for name in ("candidate", *sides)))
+        rows.mapInArrow(count, ", ".join(f"{name} bigint" for name in ("candidate", *sides)))
         .groupBy("candidate")
         .agg(*(F.sum(name).cast("double").alias(name) for name in sides))
         .where(F.least("n_left", "n_right") >= min_leaf_rows)

@@ -4,10 +4,12 @@ Trees are flat arrays indexed by node, and a batch advances one level at a time,
 nested CASE expression would stay in the JVM, but beyond a few thousand nodes Spark can no longer compile it.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
+from itertools import islice
 from typing import NamedTuple
 
 import numpy as np
+import pyarrow as pa
 
 from staycast.models.routing import PATH_LEVELS, nodes_by_path, paths_taken, pick
 from staycast.session import ship_with_tasks
@@ -22,6 +24,8 @@ MAX_NEW_QUESTIONS = 12
 # Bounds the answers that are kept for a batch to 512 bytes a row.
 MAX_QUESTIONS = 4096
 
+BATCHES_PER_WALK = 4
+
 
 class TreeArrays(NamedTuple):
     """Per tree its root and height; per node the rest.
@@ -96,20 +100,41 @@ class Walk(NamedTuple):
         return ~goes_left
 
 
-def leaves_reached(trees: TreeArrays, rows: np.ndarray) -> Iterator[np.ndarray]:
-    """For each tree, the leaf of each row. ``rows`` has a column per feature; NaN goes to the right."""
-    return Walk.through(trees).leaves(rows.T)
-
-
 def summed_leaf_values(trees: TreeArrays, rows: np.ndarray) -> np.ndarray:
     return Walk.through(trees).summed_leaf_values(rows.T)
 
 
-def tried_values(trees: TreeArrays, rows: np.ndarray, tried: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """``tried`` lists some features per node. For each tree and try: each row's place in that table, and its value."""
-    cells = np.ascontiguousarray(rows).ravel()
-    row_starts = np.arange(len(rows)) * rows.shape[1]
-    for leaves in leaves_reached(trees, rows):
-        for attempt in range(tried.shape[1]):
-            places = leaves * tried.shape[1] + attempt
-            yield places, cells.take(row_starts + tried.take(places))
+class LeafRuns(NamedTuple):
+    """``rows`` ordered by their leaf, so that each of the open ``leaves`` has one run of them."""
+
+    leaves: np.ndarray
+    starts: np.ndarray
+    sizes: np.ndarray
+    rows: np.ndarray
+
+    def values(self, columns: np.ndarray, feature_of: np.ndarray) -> np.ndarray:
+        """Each row's value of the feature that ``feature_of`` names for its leaf."""
+        cells = (feature_of[self.leaves] * columns.shape[1]).repeat(self.sizes)
+        cells += self.rows
+        return pick(columns, cells)
+
+
+def open_leaf_runs(walk: Walk, columns: np.ndarray, is_open: np.ndarray) -> Iterator[LeafRuns]:
+    """For each tree, the rows that reach an open leaf, if any do."""
+    roots = walk.trees.roots
+    for root, end, reached in zip(roots, [*roots[1:], len(is_open)], walk.leaves(columns), strict=True):
+        leaves = np.flatnonzero(is_open[root:end])
+        slot_of = np.full(end - root, len(leaves), np.min_scalar_type(len(leaves)))
+        slot_of[leaves] = np.arange(len(leaves))
+        slots = pick(slot_of, reached - root)
+        order = np.argsort(slots, kind="stable")
+        bounds = np.searchsorted(slots, np.arange(len(leaves) + 1, dtype=slots.dtype), sorter=order)
+        if len(filled := np.flatnonzero(sizes := np.diff(bounds))):
+            yield LeafRuns(root + leaves[filled], bounds[filled], sizes[filled], order[: bounds[-1]])
+
+
+def column_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[np.ndarray]:
+    """A few batches of doubles at a time, indexed by column and then by row. Null becomes NaN."""
+    batches = iter(batches)
+    while some := list(islice(batches, BATCHES_PER_WALK)):
+        yield np.array([column.to_numpy() for column in pa.Table.from_batches(some).columns])

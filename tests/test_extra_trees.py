@@ -3,8 +3,10 @@ import pandas as pd
 import pytest
 
 from staycast.jobs.training import train_extra_trees
+from staycast.models.ensemble import TreeEnsemble
 from staycast.models.fitting import fit
 from staycast.models.training_set import training_set
+from staycast.models.tree_walk import Walk, open_leaf_runs
 from tests.comparison import area_under_curve
 
 FEATURES = ["smooth", "tied", "constant"]
@@ -56,3 +58,15 @@ def test_constant_features_leave_only_roots(spark, table):
 def test_the_trees_predict_held_out_rows(spark, learnable_dir):
     predictions = train_extra_trees(spark, learnable_dir, settings={"n_estimators": 30, "max_depth": 4}).toPandas()
     assert area_under_curve(predictions.canceled, predictions.probability) > 0.9
+
+
+def test_a_scan_takes_only_the_rows_of_open_leaves_each_in_one_run(table, nodes):
+    walk, columns = Walk.through(TreeEnsemble.of(FEATURES, nodes).arrays), table[FEATURES].to_numpy(float).T
+    is_open = (nodes.feature.isna() & (nodes.node_no % 2 == 0) & (nodes.tree_id != 1)).to_numpy()
+    found = list(open_leaf_runs(walk, columns, is_open))
+
+    assert [leaf for runs in found for leaf in runs.leaves] == list(np.flatnonzero(is_open))
+    for runs in found:
+        leaves, labels = nodes.loc[runs.leaves], np.split(table.canceled.to_numpy()[runs.rows], runs.starts[1:])
+        assert [len(run) for run in labels] == list(runs.sizes) == list(leaves.train_rows)
+        assert [run.mean() for run in labels] == list(leaves.value)

@@ -79,8 +79,11 @@ def binned_blocks(rows: DataFrame, key: Column, label: Column, edges: Edges, siz
 
 @contextmanager
 def persisted(blocks: RDD) -> Iterator[RDD]:
-    """Keep blocks on the executors for the length of a ``with`` block. Lost ones are recomputed from their lineage."""
-    blocks.persist(StorageLevel.MEMORY_AND_DISK)
+    """Keep blocks on the executors for the length of a ``with`` block. Lost ones are recomputed from their lineage.
+
+    Blocks are dense bytes already, so they are kept as they are: compressing them would cost more than a pass.
+    """
+    blocks.persist(StorageLevel.MEMORY_AND_DISK_DESER)
     try:
         yield blocks
     finally:

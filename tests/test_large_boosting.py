@@ -45,3 +45,9 @@ def test_below_the_root_a_pass_counts_at_most_half_of_the_rows(spark, monkeypatc
         nodes = large_boosting.fit_large_boosting(train, resolve("gradient_boosting", {"n_estimators": 1})).nodes
     assert counted[0] == 4_000 and len(counted) == 3 and max(counted[1:]) <= 2_000
     assert nodes.train_rows[nodes.feature.isna()].sum() == 4_000
+
+
+def test_blocks_are_cached_without_being_compressed(spark):
+    with training_set(noisy_rows(spark, 100), FEATURES) as train:
+        level = train.blocks().getStorageLevel()
+    assert level.deserialized and level.useDisk

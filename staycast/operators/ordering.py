@@ -11,12 +11,13 @@ from bisect import bisect_right
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
-from itertools import accumulate, pairwise
+from itertools import accumulate, pairwise, takewhile
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import IntegralType
 
-from staycast.functions.fragments import is_floating, nan_as_null
+from staycast.functions.fragments import array_of, is_floating, nan_as_null, quoted
 from staycast.sources.storage import materialize, materialize_counted
 
 MIN_RANGE_ROWS_SETTING = "spark.staycast.minRowsPerRange"
@@ -26,8 +27,16 @@ MAX_RANGES = 50_000
 MAX_SAMPLED_KEYS = 1_000_000
 SAMPLED_KEYS_PER_RANGE = 200
 
+# A sort hint tells fractions apart in steps of one over this. Multiplying by a power of two loses no digit.
+_HINT_STEPS = 64
+# Larger values, which a double may not tell from their neighbours, are put at the ends of a sort hint.
+_MAX_HINT_DIGIT = 2**50
+# The low bits of ``monotonically_increasing_id`` count the rows of a task.
+_IDS_PER_TASK = 2**33
+
 _RANGE = "_range"
 _KEY = "_sort_key"
+_HINT = "_sort_hint"
 _IDENTITY = "_identity"
 _LOSSLESS_JSON = {"timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
 
@@ -180,23 +189,53 @@ class TotalOrder:
             df = materialize(df.withColumn(_IDENTITY, F.monotonically_increasing_id()))
             ranges = _KeyRanges.sample(df, _missing_last_key(df, [*self._order, _IDENTITY]), size)
         self._rows_in = partial(ranges.rows_in, df)
-        sizes = dict(self._rows_in(0, ranges.count - 1).groupBy(_RANGE).count().collect()) if ranges.count > 1 else {}
+        sizes, self._hint = _survey(self._rows_in(0, ranges.count - 1), leading) if ranges.count > 1 else ({}, "0D")
         self._starts = list(accumulate((sizes.get(i, 0) for i in range(ranges.count - 1)), initial=0))
 
     def numbered(self, name: str, start: int, stop: int) -> DataFrame:
-        """The rows at positions ``start`` to ``stop - 1`` with their position. Only their ranges are shuffled."""
+        """The rows at positions ``start`` to ``stop - 1`` with their position. Only their ranges are shuffled.
+
+        Each task sorts one range and counts its rows off. Spark compares the first sort column without fetching the
+        rows, so that is a hint which settles most comparisons. A window would put the range there, which settles none.
+        """
         first, last = self._range_at(start), self._range_at(max(start, stop - 1))
-        rows = _one_task_per_range(self._rows_in(first, last), last - first + 1)
+        rows = self._rows_in(first, last).repartitionById(last - first + 1, _RANGE)
         ascending = [value.asc_nulls_last() for value in sort_values(rows, self._order)]
-        within_range = F.row_number().over(Window.partitionBy(_RANGE).orderBy(*ascending)) - 1
+        rows = rows.withColumn(_HINT, F.expr(self._hint)).sortWithinPartitions(_HINT, *ascending)
+        within_range = F.monotonically_increasing_id().bitwiseAND(_IDS_PER_TASK - 1)
         range_start = F.get(_constant(json.dumps(self._starts), "array<bigint>"), F.col(_RANGE))
-        numbered = rows.withColumn(name, range_start + within_range).drop(_RANGE, _IDENTITY)
+        numbered = rows.withColumn(name, range_start + within_range).drop(_RANGE, _HINT, _IDENTITY)
         return numbered.where(F.col(name).between(start, stop - 1))
 
     def _range_at(self, position: int) -> int:
         return bisect_right(self._starts, position) - 1
 
 
+def _survey(ranged: DataFrame, leading: Sequence[str]) -> tuple[dict[int, int], str]:
+    """The rows per range, and from the same scan a ``_sort_hint`` for as many ``leading`` columns as are numbers."""
+    types = {name: ranged.schema[name].dataType for name in leading}
+    numbers = takewhile(lambda name: is_floating(types[name]) or isinstance(types[name], IntegralType), leading)
+    digits = [f"(double({quoted(name)}) * {_HINT_STEPS if is_floating(types[name]) else 1})" for name in numbers]
+    wholes = [f"IF(abs({digit}) < {_MAX_HINT_DIGIT}, floor({digit}), NULL)" for digit in digits]
+    spans = array_of((f"array(min({whole}), max({whole}))" for whole in wholes), "array<bigint>")
+    found = ranged.groupBy(_RANGE).agg(F.count("*").alias("size"), F.expr(spans).alias("spans")).collect()
+    ends = [[end for row in found for end in row.spans[i] if end is not None] or [0] for i in range(len(digits))]
+    hint = _sort_hint([(digit, min(seen), max(seen)) for digit, seen in zip(digits, ends, strict=True)])
+    return {row[_RANGE]: row.size for row in found}, hint
+
+
+def _sort_hint(digits: Sequence[tuple[str, int, int]]) -> str:
+    """SQL for a fraction that never falls along the order of some doubles, given with their least and greatest floor.
+
+    Each is one digit of the fraction. After one that is not whole, missing or out of its span, later ones have no say.
+    """
+    hint = "0D"
+    for digit, low, high in reversed(digits):
+        within = f"(floor({digit}) - ({low}L) + IF({digit} = floor({digit}), {hint}, 1D)) / {high + 1 - low}D"
+        hint = f"CASE WHEN {digit} < {low}D THEN 0D WHEN {digit} < {high + 1}D THEN {within} ELSE 1D END"
+    return hint
+
+
 def _one_task_per_range(ranged: DataFrame, count: int) -> DataFrame:
     """Consecutive range numbers are distinct modulo their count, so no two ranges share a task."""
     return ranged.repartitionById(count, _RANGE) if count > 1 else ranged

@@ -1,5 +1,6 @@
 import random
 from collections import Counter
+from itertools import product
 
 import pytest
 from pyspark.sql import functions as F
@@ -108,3 +109,18 @@ def test_a_part_of_the_order_is_numbered_without_interpreted_lambdas(spark, many
     numbered = TotalOrder(rows, ["value"], 200).numbered("place", 60, 140)
     assert sorted(numbered.collect()) == [(place, place) for place in range(60, 140)]
     assert "lambdafunction" not in plan_of(numbered)
+
+
+def test_a_sort_hint_leads_the_sort_and_keeps_odd_values_in_order(spark, many_ranges, plan_of):
+    months = [-LONG_MAX, -3, 1, 2, LONG_MAX - 1, LONG_MAX, None]
+    hours = [-INF, -1.3, -0.0, 0.0, 5e-324, 0.001, 0.002, 1.5, 1e308, INF, NAN, None]
+    rows = list(product(months, hours, [-2, 7, 2**53, 2**53 + 1]))
+    df = small_table(spark, random.Random(0).sample(rows, len(rows)), "month bigint, hour double, id bigint")
+
+    def missing_last(row):
+        return [(1, 0) if value is None or value != value else (0, value) for value in row[:3]]
+
+    numbered = TotalOrder(df, df.columns, len(rows)).numbered("place", 0, len(rows))
+    found = sorted((row.place, missing_last(row)) for row in numbered.collect())
+    assert found == list(enumerate(sorted(map(missing_last, rows))))
+    assert "Arguments: [_sort_hint" in plan_of(numbered)

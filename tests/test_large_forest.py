@@ -47,3 +47,10 @@ def test_all_fits_of_an_elimination_share_one_binning(spark, monkeypatch):
         assert list(eliminate(train, keep=1, forest_depth=3)) == ["idle", "weak"]
         assert train.narrowed(["strong"]).binned()[1] is blocks
     assert not blocks.is_cached
+
+
+def test_binning_does_not_shuffle_the_rows_by_position(spark):
+    with training_set(noisy_rows(spark, 1_000), FEATURES) as train:
+        assert b"hashpartitioning" in train.rows.rdd.toDebugString()
+        assert b"hashpartitioning" not in train.blocks().toDebugString()
+        assert train.blocks().map(lambda block: len(block[0])).sum() == 1_000

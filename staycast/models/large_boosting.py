@@ -42,8 +42,14 @@ TALLIED_ROWS = 2**15 - 1
 # A pass does so little per row that smaller tasks would cost more to start than to run.
 MIN_TASK_ROWS = 400_000
 
+# Storing blocks costs far more than sending them through a tree, so margins are stored only after this many trees.
+STORED_TREES = 5
+
 # After this many trees the margins are worked out from the rows again, which keeps their lineage short.
-LINEAGE_TREES = 25
+LINEAGE_TREES = 100
+
+# Up to this many nodes, a table of all pairs of bins stays in a core's cache, and two features are counted at once.
+MAX_PAIRED_NODES = 4
 
 # Beyond this, executors add up the histograms before they are collected.
 MAX_COLLECTED_CELLS = 4_000_000
@@ -69,12 +75,17 @@ def fit_large_boosting(train: TrainingSet, settings: Settings) -> TreeEnsemble:
 
     unscored = blocks.coalesce(_task_count(blocks.getNumPartitions(), train.size)).map(with_margins)
     with ExitStack() as kept:
-        scored = unscored
+        stored, known = unscored, 0
         for tree_id in range(len(weights)):
-            earlier, known = scored, tree_id - 1 if tree_id % LINEAGE_TREES else 0
-            scored = _with_trees(earlier if known else unscored, trees[known:], weights[known:tree_id])
-            trees.append(_grow_tree(kept.enter_context(persisted(scored)), tree_id, rules, settings["subsample"]))
-            earlier.unpersist()
+            earlier, starts_over = stored, tree_id % LINEAGE_TREES == 0
+            if starts_over:
+                stored, known = unscored, 0
+            scored = _with_trees(stored, trees[known:], weights[known:tree_id])
+            if starts_over or tree_id - known == STORED_TREES:
+                stored, known = kept.enter_context(persisted(scored)), tree_id
+            trees.append(_grow_tree(scored, tree_id, rules, settings["subsample"]))
+            if stored is not earlier:
+                earlier.unpersist()
     nodes = node_table(((i, tree) for i, tree in enumerate(trees) if tree["totals"][0].real > 0), train.edges())
     return TreeEnsemble.of(train.features, nodes.assign(value=2 * nodes.value * np.take(weights, nodes.tree_id)), True)
 
@@ -121,6 +132,15 @@ def _sum_gradients(
 ) -> np.ndarray:
     """The sampled rows of ``nodes`` and their gradients by feature, node and bin."""
     shape, width = (rules.feature_count, len(nodes), BINS), len(nodes) * BINS
+    paired = rules.feature_count // 2 * 2 if len(nodes) <= MAX_PAIRED_NODES else 0
+
+    def by_feature(origins: np.ndarray, bins: np.ndarray, tallies: np.ndarray) -> Iterator[np.ndarray]:
+        for first, second in zip(bins[:paired:2], bins[1:paired:2], strict=True):
+            cells = (origins + first).astype(np.uint16) * BINS + second
+            joint = np.bincount(cells, tallies, width * BINS).reshape(-1, BINS, BINS)
+            yield from (joint.sum(axis).ravel() for axis in (2, 1))
+        for column in bins[paired:]:
+            yield np.bincount(origins + column, tallies, width)
 
     def count(partition: Iterable[tuple]) -> Iterator[np.ndarray]:
         histogram = np.zeros((rules.feature_count, width), complex)
@@ -135,10 +155,10 @@ def _sum_gradients(
                 origins, labels, bins, margins = (pick(part, rows, -1) for part in (origins, labels, bins, margins))
             signs = 2.0 * labels - 1
             targets = 4 * signs / (1 + np.exp(2 * signs * margins)) if tree_id else signs
-            cells, tallies = origins + bins, np.rint(targets / GRADIENT_STEP) * GRADIENT_STEP + ROW_TALLY
+            tallies = np.rint(targets / GRADIENT_STEP) * GRADIENT_STEP + ROW_TALLY
             for first in range(0, len(tallies), TALLIED_ROWS):
                 some = slice(first, first + TALLIED_ROWS)
-                sums = np.array([np.bincount(column[some], tallies[some], width) for column in cells])
+                sums = np.array(list(by_feature(origins[some], bins[:, some], tallies[some])))
                 counts = np.rint(sums / ROW_TALLY)
                 histogram.real += counts
                 histogram.imag += sums - counts * ROW_TALLY

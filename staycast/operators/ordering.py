@@ -76,37 +76,23 @@ class _KeyRanges:
         key_type = keys.schema["key"].dataType.simpleString()
         return cls(key.cast(key_type), count, F.sort_array(_constant(text, f"array<{key_type}>")), crowded)
 
-    def index(self) -> Column:
-        """The range that a row falls in, by binary search over the bounds."""
-        if self.count == 1:
-            return F.lit(0)
-
-        def search(key: Column) -> Column:
-            return F.aggregate(F.lit(self._steps()), F.lit(0), lambda low, step: self._advance(key, low, step))
-
-        # Passing the key through a one-element array builds it once per row instead of once per step.
-        return F.transform(F.array(self.key), search)[0]
-
     def rows_in(self, df: DataFrame, first: int, last: int) -> DataFrame:
-        """The rows of the ranges ``first`` to ``last``, each with its ``index`` as a column.
+        """The rows of the ranges ``first`` to ``last``, each with the number of its range as a column.
 
-        Here every step of the search is a projection, which Spark compiles, unlike the lambdas of ``index``. Do not
-        filter on that column: the optimizer would copy each step into the next.
+        Every step of the binary search over the bounds is a projection, which Spark compiles, unlike a lambda.
         """
+        if self.count == 1:
+            return df.withColumn(_RANGE, F.lit(0))
         if first > 0:
             df = df.where(F.get(self.bounds, first - 1) <= self.key)
         if last < self.count - 1:
             df = df.where(self.key < F.get(self.bounds, last))
         rows = df.withColumns({_KEY: self.key, _RANGE: F.lit(0)})
-        for step in self._steps():
-            rows = rows.withColumn(_RANGE, self._advance(F.col(_KEY), F.col(_RANGE), F.lit(step)))
-        return rows.drop(_KEY)
-
-    def _steps(self) -> list[int]:
-        return [2**power for power in reversed(range((self.count - 1).bit_length()))]
-
-    def _advance(self, key: Column, low: Column, step: Column) -> Column:
-        return F.when(F.get(self.bounds, low + step - 1) <= key, low + step).otherwise(low)
+        key, low = F.col(_KEY), F.col(_RANGE)
+        for step in (2**power for power in reversed(range((self.count - 1).bit_length()))):
+            rows = rows.withColumn(_RANGE, F.when(F.get(self.bounds, low + step - 1) <= key, low + step).otherwise(low))
+        # Exploding one element stops filters on the range here. Pushed on, they would copy each step into the next.
+        return rows.drop(_KEY).withColumn(_RANGE, F.explode(F.array(low)))
 
 
 class OrderedGroups:
@@ -138,7 +124,7 @@ class OrderedGroups:
         measures = [(name, F.sum, value) for name, value in sums.items()]
         measures += [(name, F.max, value) for name, value in maxima.items()]
 
-        ranged = self.rows.withColumn(_RANGE, self._ranges.index())
+        ranged = self._ranges.rows_in(self.rows, 0, self._ranges.count - 1)
         earlier = Window.partitionBy(_RANGE, *self._group_by).orderBy(*self._order_by)
         earlier = earlier.rowsBetween(Window.unboundedPreceding, -1)
         running = {name: combine(value).over(earlier) for name, combine, value in measures}

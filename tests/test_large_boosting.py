@@ -51,3 +51,15 @@ def test_blocks_are_cached_without_being_compressed(spark):
     with training_set(noisy_rows(spark, 100), FEATURES) as train:
         level = train.blocks().getStorageLevel()
     assert level.deserialized and level.useDisk
+
+
+def test_storing_margins_seldom_and_counting_features_in_pairs_change_no_tree(spark, monkeypatch):
+    stored, persisted = [], large_boosting.persisted
+    monkeypatch.setattr(large_boosting, "persisted", lambda blocks: stored.append(blocks) or persisted(blocks))
+    settings = resolve("gradient_boosting", {"n_estimators": 7})
+    with training_set(noisy_rows(spark, 4_000), FEATURES) as train:
+        nodes = large_boosting.fit_large_boosting(train, settings).nodes
+        assert len(stored) == 2 and not any(blocks.is_cached for blocks in stored)
+        monkeypatch.setattr(large_boosting, "STORED_TREES", 1)
+        monkeypatch.setattr(large_boosting, "MAX_PAIRED_NODES", 0)
+        assert nodes.equals(large_boosting.fit_large_boosting(train, settings).nodes)

@@ -124,3 +124,10 @@ def test_a_sort_hint_leads_the_sort_and_keeps_odd_values_in_order(spark, many_ra
     found = sorted((row.place, missing_last(row)) for row in numbered.collect())
     assert found == list(enumerate(sorted(map(missing_last, rows))))
     assert "Arguments: [_sort_hint" in plan_of(numbered)
+
+
+def test_running_aggregates_find_their_ranges_without_interpreted_lambdas(spark, many_ranges, plan_of):
+    ranked = OrderedGroups(spark.range(200).selectExpr("id % 2 AS half", "id"), ["half"], ["id"])
+    found = ranked.with_earlier(sums={"place": F.lit(1)})
+    assert sorted((row.id, row.place) for row in found.collect()) == [(i, i // 2) for i in range(200)]
+    assert "lambdafunction" not in plan_of(found)

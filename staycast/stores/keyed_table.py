ingest_group_versions: skip stored rows that a merge cannot repeat

Symptom: Merging a later slice read each stored group twice more, only to find that none of the new rows was there yet.
Evidence: On 1.5 million bookings, key matching and row digests for six groups took 17.0 of the 56.4 million rows read.
Fix: A merge first takes the range of its whole-number key and precedence columns and compares only stored rows inside it, so Parquet skips the other row groups.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1888 -> 1274 s, shuffle 3.02 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.71 GB, longest task 26 -> 17 s, peak JVM execution memory of a task 541 -> 369 MB; at 6 GB of input CPU 7539 -> 5314 s, shuffle 28.81 -> 25.87 GB, spill 6.14 -> 5.75 GB, read 37.56 -> 25.92 GB, longest task 40 -> 42 s, peak JVM execution memory of a task 1812 -> 1812 MB; with hot keys, at 1 GB of input CPU 2056 -> 1113 s, shuffle 3.02 -> 2.58 GB, spill 0.00 -> 0.00 GB, read 5.24 -> 3.71 GB, longest task 24 -> 14 s, peak JVM execution memory of a task 508 -> 403 MB.

@@ -5,7 +5,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegralType, StructType
 
 from staycast.functions.fragments import quoted
 from staycast.operators.keys import first_per_key, union_all
@@ -75,7 +75,10 @@ class KeyedTable:
 
     def _not_held(self, rows: DataFrame) -> DataFrame:
         """The rows that differ from all current ones. Unless very many keys are shared, only theirs are compared."""
-        held, key, parts = self.read(), [quoted(name) for name in self.key], []
+        folders, in_range = [f"{self.path}/{folder}" for folder in self._live_folders()], self._range_of(rows)
+        if self.spark.read.schema(self.schema).parquet(*folders).where(in_range).limit(1).count() == 0:
+            return rows
+        held, key, parts = self.read().where(in_range), [quoted(name) for name in self.key], []
         shared, size = storage.materialize_counted(held.select(*key).intersect(rows.select(*key)))
         if size == 0:
             return rows
@@ -86,6 +89,21 @@ class KeyedTable:
         changed = rows.withColumn("_digest", digest).join(held.select(digest.alias("_digest")), "_digest", "left_anti")
         return union_all([*parts, changed.drop("_digest")])
 
+    def _range_of(self, rows: DataFrame) -> str:
+        """A condition that all the rows meet: the range of each whole-number column of the key and the precedence.
+
+        A stored row outside it equals none of them, and Parquet skips such row groups by their statistics.
+        """
+        ordering = (*self.key, *self.precedence)
+        names = [quoted(name) for name in ordering if isinstance(self.schema[name].dataType, IntegralType)]
+        if not names:
+            return "true"
+        ranges = rows.select(*(F.array(F.min(name), F.max(name)) for name in names)).first()
+        return " AND ".join(
+            f"{name} IS NULL" if low is None else f"({name} IS NULL OR {name} BETWEEN {low} AND {high})"
+            for name, (low, high) in zip(names, ranges, strict=True)
+        )
+
     def _apart(self, rows: DataFrame, few: DataFrame) -> tuple[DataFrame, DataFrame]:
         """The rows whose key is not among those of ``few``, and the rows whose key is. Neither are shuffled."""
         keys = F.broadcast(few.selectExpr(*(f"{quoted(name)} AS _key_{i}" for i, name in enumerate(self.key))))

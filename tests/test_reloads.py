@@ -4,10 +4,15 @@ import pytest
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from staycast.jobs.feature_groups import ingest_group_versions
 from staycast.sources.tables import small_table
 from staycast.stores import keyed_table
+from staycast.stores.feature_store import FeatureStore
+from tests.made_up_tables import booking, write_tables
 
 SCHEMA = "id bigint, value string"
+REVISIONS = "id bigint, revision bigint, value string"
+ODD_REVISIONS = [(None, None, None), (1, None, "a"), (2, 5, None), (-(2**63), 2**63 - 1, "")]
 
 
 def written_by_reload(spark, path: str, held: list[tuple], reloaded: list[tuple]) -> list[tuple]:
@@ -27,3 +32,41 @@ def test_only_new_and_changed_rows_are_written(spark, workspace, monkeypatch, mo
 def test_rows_of_new_keys_need_no_digest(spark, workspace, monkeypatch):
     monkeypatch.delattr(F, "sha2")
     assert written_by_reload(spark, workspace.root, [(1, "a")], [(2, "a")]) == [(2, "a")]
+
+
+@pytest.mark.parametrize(
+    ("reloaded", "written"),
+    [
+        ([], []),
+        (ODD_REVISIONS, []),
+        ([(None, None, None)], []),
+        ([(1, None, "a"), (2, 5, "b")], [(2, 5, "b")]),
+        ([(2, 6, None), (2, 6, None)], [(2, 6, None)]),
+    ],
+)
+def test_held_rows_are_recognised_at_the_ends_of_a_range_and_without_values(spark, workspace, reloaded, written):
+    table = keyed_table.KeyedTable(spark, workspace.root, StructType.fromDDL(REVISIONS), ["id"], ["revision"])
+    for rows in (ODD_REVISIONS, reloaded):
+        table.merge(small_table(spark, rows, REVISIONS), skip_unchanged=True)
+    assert spark.read.parquet(f"{workspace.root}/*-changes").collect() == written
+
+
+def test_a_text_key_needs_no_range(spark, workspace):
+    table = keyed_table.KeyedTable(spark, workspace.root, StructType.fromDDL(SCHEMA), ["value"])
+    for rows in ([(1, "a"), (2, None)], [(1, "a"), (2, None), (3, "")]):
+        table.merge(small_table(spark, rows, SCHEMA), skip_unchanged=True)
+    assert spark.read.parquet(f"{workspace.root}/*-changes").collect() == [(3, "")]
+
+
+def test_a_later_slice_is_merged_without_matching_it_to_the_stored_keys(spark, workspace, tmp_path, monkeypatch):
+    bookings = [booking(day % 8, arrivaldayofmonth=day + 1, adults=day) for day in range(10)]
+    data_dir = write_tables(tmp_path / "tables", bookings=bookings, feature_columns=[("guests", 1, "adults", None)])
+    with monkeypatch.context() as patch:
+        patch.setattr(type(spark.range(0)), "intersect", lambda *_: pytest.fail("The stored keys were matched"))
+        ingest_group_versions(spark, data_dir, workspace.root)
+    ingest_group_versions(spark, data_dir, workspace.root)
+
+    adults = FeatureStore(workspace).get("history_guests").read().select("bookingid", "adults")
+    assert dict(adults.collect()) == {0: 8} | {day: day for day in range(1, 8)}
+    first, repeated = (spark.read.parquet(workspace.path(f"feature_store/history_guests/v2/*{i}-*")) for i in (2, 4))
+    assert (first.count(), repeated.count()) == (1, 0)

@@ -5,6 +5,7 @@ from collections.abc import Iterator
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from staycast.jobs import feature_groups
 from staycast.jobs.drift import monthly_dataset_drift
 from staycast.session import WIDE_TABLE_SETTINGS, session_settings
 from tests.comparison import assert_same_rows, run_sql
@@ -48,3 +49,15 @@ def test_drift_is_counted_in_code_that_the_jvm_compiles(spark, tmp_path, setting
     assert_same_rows(found.toArrow(), run_sql(data_dir, "FROM @monthly_dataset_drift"))
     assert settings_by_column["value"] == settings_by_column["drift_share"] == WIDE_TABLE_SETTINGS
     assert settings_of(spark) == SPARK_DEFAULTS
+
+
+@pytest.mark.parametrize("job", [feature_groups.ingest_feature_groups])
+@pytest.mark.parametrize("bookings", [ODD_BOOKINGS, []], ids=["odd", "empty"])
+def test_ingested_rows_are_prepared_in_code_that_the_jvm_compiles(spark, tmp_path, settings_by_column, bookings, job):
+    columns, rules = [("guests", 1, "adults", None)], [(1, "guests", "not_be_null", "adults")]
+    data_dir = write_tables(tmp_path, bookings=bookings, feature_columns=columns, quality_rules=rules)
+    found = job(spark, data_dir)
+
+    assert_same_rows(found.toArrow(), run_sql(data_dir, f"FROM @{job.__name__}"))
+    assert settings_by_column["totalguests"] == WIDE_TABLE_SETTINGS
+    assert settings_of(spark) == SPARK_DEFAULTS

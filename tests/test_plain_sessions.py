@@ -51,7 +51,7 @@ def test_drift_is_counted_in_code_that_the_jvm_compiles(spark, tmp_path, setting
     assert settings_of(spark) == SPARK_DEFAULTS
 
 
-@pytest.mark.parametrize("job", [feature_groups.ingest_feature_groups])
+@pytest.mark.parametrize("job", [feature_groups.ingest_feature_groups, feature_groups.ingest_group_versions])
 @pytest.mark.parametrize("bookings", [ODD_BOOKINGS, []], ids=["odd", "empty"])
 def test_ingested_rows_are_prepared_in_code_that_the_jvm_compiles(spark, tmp_path, settings_by_column, bookings, job):
     columns, rules = [("guests", 1, "adults", None)], [(1, "guests", "not_be_null", "adults")]
